@@ -13,10 +13,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tailrisk import schemas
-from tailrisk.operators import quality, risk, series
+from tailrisk.operators import bars as bar_ops
+from tailrisk.operators import quality, risk, series, upsert
 from tailrisk.plans import current_state
 from tailrisk.plans.chain_sql import CHAIN_CTES, FACT_SELECT
 from tailrisk.session import new_work_dir
+from tailrisk.sources import tables
 from tailrisk.sources.sinks import materialize, publish_checked
 
 
@@ -33,28 +35,39 @@ def publish_returns(bars: DataFrame, returns_path: str, staging_root: str) -> Da
                            finalize=lambda staged: series.returns_table(staged))
 
 
-def publish_fact(spark: SparkSession, tables_dir: str, warehouse: str | None = None,
-                 start: str | dt.date = risk.DEFAULT_START,
-                 desk_keyed: bool = False) -> DataFrame:
-    """Landed rates and positions to the published fact table.
+def publish_fact_from(spark: SparkSession, landed_rates: DataFrame, landed_positions: DataFrame,
+                      warehouse: str, start: str | dt.date = risk.DEFAULT_START,
+                      desk_keyed: bool = False) -> DataFrame:
+    """Landed rate and position rows to the published fact table.
 
-    Writes ``returns`` and ``fact`` below ``warehouse`` (a fresh folder below
-    the checkpoint root by default) and returns the stored fact. Raises
-    ``ExpectationFailed`` and publishes nothing when a return is implausible.
+    Writes ``returns`` and ``fact`` below ``warehouse`` and returns the
+    stored fact. Raises ``ExpectationFailed`` and publishes nothing when a
+    return is implausible.
     """
-    warehouse = warehouse or new_work_dir(spark, "fact")
-    bars = current_state.upsert_rate_bars(spark, tables_dir)
+    bars = upsert.upsert_rate_bars(bar_ops.stage_rate_bars(landed_rates))
     returns = publish_returns(bars, f"{warehouse}/returns", f"{warehouse}/_staging")
     if desk_keyed:
-        positions = current_state.upsert_positions_by_desk(spark, tables_dir)
+        positions = upsert.upsert_positions(landed_positions,
+                                            keys=("date", "currency_pair", "desk"))
         keys = ("currency_pair", "desk")
     else:
-        positions = current_state.upsert_positions(spark, tables_dir)
+        positions = upsert.upsert_positions(landed_positions)
         keys = ("currency_pair",)
     fact = risk.var_fact(positions, returns, start=start, series_keys=keys)
     return materialize(fact.select(*schemas.FACT_COLUMNS), f"{warehouse}/fact")
 
 
+def publish_fact(spark: SparkSession, tables_dir: str, warehouse: str | None = None,
+                 start: str | dt.date = risk.DEFAULT_START,
+                 desk_keyed: bool = False) -> DataFrame:
+    """The landed tables of ``tables_dir`` to the published fact table (in a
+    fresh folder below the checkpoint root unless ``warehouse`` is given)."""
+    warehouse = warehouse or new_work_dir(spark, "fact")
+    return publish_fact_from(spark, tables.rate_responses(spark, tables_dir),
+                             tables.position_rows(spark, tables_dir), warehouse, start,
+                             desk_keyed)
+
+
 def var_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flagship: the published one-day 95% VaR fact from 2025-01-01 on."""
     return publish_fact(spark, tables_dir)
@@ -137,3 +150,32 @@ SELECT date, currency_pair,
          PARTITION BY currency_pair ORDER BY date
          ROWS BETWEEN 29 PRECEDING AND CURRENT ROW) AS volatility_30d
 FROM rets"""
+
+VAR_FACT_DESK_KEYED_SQL = CHAIN_CTES + """,
+desk_pos AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT date, currency_pair, desk, direction, position_size,
+           row_number() OVER (PARTITION BY date, currency_pair, desk
+                              ORDER BY ingestion_time DESC, source_file DESC) AS rn
+    FROM position_rows
+    WHERE date IS NOT NULL AND currency_pair IS NOT NULL AND desk IS NOT NULL)
+  WHERE rn = 1
+)
+SELECT p.date, p.currency_pair, p.desk, p.position_size, p.direction, q.p05, q.p95,
+  CASE WHEN p.direction = 'LONG' THEN p.position_size * abs(q.p05)
+       WHEN p.direction = 'SHORT' THEN p.position_size * abs(q.p95)
+       ELSE 0 END AS var_95_base_currency,
+  CASE WHEN p.direction = 'LONG' THEN p.position_size * abs(q.p05)
+            * (CASE WHEN starts_with(p.currency_pair, 'USD') THEN 1.0 ELSE CAST(b.close AS DOUBLE) END)
+       WHEN p.direction = 'SHORT' THEN p.position_size * abs(q.p95)
+            * (CASE WHEN starts_with(p.currency_pair, 'USD') THEN 1.0 ELSE CAST(b.close AS DOUBLE) END)
+       ELSE 0 END AS var_95_usd,
+  stddev_samp(CAST(r.daily_return AS DOUBLE)) OVER (
+    PARTITION BY p.currency_pair, p.desk ORDER BY p.date
+    ROWS BETWEEN 29 PRECEDING AND CURRENT ROW) AS volatility_30d,
+  b.close AS current_rate
+FROM desk_pos p
+JOIN quant q ON q.date = p.date AND q.currency_pair = p.currency_pair
+JOIN rets r ON r.date = p.date AND r.currency_pair = p.currency_pair
+JOIN cur_bars b ON b.date = p.date AND b.currency_pair = p.currency_pair
+WHERE p.date >= DATE '2025-01-01'"""

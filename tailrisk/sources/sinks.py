@@ -41,15 +41,17 @@ def publish_checked(df: DataFrame, path: str, staging_root: str,
     return materialize(out, path)
 
 
-def export_daily_json(df: DataFrame, path: str, date_column: str = "date") -> None:
+def export_daily_json(df: DataFrame, path: str, date_column: str = "date",
+                      options: dict[str, str] | None = None) -> None:
     """Writes rows as JSON lines, one folder per date.
 
     Dynamic partition overwrite replaces only the date folders present in
     ``df``; folders of other dates stay untouched. Rewriting the same dates
-    gives the same content.
+    gives the same content. Rows are clustered by date first so that each
+    date folder gets one file.
     """
-    (df.repartition(F.col(date_column))
-       .write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic")
-       .partitionBy(date_column)
-       .json(path))
+    writer = (df.repartition(F.col(date_column)).write.mode("overwrite")
+              .option("partitionOverwriteMode", "dynamic"))
+    for key, value in (options or {}).items():
+        writer = writer.option(key, value)
+    writer.partitionBy(date_column).json(path)
