@@ -196,6 +196,20 @@ def lookback_join(returns: DataFrame, rows: int = SAMPLE_ROWS,
                     "previous_daily_return", F.col("rn").cast("int").alias("rn")))
 
 
+def tail_quantiles_by_join(returns: DataFrame, levels: Sequence[float] = TAIL_LEVELS,
+                           rows: int = SAMPLE_ROWS, days: int = SAMPLE_DAYS) -> DataFrame:
+    """``tail_quantiles`` computed the other way: the range self-join sample
+    grouped per row with Spark's exact ``percentile``."""
+    sample = lookback_join(returns, rows, days)
+    r = F.col("previous_daily_return").cast("double")
+    q = sample.groupBy("date", "currency_pair").agg(
+        F.percentile(r, list(levels)).alias("_q"),
+        F.count(F.lit(1)).cast("int").alias("sample_rows"),
+        F.count(r).cast("int").alias("sample_values"))
+    return q.select("date", "currency_pair", F.col("_q")[0].alias("p05"),
+                    F.col("_q")[1].alias("p95"), "sample_rows", "sample_values")
+
+
 def rolling_volatility(returns: DataFrame, rows: int = SAMPLE_ROWS,
                        keys: Sequence[str] = ("currency_pair",)) -> DataFrame:
     """Sample standard deviation of returns over this and the ``rows - 1``

@@ -108,6 +108,11 @@ def tail_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return series.tail_quantiles(_returns_view(spark, tables_dir))
 
 
+def tail_quantiles_by_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same quantiles from the range self-join form of the sample."""
+    return series.tail_quantiles_by_join(_returns_view(spark, tables_dir))
+
+
 def lookback_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every return row's lookback sample, one row per sample member."""
     return series.lookback_sample(_returns_view(spark, tables_dir))
