@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tailrisk.functions.dates import epoch_ms_to_date
-from tailrisk.operators.quality import (POSITION_INGEST_RULES, RATE_INGEST_RULES,
+from tailrisk.operators.quality import (position_ingest_rules, rate_ingest_rules,
                                         violation_counts)
 
 RATES_TABLE = "rate_responses"
@@ -17,8 +17,8 @@ POSITIONS_TABLE = "position_rows"
 def ingest_quality_counts(raw_rates: DataFrame, raw_positions: DataFrame) -> DataFrame:
     """One row per not-null rule of the ingest layer, with its violations and
     the rows checked; every row is kept, repeats count each time."""
-    return violation_counts(raw_rates, RATE_INGEST_RULES, RATES_TABLE).unionByName(
-        violation_counts(raw_positions, POSITION_INGEST_RULES, POSITIONS_TABLE))
+    return violation_counts(raw_rates, rate_ingest_rules(), RATES_TABLE).unionByName(
+        violation_counts(raw_positions, position_ingest_rules(), POSITIONS_TABLE))
 
 
 def ingest_file_summary(raw_rates: DataFrame, raw_positions: DataFrame) -> DataFrame:

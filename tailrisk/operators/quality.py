@@ -91,12 +91,17 @@ def expect_fail(df: DataFrame, rules: Rules, sample_rows: int = 5) -> None:
             raise ExpectationFailed(name, int(n), sample)
 
 
-# Not-null rules of the ingest layer.
-RATE_INGEST_RULES = {
-    "valid_ticker": F.col("ticker").isNotNull(),
-    "valid_results": F.col("results").isNotNull(),
-}
-POSITION_INGEST_RULES = {
-    "currency_pair_not_null": F.col("currency_pair").isNotNull(),
-    "valid_position": F.col("position_size").isNotNull(),
-}
+def rate_ingest_rules() -> dict[str, Column]:
+    """Not-null rules of raw rate documents (warn: rows are kept)."""
+    return {
+        "valid_ticker": F.col("ticker").isNotNull(),
+        "valid_results": F.col("results").isNotNull(),
+    }
+
+
+def position_ingest_rules() -> dict[str, Column]:
+    """Not-null rules of raw position rows (warn: rows are kept)."""
+    return {
+        "currency_pair_not_null": F.col("currency_pair").isNotNull(),
+        "valid_position": F.col("position_size").isNotNull(),
+    }

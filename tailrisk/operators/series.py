@@ -55,32 +55,32 @@ def return_candidates(bars: DataFrame) -> DataFrame:
                F.col("return_ratio").cast(schemas.RETURN)))
 
 
-# Drop rule: a return may be null only where there is no previous close.
-VALID_RETURN = {
-    "valid_return": F.col("daily_return").isNotNull() | F.col("prev_close_rate").isNull(),
-}
-# Fail rule: no kept return may reach the plausibility bound.
-REASONABLE_RETURN = {
-    "reasonable_return": F.col("return_ratio").isNull()
-    | (F.abs(F.col("return_ratio")) < F.lit(MAX_ABS_RETURN)),
-}
+def valid_return_rule() -> dict[str, Column]:
+    """Drop rule: a return may be null only where there is no previous close."""
+    return {"valid_return": F.col("daily_return").isNotNull() | F.col("prev_close_rate").isNull()}
+
+
+def reasonable_return_rule() -> dict[str, Column]:
+    """Fail rule: no kept return may reach the plausibility bound."""
+    return {"reasonable_return": F.col("return_ratio").isNull()
+            | (F.abs(F.col("return_ratio")) < F.lit(MAX_ABS_RETURN))}
 
 
 def kept_returns(candidates: DataFrame) -> DataFrame:
     """Candidates that pass the drop rule (still with ``return_ratio``)."""
-    return expect_drop(candidates, VALID_RETURN)
+    return expect_drop(candidates, valid_return_rule())
 
 
 def dropped_returns(candidates: DataFrame) -> DataFrame:
     """The candidates the drop rule removes: a null return after a close."""
-    return violating_rows(candidates, VALID_RETURN).select(
+    return violating_rows(candidates, valid_return_rule()).select(
         "date", "currency_pair", "close_rate", "prev_close_rate")
 
 
 def return_fail_rows(candidates: DataFrame) -> DataFrame:
     """Kept candidates that break the plausibility rule; the returns table
     may publish only when this is empty."""
-    return violating_rows(kept_returns(candidates), REASONABLE_RETURN).select(
+    return violating_rows(kept_returns(candidates), reasonable_return_rule()).select(
         "date", "currency_pair", "close_rate", "prev_close_rate", "daily_return")
 
 

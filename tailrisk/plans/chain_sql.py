@@ -8,6 +8,15 @@ its test oracle. Dates are computed from epoch counts so that the engine's
 time zone does not matter.
 """
 
+# Among versions with the same ingestion time the library keeps the greatest
+# (source_file, then the remaining columns in table order); the SQL orders
+# ties the same way so that both pick the same row.
+BAR_TIES = ", ".join(f"{c} DESC NULLS LAST" for c in (
+    "source_file", "open", "close", "high", "low", "number_of_transactions",
+    "trading_volume", "vwap"))
+POSITION_TIES = ", ".join(f"{c} DESC NULLS LAST" for c in (
+    "source_file", "desk", "direction", "position_size", "rescued_data"))
+
 CHAIN_CTES = """
 WITH staged AS (
   SELECT
@@ -28,7 +37,7 @@ WITH staged AS (
 cur_bars AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY date, currency_pair
-                                 ORDER BY ingestion_time DESC, source_file DESC) AS rn
+                                 ORDER BY ingestion_time DESC NULLS LAST, {BAR_TIES}) AS rn
     FROM staged WHERE date IS NOT NULL AND currency_pair IS NOT NULL)
   WHERE rn = 1
 ),
@@ -64,7 +73,7 @@ cur_pos AS (
     SELECT date, currency_pair, desk, direction, position_size, source_file,
            ingestion_time, rescued_data,
            row_number() OVER (PARTITION BY date, currency_pair
-                              ORDER BY ingestion_time DESC, source_file DESC) AS rn
+                              ORDER BY ingestion_time DESC NULLS LAST, {POSITION_TIES}) AS rn
     FROM position_rows WHERE date IS NOT NULL AND currency_pair IS NOT NULL)
   WHERE rn = 1
 ),
@@ -88,7 +97,7 @@ fact AS (
   JOIN cur_bars b ON b.date = p.date AND b.currency_pair = p.currency_pair
   WHERE p.date >= DATE '2025-01-01'
 )
-"""
+""".replace("{BAR_TIES}", BAR_TIES).replace("{POSITION_TIES}", POSITION_TIES)
 
 FACT_SELECT = """SELECT date, currency_pair, desk, position_size, direction, p05, p95,
   var_95_base_currency, var_95_usd, volatility_30d, current_rate FROM fact"""

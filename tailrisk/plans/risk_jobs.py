@@ -29,7 +29,7 @@ def publish_returns(bars: DataFrame, returns_path: str, staging_root: str) -> Da
     kept = series.kept_returns(series.return_candidates(bars))
 
     def check(staged: DataFrame) -> None:
-        quality.expect_fail(staged, series.REASONABLE_RETURN)
+        quality.expect_fail(staged, series.reasonable_return_rule())
 
     return publish_checked(kept, returns_path, staging_root, check,
                            finalize=lambda staged: series.returns_table(staged))
@@ -156,12 +156,15 @@ SELECT date, currency_pair,
          ROWS BETWEEN 29 PRECEDING AND CURRENT ROW) AS volatility_30d
 FROM rets"""
 
+DESK_KEYED_TIES = ", ".join(f"{c} DESC NULLS LAST" for c in (
+    "source_file", "direction", "position_size", "rescued_data"))
+
 VAR_FACT_DESK_KEYED_SQL = CHAIN_CTES + """,
 desk_pos AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT date, currency_pair, desk, direction, position_size,
            row_number() OVER (PARTITION BY date, currency_pair, desk
-                              ORDER BY ingestion_time DESC, source_file DESC) AS rn
+                              ORDER BY ingestion_time DESC NULLS LAST, """ + DESK_KEYED_TIES + """) AS rn
     FROM position_rows
     WHERE date IS NOT NULL AND currency_pair IS NOT NULL AND desk IS NOT NULL)
   WHERE rn = 1

@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tailrisk import schemas
-from tailrisk.operators.quality import (POSITION_INGEST_RULES, RATE_INGEST_RULES,
+from tailrisk.operators.quality import (position_ingest_rules, rate_ingest_rules,
                                         expect_warn)
 
 RAW_RATE_COLUMNS = [f.name for f in schemas.RAW_RATES.fields]
@@ -66,7 +66,7 @@ def read_rate_landing(spark: SparkSession, path: str, fmt: str = "json",
     if fmt == "table":
         landed = reader.schema(schemas.LANDED_RATES).parquet(path)
         return landed.select(*RAW_RATE_COLUMNS)
-    text = reader.option("wholetext", "true").text(path)
+    text = reader.text(path, wholetext=True)
     parsed = F.from_json(F.col("value"), schemas.RATE_DOCUMENT)
     docs = text.select(F.col("value"), parsed.alias("doc"),
                        F.col("_metadata.file_path").alias("source_file"),
@@ -131,7 +131,7 @@ def ingest_rates(spark: SparkSession, landing: str, table_path: str, checkpoint:
     """Appends new rate documents to the raw rates table; returns this run's
     warn-rule counts (``valid_ticker``, ``valid_results``, ``total_rows``)."""
     reader = read_rate_landing(spark, landing, fmt, max_files_per_trigger)
-    observed = expect_warn(reader, RATE_INGEST_RULES, "rate_ingest_rules")
+    observed = expect_warn(reader, rate_ingest_rules(), "rate_ingest_rules")
     query = run_append(observed, table_path, checkpoint)
     return observed_counts(query, "rate_ingest_rules")
 
@@ -142,7 +142,7 @@ def ingest_positions(spark: SparkSession, landing: str, table_path: str, checkpo
     """Appends new position rows to the raw positions table, partitioned by
     the month of the position date; returns this run's warn-rule counts."""
     reader = read_position_landing(spark, landing, fmt, max_files_per_trigger)
-    observed = expect_warn(reader, POSITION_INGEST_RULES, "position_ingest_rules")
+    observed = expect_warn(reader, position_ingest_rules(), "position_ingest_rules")
     with_month = observed.withColumn("date_month", F.date_format("date", "yyyy-MM"))
     query = run_append(with_month, table_path, checkpoint, partition_by=("date_month",))
     return observed_counts(query, "position_ingest_rules")
