@@ -8,6 +8,8 @@ its test oracle. Dates are computed from epoch counts so that the engine's
 time zone does not matter.
 """
 
+import re
+
 # Among versions with the same ingestion time the library keeps the greatest
 # (source_file, then the remaining columns in table order); the SQL orders
 # ties the same way so that both pick the same row.
@@ -17,8 +19,8 @@ BAR_TIES = ", ".join(f"{c} DESC NULLS LAST" for c in (
 POSITION_TIES = ", ".join(f"{c} DESC NULLS LAST" for c in (
     "source_file", "desk", "direction", "position_size", "rescued_data"))
 
-CHAIN_CTES = """
-WITH staged AS (
+_CHAIN_TEMPLATE = """
+staged AS (
   SELECT
     DATE '1970-01-01' + CAST(floor(b.t / 86400000) AS INTEGER) AS date,
     CASE WHEN r.ticker LIKE '%:%' THEN split_part(r.ticker, ':', 2) END AS currency_pair,
@@ -99,5 +101,21 @@ fact AS (
 )
 """.replace("{BAR_TIES}", BAR_TIES).replace("{POSITION_TIES}", POSITION_TIES)
 
+_CTE_NAMES = ("staged", "cur_bars", "cand", "cand_r", "rets", "lb", "quant", "cur_pos", "fact")
+
+
+def chain_ctes(rates: str = "rate_responses", positions: str = "position_rows",
+               suffix: str = "") -> str:
+    """The chain's CTE list (without ``WITH``) over the given relations; every
+    CTE name gets ``suffix`` so that two chains can share one statement."""
+    text = _CHAIN_TEMPLATE
+    if suffix:
+        text = re.sub(r"\b(" + "|".join(_CTE_NAMES) + r")\b", lambda m: m.group(1) + suffix, text)
+    text = re.sub(r"\brate_responses\b", rates, text)
+    return re.sub(r"\bposition_rows\b", positions, text)
+
+
+CHAIN_CTES = "WITH " + chain_ctes()
+
 FACT_SELECT = """SELECT date, currency_pair, desk, position_size, direction, p05, p95,
   var_95_base_currency, var_95_usd, volatility_30d, current_rate FROM fact"""

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tailrisk import schemas
 from tailrisk.operators import risk
 from tailrisk.plans import current_state
+from tailrisk.plans.chain_sql import chain_ctes
 from tailrisk.plans.risk_jobs import publish_fact_from
 from tailrisk.session import new_work_dir
 from tailrisk.sources import tables
@@ -174,3 +175,33 @@ def restate_late_corrections(spark: SparkSession, tables_dir: str,
                                f"{root}/before", start)
     after = publish_fact_from(spark, rates, positions, f"{root}/after", start)
     return fact_changes(before, after)
+
+
+def _close_sql(col: str) -> str:
+    b, a = f"b.{col}", f"a.{col}"
+    return (f"(({b} IS NULL AND {a} IS NULL) OR ({b} IS NOT NULL AND {a} IS NOT NULL AND "
+            f"abs({b} - {a}) <= 1e-9 * greatest(abs({b}), abs({a}))))")
+
+
+# Reference SQL of the restatement report, used as its test oracle: the
+# chain over rows landed before the default cutoff, the chain over all rows,
+# and their key-by-key comparison.
+RESTATE_LATE_CORRECTIONS_SQL = (
+    "WITH cutoff AS (SELECT max(ingestion_time) - INTERVAL 720 HOUR AS t FROM rate_responses),\n"
+    "rates_before AS (SELECT * FROM rate_responses "
+    "WHERE ingestion_time < (SELECT t FROM cutoff)),\n"
+    "positions_before AS (SELECT * FROM position_rows "
+    "WHERE ingestion_time < (SELECT t FROM cutoff)),\n"
+    + chain_ctes("rates_before", "positions_before", "_b") + ",\n"
+    + chain_ctes() + """
+SELECT coalesce(a.date, b.date) AS date, coalesce(a.currency_pair, b.currency_pair) AS currency_pair,
+       CASE WHEN b.date IS NULL THEN 'added' WHEN a.date IS NULL THEN 'removed'
+            ELSE 'changed' END AS change_kind,
+       b.var_95_usd AS var_95_usd_before, a.var_95_usd AS var_95_usd_after
+FROM fact_b b FULL OUTER JOIN fact a ON a.date = b.date AND a.currency_pair = b.currency_pair
+WHERE b.date IS NULL OR a.date IS NULL OR NOT (
+  b.desk IS NOT DISTINCT FROM a.desk AND b.direction IS NOT DISTINCT FROM a.direction
+  AND b.current_rate IS NOT DISTINCT FROM a.current_rate AND """
+    + " AND ".join(_close_sql(c) for c in ("position_size", "p05", "p95", "var_95_base_currency",
+                                           "var_95_usd", "volatility_30d"))
+    + ")")

@@ -13,8 +13,9 @@ from tailrisk.plans import audit_jobs, ingest_jobs, report_jobs, risk_jobs
 
 
 def _pairs():
-    pairs = []
-    for module in (risk_jobs, report_jobs, audit_jobs):
+    pairs = [("tail_quantiles_by_join", risk_jobs.tail_quantiles_by_join,
+              risk_jobs.TAIL_QUANTILES_SQL)]
+    for module in (risk_jobs, report_jobs, audit_jobs, ingest_jobs):
         for name in dir(module):
             if name.endswith("_SQL") and not name.startswith("_"):
                 job = name[:-4].lower()
