@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tailrisk.functions.dates import MS_PER_DAY, business_date, epoch_ms_to_date, utc_date
 from tailrisk.functions.pairs import is_cross_pair, ticker_to_pair
+from tailrisk.operators import series
 from tailrisk.operators.risk import DEFAULT_START, report_from
 
 KEY = ["date", "currency_pair"]
@@ -23,16 +24,18 @@ POSITION_COLUMNS = ["date", "currency_pair", "desk", "direction", "position_size
 DIRECTIONS = ("LONG", "SHORT", "FLAT")
 
 
-def unmatched_positions(positions: DataFrame, bars: DataFrame, returns: DataFrame,
+def unmatched_positions(positions: DataFrame, bars: DataFrame,
                         start: str | dt.date = DEFAULT_START) -> DataFrame:
     """Current positions from ``start`` that get no fact row: ``no_bar``
-    when the key has no current bar, else ``no_return``."""
-    bar_keys = bars.select(*KEY, F.lit(True).alias("_has_bar"))
-    return_keys = returns.select(*KEY, F.lit(True).alias("_has_return"))
+    when the key has no current bar, else ``no_return`` (the bar's return
+    was dropped). Every bar is a return candidate, so one join against the
+    candidates with their keep flag answers both questions."""
+    candidates = series.return_candidates(bars)
+    kept = series.valid_return_rule()["valid_return"]
+    keys = candidates.select(*KEY, F.coalesce(kept, F.lit(False)).alias("_has_return"))
     p = report_from(positions, start).select(*POSITION_COLUMNS)
-    j = (p.join(bar_keys, KEY, "left").join(return_keys, KEY, "left")
-         .where(F.col("_has_return").isNull()))
-    reason = F.when(F.col("_has_bar").isNull(), F.lit("no_bar")).otherwise(F.lit("no_return"))
+    j = p.join(keys, KEY, "left").where(~F.coalesce(F.col("_has_return"), F.lit(False)))
+    reason = F.when(F.col("_has_return").isNull(), F.lit("no_bar")).otherwise(F.lit("no_return"))
     return j.select(*POSITION_COLUMNS, reason.alias("reason"))
 
 

@@ -134,15 +134,15 @@ def with_tail_quantiles(returns: DataFrame, levels: Sequence[float] = TAIL_LEVEL
     unique per pair).
     """
     sample = _sample_column(rows, days)
+    sampled = returns.select("*", sample.alias("_sample"))
     values = F.array_sort(F.filter(F.transform("_sample", lambda e: e["r"].cast("double")),
                                    lambda v: v.isNotNull()))
-    out = (returns.withColumn("_sample", sample)
-           .withColumn("_values", values)
-           .withColumn("sample_rows", F.size("_sample"))
-           .withColumn("sample_values", F.size("_values")))
-    for name, level in zip(names, levels):
-        out = out.withColumn(name, interpolated_quantile(F.col("_values"),
-                                                         F.col("sample_values"), level))
+    sized = sampled.select("*", values.alias("_values"),
+                           F.size("_sample").alias("sample_rows"))
+    n = F.size("_values")
+    quantiles = [interpolated_quantile(F.col("_values"), n, level).alias(name)
+                 for name, level in zip(names, levels)]
+    out = sized.select("*", n.alias("sample_values"), *quantiles)
     return out.drop("_sample", "_values")
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _PACKED = "_latest"
@@ -40,9 +40,18 @@ def latest_by_key(df: DataFrame, keys: Sequence[str], sequence: str = "ingestion
                            for k in df.columns])
 
 
-def upsert_rate_bars(staged_bars: DataFrame) -> DataFrame:
-    """The current-state rates table: latest bar per (date, currency_pair)."""
-    return latest_by_key(staged_bars, ["date", "currency_pair"])
+def upsert_rate_bars(staged_bars: DataFrame, processed_time: Column | None = None) -> DataFrame:
+    """The current-state rates table: latest bar per (date, currency_pair).
+
+    ``processed_time`` is the time of this run, stamped after the choice (a
+    staged version's own processing time takes no part in it).
+    """
+    stamp = processed_time if processed_time is not None else F.current_timestamp()
+    cols = staged_bars.columns
+    latest = latest_by_key(staged_bars.drop("processed_time"), ["date", "currency_pair"])
+    if "processed_time" not in cols:
+        return latest
+    return latest.select(*[stamp.alias(c) if c == "processed_time" else F.col(c) for c in cols])
 
 
 def upsert_positions(raw_positions: DataFrame,

@@ -4,16 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tailrisk.operators import audits, ingest_audit, series
+from tailrisk.operators import audits, ingest_audit
 from tailrisk.plans import current_state
 from tailrisk.plans.chain_sql import CHAIN_CTES
 from tailrisk.sources import tables
 
 
 def unmatched_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    bars = current_state.upsert_rate_bars(spark, tables_dir)
     return audits.unmatched_positions(current_state.upsert_positions(spark, tables_dir),
-                                      bars, series.daily_returns(bars))
+                                      current_state.upsert_rate_bars(spark, tables_dir))
 
 
 def desk_key_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tailrisk import schemas
@@ -19,42 +21,62 @@ from tailrisk.plans import current_state
 from tailrisk.plans.chain_sql import CHAIN_CTES, FACT_SELECT
 from tailrisk.session import new_work_dir
 from tailrisk.sources import tables
-from tailrisk.sources.sinks import materialize, publish_checked
+from tailrisk.sources.sinks import materialize
+
+
+def _checked_returns(bars: DataFrame) -> DataFrame:
+    """Kept return candidates, persisted and checked against the
+    plausibility rule; raises ``ExpectationFailed`` when it is broken. The
+    caller unpersists."""
+    kept = series.kept_returns(series.return_candidates(bars)).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    try:
+        quality.expect_fail(kept, series.reasonable_return_rule())
+    except Exception:
+        kept.unpersist()
+        raise
+    return kept
 
 
-def publish_returns(bars: DataFrame, returns_path: str, staging_root: str) -> DataFrame:
+def publish_returns(bars: DataFrame, returns_path: str) -> DataFrame:
     """Computes returns of current bars, applies the drop rule, refuses to
     publish when a kept return breaks the plausibility rule, and writes the
     returns table. Returns the published table."""
-    kept = series.kept_returns(series.return_candidates(bars))
-
-    def check(staged: DataFrame) -> None:
-        quality.expect_fail(staged, series.reasonable_return_rule())
-
-    return publish_checked(kept, returns_path, staging_root, check,
-                           finalize=lambda staged: series.returns_table(staged))
+    kept = _checked_returns(bars)
+    try:
+        return materialize(series.returns_table(kept), returns_path)
+    finally:
+        kept.unpersist()
 
 
 def publish_fact_from(spark: SparkSession, landed_rates: DataFrame, landed_positions: DataFrame,
                       warehouse: str, start: str | dt.date = risk.DEFAULT_START,
                       desk_keyed: bool = False) -> DataFrame:
-    """Landed rate and position rows to the published fact table.
+    """Landed rate and position rows to the published returns and fact.
 
     Writes ``returns`` and ``fact`` below ``warehouse`` and returns the
     stored fact. Raises ``ExpectationFailed`` and publishes nothing when a
-    return is implausible.
+    return is implausible. The fact's quantiles are computed from the same
+    persisted rows that were published as returns; those rows are already
+    partitioned by pair and sorted by date, so the quantile window needs no
+    further shuffle or sort.
     """
     bars = upsert.upsert_rate_bars(bar_ops.stage_rate_bars(landed_rates))
-    returns = publish_returns(bars, f"{warehouse}/returns", f"{warehouse}/_staging")
-    if desk_keyed:
-        positions = upsert.upsert_positions(landed_positions,
-                                            keys=("date", "currency_pair", "desk"))
-        keys = ("currency_pair", "desk")
-    else:
-        positions = upsert.upsert_positions(landed_positions)
-        keys = ("currency_pair",)
-    fact = risk.var_fact(positions, returns, start=start, series_keys=keys)
-    return materialize(fact.select(*schemas.FACT_COLUMNS), f"{warehouse}/fact")
+    kept = _checked_returns(bars)
+    try:
+        materialize(series.returns_table(kept), f"{warehouse}/returns")
+        if desk_keyed:
+            positions = upsert.upsert_positions(landed_positions,
+                                                keys=("date", "currency_pair", "desk"))
+            keys = ("currency_pair", "desk")
+        else:
+            positions = upsert.upsert_positions(landed_positions)
+            keys = ("currency_pair",)
+        fact = risk.var_fact(positions, kept, start=start, series_keys=keys)
+        return materialize(fact.select(*schemas.FACT_COLUMNS), f"{warehouse}/fact",
+                           schema=schemas.FACT)
+    finally:
+        kept.unpersist()
 
 
 def publish_fact(spark: SparkSession, tables_dir: str, warehouse: str | None = None,
@@ -83,7 +105,7 @@ def daily_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The published, validated returns table."""
     warehouse = new_work_dir(spark, "returns")
     bars = current_state.upsert_rate_bars(spark, tables_dir)
-    return publish_returns(bars, f"{warehouse}/returns", f"{warehouse}/_staging")
+    return publish_returns(bars, f"{warehouse}/returns")
 
 
 def _returns_view(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -129,3 +129,17 @@ FACT_COLUMNS = [
     "date", "currency_pair", "desk", "position_size", "direction", "p05", "p95",
     "var_95_base_currency", "var_95_usd", "volatility_30d", "current_rate",
 ]
+
+FACT = T.StructType([
+    T.StructField("date", T.DateType()),
+    T.StructField("currency_pair", T.StringType()),
+    T.StructField("desk", T.StringType()),
+    T.StructField("position_size", T.DoubleType()),
+    T.StructField("direction", T.StringType()),
+    T.StructField("p05", T.DoubleType()),
+    T.StructField("p95", T.DoubleType()),
+    T.StructField("var_95_base_currency", T.DoubleType()),
+    T.StructField("var_95_usd", T.DoubleType()),
+    T.StructField("volatility_30d", T.DoubleType()),
+    T.StructField("current_rate", PRICE),
+])

@@ -1,44 +1,52 @@
 """Writers for published tables.
 
 A published table is a Parquet folder. Results are written first and read
-back, which also cuts the lineage of later stages. A checked table is staged
-in its own folder, checked there, and only then copied to its published
-place, so a failed check leaves the published table as it was.
+back, which also cuts the lineage of later stages. A checked table is written
+to its published place only after its check has passed over the complete
+result, so a failed check leaves the published table as it was.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 from pyspark.sql import functions as F
 
 
 def materialize(df: DataFrame, path: str, partition_by: Sequence[str] = (),
-                mode: str = "overwrite") -> DataFrame:
-    """Writes ``df`` as Parquet at ``path`` and returns the stored table."""
+                mode: str = "overwrite", schema: StructType | None = None) -> DataFrame:
+    """Writes ``df`` as Parquet at ``path`` and returns the stored table
+    (read under ``schema`` when given, which skips reading file footers)."""
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    reader = df.sparkSession.read
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.parquet(path)
 
 
-def publish_checked(df: DataFrame, path: str, staging_root: str,
-                    check: Callable[[DataFrame], None],
+def publish_checked(df: DataFrame, path: str, check: Callable[[DataFrame], None],
                     finalize: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-    """Stages ``df``, runs ``check`` on the staged copy, then publishes.
+    """Checks ``df`` and publishes it at ``path`` only if the check passes.
 
-    ``check`` raises to refuse publication. ``finalize`` maps the staged rows
-    to the published columns. The published folder is only written after the
-    check has passed.
+    ``check`` raises to refuse publication. The rows are persisted (memory,
+    then disk) so the check and the write share one computation; a lost
+    executor only means its blocks are recomputed from lineage. The
+    published folder is written only after the check has passed.
+    ``finalize`` maps the checked rows to the published columns.
     """
-    staged_path = f"{staging_root.rstrip('/')}/staged-{uuid.uuid4().hex[:12]}"
-    staged = materialize(df, staged_path)
-    check(staged)
-    out = finalize(staged) if finalize is not None else staged
-    return materialize(out, path)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        check(kept)
+        out = finalize(kept) if finalize is not None else kept
+        return materialize(out, path)
+    finally:
+        kept.unpersist()
 
 
 def export_daily_json(df: DataFrame, path: str, date_column: str = "date",
@@ -47,10 +55,11 @@ def export_daily_json(df: DataFrame, path: str, date_column: str = "date",
 
     Dynamic partition overwrite replaces only the date folders present in
     ``df``; folders of other dates stay untouched. Rewriting the same dates
-    gives the same content. Rows are clustered by date first so that each
-    date folder gets one file.
+    gives the same content. Rows are clustered by date first (a rebalance,
+    which adaptive execution splits when one date is much larger than the
+    rest), so a date folder gets few files.
     """
-    writer = (df.repartition(F.col(date_column)).write.mode("overwrite")
+    writer = (df.hint("rebalance", date_column).write.mode("overwrite")
               .option("partitionOverwriteMode", "dynamic"))
     for key, value in (options or {}).items():
         writer = writer.option(key, value)

@@ -139,7 +139,7 @@ def publish(spark: SparkSession, wh: Warehouse,
             start: str | dt.date = risk.DEFAULT_START) -> DataFrame:
     """Steps 6 and 7: returns and fact from the current state."""
     bars = _read_or_empty(spark, wh.current_bars, STAGED_SCHEMA).drop(MONTH)
-    returns = publish_returns(bars, wh.returns, wh.staging)
+    returns = publish_returns(bars, wh.returns)
     positions = _read_or_empty(spark, wh.current_positions, RAW_POSITIONS_SCHEMA).drop(MONTH)
     fact = risk.var_fact(positions, returns, start=start)
     return materialize(fact.select(*schemas.FACT_COLUMNS), wh.fact)

@@ -89,11 +89,11 @@ def test_fail_rule_bound_is_exclusive(spark, tmp_path):
     ok = bars_df(spark, [(day(0), "EURUSD", 1.0), (day(1), "EURUSD", 1.149999)])
     bad = bars_df(spark, [(day(0), "EURUSD", 1.0), (day(1), "EURUSD", 1.15)])
     path = str(tmp_path / "returns")
-    published = publish_returns(ok, path, str(tmp_path / "staging"))
+    published = publish_returns(ok, path)
     assert published.count() == 2
     assert series.return_fail_rows(series.return_candidates(bad)).count() == 1
     with pytest.raises(quality.ExpectationFailed):
-        publish_returns(bad, path, str(tmp_path / "staging"))
+        publish_returns(bad, path)
     # The failed update left the published table as it was.
     again = spark.read.parquet(path).orderBy("date").collect()
     assert float(again[1].daily_return) == pytest.approx(0.149999)
