@@ -7,18 +7,17 @@ A run has seven steps, each restartable on its own:
    partitioned by position month);
 3. stage the new raw documents as typed bars (stream over the raw table,
    appended to the staging table, partitioned by bar month);
-4. upsert the current bars: for every micro-batch of new staged bars, the
-   months it touches are recomputed as the latest version per key over the
-   staging history of those months, and only those month partitions are
-   overwritten;
-5. the same for current positions over the raw positions history;
+4. upsert the current bars: every micro-batch of new staged bars is merged
+   with the current-state partitions (months) it touches, keeping the latest
+   version per key, and only those partitions are overwritten;
+5. the same for current positions from new raw position rows;
 6. recompute returns from the current bars and publish them only if the
    plausibility rule holds;
 7. recompute the fact from current positions and the published returns.
 
-State lives in tables, not in a state store: the append-only history is the
-source of truth and current state is derived from it, so a replayed or
-repeated batch recomputes the same partitions. There is no watermark, so a
+State lives in tables, not in a state store. The append-only raw and
+staging tables are the full history; current state is the latest version per
+key, merged batch by batch, and a replayed batch reuses its finished merge. There is no watermark, so a
 correction of any age is applied. Returns and fact are recomputed in full,
 because the rolling volatility counts rows with no calendar bound.
 """
@@ -30,6 +29,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -86,23 +86,46 @@ def stage_new_documents(spark: SparkSession, wh: Warehouse) -> None:
     run_append(bars, wh.staged_bars, wh.checkpoint("stage_bars"), partition_by=(MONTH,))
 
 
-def recompute_months(spark: SparkSession, history_path: str, table_path: str,
-                     staging: str, months: Sequence[str], keys: Sequence[str],
-                     stamp: str | None = None) -> None:
-    """Rewrites the given month partitions of a current-state table as the
-    latest version per key over the history of those months.
+def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked through the path's own file system."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))
 
-    The result is staged in its own folder first, so the table is never read
-    and overwritten by the same job.
+
+def _committed(spark: SparkSession, path: str) -> bool:
+    """True when a Spark write to ``path`` finished (its success marker exists)."""
+    return _exists(spark, f"{path}/_SUCCESS")
+
+
+def merge_batch(batch: DataFrame, table_path: str, staging: str, batch_name: str,
+                keys: Sequence[str], stamp: str | None = None) -> None:
+    """Folds one micro-batch of new history rows into a current-state table.
+
+    Only the month partitions the batch touches are read (current state is
+    one row per key, far smaller than the history) and merged with the batch
+    as the latest version per key; then only those partitions are
+    overwritten. The merged partitions are first written to a folder named
+    after the batch: when a batch is replayed after a stop, a finished merge
+    is reused instead of merging again against a partly overwritten table,
+    which makes the fold idempotent.
     """
-    if not months:
-        return
-    history = spark.read.parquet(history_path).where(F.col(MONTH).isin(*months))
-    current = latest_by_key(history, keys)
-    if stamp:
-        current = current.withColumn(stamp, F.current_timestamp())
-    staged_path = f"{staging}/upsert-{uuid.uuid4().hex[:12]}"
-    current.write.mode("overwrite").parquet(staged_path)
+    spark = batch.sparkSession
+    staged_path = f"{staging}/{batch_name}"
+    if not _committed(spark, staged_path):
+        rows = batch.where(F.col(MONTH).isNotNull())
+        months = [r[0] for r in rows.select(MONTH).distinct().collect()]
+        if not months:
+            return
+        merged_input = rows
+        if _exists(spark, table_path):
+            current = spark.read.parquet(table_path).where(F.col(MONTH).isin(*months))
+            merged_input = current.unionByName(rows.select(*current.columns))
+        merged = latest_by_key(merged_input, keys)
+        if stamp:
+            merged = merged.withColumn(stamp, F.current_timestamp())
+        merged.write.mode("overwrite").parquet(staged_path)
     (spark.read.parquet(staged_path).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(table_path))
 
@@ -112,16 +135,22 @@ def upsert_new_rows(spark: SparkSession, source_path: str, source_schema: T.Stru
                     stamp: str | None = None) -> None:
     """Steps 4 and 5: folds new history rows into a current-state table.
 
-    Each micro-batch only names the month partitions it touches (a short
-    list of partition values); the rows themselves stay on the executors.
+    Each micro-batch is persisted for the fold (it is read twice: for the
+    short list of month partitions it touches, and for the merge); its rows
+    stay on the executors.
     """
+    name = table_path.rstrip("/").rsplit("/", 1)[-1]
+    run_id = uuid.uuid4().hex[:8]
+
     def fold(batch: DataFrame, epoch_id: int) -> None:
-        months = [r[0] for r in batch.select(MONTH).distinct().collect() if r[0] is not None]
-        recompute_months(batch.sparkSession, source_path, table_path, staging, months, keys,
-                         stamp)
+        cached = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            merge_batch(cached, table_path, staging, f"{name}-batch-{epoch_id}", keys, stamp)
+        finally:
+            cached.unpersist()
 
     stream = spark.readStream.schema(source_schema).parquet(source_path)
-    query = (stream.writeStream.foreachBatch(fold)
+    query = (stream.writeStream.foreachBatch(fold).queryName(f"upsert-{name}-{run_id}")
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 
