@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql.types import StructType
 from pyspark.sql import functions as F
 
 Rules = Mapping[str, Column]
@@ -91,6 +92,26 @@ def expect_fail(df: DataFrame, rules: Rules, sample_rows: int = 5) -> None:
             raise ExpectationFailed(name, int(n), sample)
 
 
+def enforce_schema(df: DataFrame, schema: StructType,
+                   comments: Mapping[str, str] | None = None) -> DataFrame:
+    """Selects the declared columns, cast to their declared types, with
+    column comments. Non-nullable fields are checked with
+    ``not_null_rules(schema)`` as a fail rule, since a cast cannot refuse a
+    null."""
+    comments = comments or {}
+    cols = []
+    for field in schema.fields:
+        meta = {"comment": comments[field.name]} if field.name in comments else None
+        cols.append(F.col(field.name).cast(field.dataType).alias(field.name, metadata=meta))
+    return df.select(*cols)
+
+
+def not_null_rules(schema: StructType) -> dict[str, Column]:
+    """One fail rule per non-nullable field of ``schema``."""
+    return {f"{f.name}_not_null": F.col(f.name).isNotNull()
+            for f in schema.fields if not f.nullable}
+
+
 def rate_ingest_rules() -> dict[str, Column]:
     """Not-null rules of raw rate documents (warn: rows are kept)."""
     return {

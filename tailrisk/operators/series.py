@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tailrisk import schemas
-from tailrisk.operators.quality import expect_drop, violating_rows
+from tailrisk.operators.quality import enforce_schema, expect_drop, violating_rows
 
 # Lookback bounds of the VaR sample: at most 30 rows, none older than 35 days.
 SAMPLE_ROWS = 30
@@ -85,13 +85,12 @@ def return_fail_rows(candidates: DataFrame) -> DataFrame:
 
 
 def returns_table(kept: DataFrame, processed_time: Column | None = None) -> DataFrame:
-    """The declared returns columns, with comments and a non-null run time."""
+    """The declared returns columns and types, with comments and the run
+    time (never null)."""
     stamp = processed_time if processed_time is not None else F.current_timestamp()
-    out = kept.select(
-        "date", "currency_pair", "close_rate", "prev_close_rate", "daily_return",
-        stamp.alias("processed_time"))
-    return out.select(*[F.col(c).alias(c, metadata={"comment": schemas.RETURN_COMMENTS[c]})
-                        for c in out.columns])
+    out = kept.select("date", "currency_pair", "close_rate", "prev_close_rate", "daily_return",
+                      stamp.alias("processed_time"))
+    return enforce_schema(out, schemas.RETURNS, schemas.RETURN_COMMENTS)
 
 
 def daily_returns(bars: DataFrame, processed_time: Column | None = None) -> DataFrame:

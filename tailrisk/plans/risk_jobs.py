@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark import StorageLevel
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tailrisk import schemas
 from tailrisk.operators import bars as bar_ops
@@ -26,12 +27,13 @@ from tailrisk.sources.sinks import materialize
 
 def _checked_returns(bars: DataFrame) -> DataFrame:
     """Kept return candidates, persisted and checked against the
-    plausibility rule; raises ``ExpectationFailed`` when it is broken. The
-    caller unpersists."""
+    plausibility rule and the returns table's NOT NULL columns; raises
+    ``ExpectationFailed`` when a rule is broken. The caller unpersists."""
     kept = series.kept_returns(series.return_candidates(bars)).persist(
         StorageLevel.MEMORY_AND_DISK)
+    rules = {**series.reasonable_return_rule(), **quality.not_null_rules(schemas.RETURNS)}
     try:
-        quality.expect_fail(kept, series.reasonable_return_rule())
+        quality.expect_fail(kept.withColumn("processed_time", F.current_timestamp()), rules)
     except Exception:
         kept.unpersist()
         raise

@@ -1,16 +1,13 @@
 """Writers for published tables.
 
 A published table is a Parquet folder. Results are written first and read
-back, which also cuts the lineage of later stages. A checked table is written
-to its published place only after its check has passed over the complete
-result, so a failed check leaves the published table as it was.
+back, which also cuts the lineage of later stages.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 from pyspark.sql import functions as F
@@ -30,25 +27,6 @@ def materialize(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     return reader.parquet(path)
 
 
-def publish_checked(df: DataFrame, path: str, check: Callable[[DataFrame], None],
-                    finalize: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-    """Checks ``df`` and publishes it at ``path`` only if the check passes.
-
-    ``check`` raises to refuse publication. The rows are persisted (memory,
-    then disk) so the check and the write share one computation; a lost
-    executor only means its blocks are recomputed from lineage. The
-    published folder is written only after the check has passed.
-    ``finalize`` maps the checked rows to the published columns.
-    """
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        check(kept)
-        out = finalize(kept) if finalize is not None else kept
-        return materialize(out, path)
-    finally:
-        kept.unpersist()
-
-
 def export_daily_json(df: DataFrame, path: str, date_column: str = "date",
                       options: dict[str, str] | None = None) -> None:
     """Writes rows as JSON lines, one folder per date.

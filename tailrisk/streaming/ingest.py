@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tailrisk import schemas
+from tailrisk.sources.landing import with_file_lineage
 from tailrisk.operators.quality import (position_ingest_rules, rate_ingest_rules,
                                         expect_warn)
 
@@ -68,9 +69,8 @@ def read_rate_landing(spark: SparkSession, path: str, fmt: str = "json",
         return landed.select(*RAW_RATE_COLUMNS)
     text = reader.text(path, wholetext=True)
     parsed = F.from_json(F.col("value"), schemas.RATE_DOCUMENT)
-    docs = text.select(F.col("value"), parsed.alias("doc"),
-                       F.col("_metadata.file_path").alias("source_file"),
-                       F.col("_metadata.file_modification_time").alias("ingestion_time"))
+    docs = with_file_lineage(text, full_path=True).select(
+        F.col("value"), parsed.alias("doc"), "source_file", "ingestion_time")
     return docs.select(
         F.col("doc.ticker").alias("ticker"), F.col("doc.results").alias("results"),
         "source_file", "ingestion_time",
@@ -87,9 +87,8 @@ def read_position_landing(spark: SparkSession, path: str, fmt: str = "json",
         return landed.select(*RAW_POSITION_COLUMNS)
     lines = reader.text(path).where(F.length(F.trim("value")) > 0)
     parsed = F.from_json(F.col("value"), schemas.POSITION_LINE)
-    rows = lines.select(F.col("value"), parsed.alias("row"),
-                        F.col("_metadata.file_name").alias("source_file"),
-                        F.col("_metadata.file_modification_time").alias("ingestion_time"))
+    rows = with_file_lineage(lines, full_path=False).select(
+        F.col("value"), parsed.alias("row"), "source_file", "ingestion_time")
     return rows.select(
         *[F.col(f"row.{c}").alias(c) for c in
           ("date", "currency_pair", "desk", "direction", "position_size")],

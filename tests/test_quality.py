@@ -37,3 +37,30 @@ def test_drop_and_fail(spark):
         quality.expect_fail(df, rules)
     assert err.value.violations == 1
     quality.expect_fail(df.where(F.col("x").isNotNull()), rules)
+
+
+def test_enforce_schema_casts_comments_and_not_null_rules(spark):
+    from pyspark.sql import types as T
+
+    schema = T.StructType([T.StructField("a", T.DecimalType(18, 6)),
+                           T.StructField("b", T.StringType(), nullable=False)])
+    df = spark.createDataFrame([(1.5, "x"), (2.0, None)], "a double, b string")
+    out = quality.enforce_schema(df, schema, {"a": "an amount"})
+    assert out.schema["a"].dataType == T.DecimalType(18, 6)
+    assert out.schema["a"].metadata == {"comment": "an amount"}
+    rules = quality.not_null_rules(schema)
+    assert list(rules) == ["b_not_null"]
+    with pytest.raises(quality.ExpectationFailed):
+        quality.expect_fail(out, rules)
+
+
+def test_schema_is_inferred_once_and_reused(spark, tmp_path):
+    from tailrisk.sources.landing import infer_schema_once
+
+    # Made-up landed lines for the test.
+    (tmp_path / "a.json").write_text('{"x": 1, "y": "a"}\n')
+    store = str(tmp_path / "schema")
+    first = infer_schema_once(spark, str(tmp_path / "a.json"), store)
+    (tmp_path / "b.json").write_text('{"x": "text", "z": 2}\n')
+    again = infer_schema_once(spark, str(tmp_path / "b.json"), store)
+    assert first == again and first.fieldNames() == ["x", "y"]
