@@ -96,15 +96,37 @@ def read_position_landing(spark: SparkSession, path: str, fmt: str = "json",
         _rescued(F.col("value"), F.col("row"), schemas.POSITION_LINE).alias("rescued_data"))
 
 
-def run_append(stream: DataFrame, table_path: str, checkpoint: str,
-               partition_by: Sequence[str] = ()) -> StreamingQuery:
-    """Appends a stream to a Parquet table, processing what is available now,
-    and waits for it to stop."""
+def start_append(stream: DataFrame, table_path: str, checkpoint: str,
+                 partition_by: Sequence[str] = ()) -> StreamingQuery:
+    """Starts appending a stream to a Parquet table; the query processes what
+    is available now and then stops by itself."""
     writer = (stream.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).trigger(availableNow=True))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    query = writer.start(table_path)
+    return writer.start(table_path)
+
+
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Waits until every query has stopped, then raises the first failure.
+
+    Independent streams started together run side by side in one session.
+    """
+    errors = []
+    for query in queries:
+        try:
+            query.awaitTermination()
+        except Exception as exc:  # keep waiting for the others, then re-raise
+            errors.append(exc)
+    if errors:
+        raise errors[0]
+
+
+def run_append(stream: DataFrame, table_path: str, checkpoint: str,
+               partition_by: Sequence[str] = ()) -> StreamingQuery:
+    """Appends a stream to a Parquet table, processing what is available now,
+    and waits for it to stop."""
+    query = start_append(stream, table_path, checkpoint, partition_by)
     query.awaitTermination()
     return query
 
@@ -125,23 +147,47 @@ def observed_counts(query: StreamingQuery, name: str) -> dict[str, int]:
     return totals
 
 
+RATE_RULES_NAME = "rate_ingest_rules"
+POSITION_RULES_NAME = "position_ingest_rules"
+
+
+def start_rate_ingest(spark: SparkSession, landing: str, table_path: str, checkpoint: str,
+                      fmt: str = "json", max_files_per_trigger: int | None = None
+                      ) -> StreamingQuery:
+    """Starts appending new rate documents to the raw rates table, counting
+    the warn rules as observed metrics."""
+    reader = read_rate_landing(spark, landing, fmt, max_files_per_trigger)
+    observed = expect_warn(reader, rate_ingest_rules(), RATE_RULES_NAME)
+    return start_append(observed, table_path, checkpoint)
+
+
+def start_position_ingest(spark: SparkSession, landing: str, table_path: str,
+                          checkpoint: str, fmt: str = "json",
+                          max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Starts appending new position rows to the raw positions table,
+    partitioned by the month of the position date."""
+    reader = read_position_landing(spark, landing, fmt, max_files_per_trigger)
+    observed = expect_warn(reader, position_ingest_rules(), POSITION_RULES_NAME)
+    with_month = observed.withColumn("date_month", F.date_format("date", "yyyy-MM"))
+    return start_append(with_month, table_path, checkpoint, partition_by=("date_month",))
+
+
 def ingest_rates(spark: SparkSession, landing: str, table_path: str, checkpoint: str,
                  fmt: str = "json", max_files_per_trigger: int | None = None) -> dict[str, int]:
     """Appends new rate documents to the raw rates table; returns this run's
     warn-rule counts (``valid_ticker``, ``valid_results``, ``total_rows``)."""
-    reader = read_rate_landing(spark, landing, fmt, max_files_per_trigger)
-    observed = expect_warn(reader, rate_ingest_rules(), "rate_ingest_rules")
-    query = run_append(observed, table_path, checkpoint)
-    return observed_counts(query, "rate_ingest_rules")
+    query = start_rate_ingest(spark, landing, table_path, checkpoint, fmt,
+                              max_files_per_trigger)
+    query.awaitTermination()
+    return observed_counts(query, RATE_RULES_NAME)
 
 
 def ingest_positions(spark: SparkSession, landing: str, table_path: str, checkpoint: str,
                      fmt: str = "json", max_files_per_trigger: int | None = None
                      ) -> dict[str, int]:
-    """Appends new position rows to the raw positions table, partitioned by
-    the month of the position date; returns this run's warn-rule counts."""
-    reader = read_position_landing(spark, landing, fmt, max_files_per_trigger)
-    observed = expect_warn(reader, position_ingest_rules(), "position_ingest_rules")
-    with_month = observed.withColumn("date_month", F.date_format("date", "yyyy-MM"))
-    query = run_append(with_month, table_path, checkpoint, partition_by=("date_month",))
-    return observed_counts(query, "position_ingest_rules")
+    """Appends new position rows to the raw positions table; returns this
+    run's warn-rule counts."""
+    query = start_position_ingest(spark, landing, table_path, checkpoint, fmt,
+                                  max_files_per_trigger)
+    query.awaitTermination()
+    return observed_counts(query, POSITION_RULES_NAME)

@@ -33,6 +33,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from tailrisk import schemas
 from tailrisk.operators import risk
@@ -40,7 +41,9 @@ from tailrisk.operators.bars import stage_rate_bars
 from tailrisk.operators.upsert import latest_by_key
 from tailrisk.plans.risk_jobs import publish_returns
 from tailrisk.sources.sinks import materialize
-from tailrisk.streaming.ingest import ingest_positions, ingest_rates, run_append
+from tailrisk.streaming.ingest import (POSITION_RULES_NAME, RATE_RULES_NAME, await_all,
+                                      observed_counts, start_append, start_position_ingest,
+                                      start_rate_ingest)
 
 MONTH = "date_month"
 KEY = ("date", "currency_pair")
@@ -79,11 +82,16 @@ STAGED_SCHEMA = _with_month(schemas.BARS)
 RAW_POSITIONS_SCHEMA = _with_month(schemas.RAW_POSITIONS)
 
 
-def stage_new_documents(spark: SparkSession, wh: Warehouse) -> None:
-    """Step 3: typed bars of raw documents not staged before."""
+def start_staging(spark: SparkSession, wh: Warehouse) -> StreamingQuery:
+    """Starts step 3: typed bars of raw documents not staged before."""
     raw = spark.readStream.schema(schemas.RAW_RATES).parquet(wh.raw_rates)
     bars = stage_rate_bars(raw).withColumn(MONTH, F.date_format("date", "yyyy-MM"))
-    run_append(bars, wh.staged_bars, wh.checkpoint("stage_bars"), partition_by=(MONTH,))
+    return start_append(bars, wh.staged_bars, wh.checkpoint("stage_bars"), partition_by=(MONTH,))
+
+
+def stage_new_documents(spark: SparkSession, wh: Warehouse) -> None:
+    """Step 3, run to completion."""
+    start_staging(spark, wh).awaitTermination()
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -130,10 +138,11 @@ def merge_batch(batch: DataFrame, table_path: str, staging: str, batch_name: str
      .option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(table_path))
 
 
-def upsert_new_rows(spark: SparkSession, source_path: str, source_schema: T.StructType,
-                    table_path: str, checkpoint: str, staging: str, keys: Sequence[str],
-                    stamp: str | None = None) -> None:
-    """Steps 4 and 5: folds new history rows into a current-state table.
+def start_upsert(spark: SparkSession, source_path: str, source_schema: T.StructType,
+                 table_path: str, checkpoint: str, staging: str, keys: Sequence[str],
+                 stamp: str | None = None) -> StreamingQuery:
+    """Starts steps 4 or 5: folding new history rows into a current-state
+    table.
 
     Each micro-batch is persisted for the fold (it is read twice: for the
     short list of month partitions it touches, and for the merge); its rows
@@ -150,9 +159,16 @@ def upsert_new_rows(spark: SparkSession, source_path: str, source_schema: T.Stru
             cached.unpersist()
 
     stream = spark.readStream.schema(source_schema).parquet(source_path)
-    query = (stream.writeStream.foreachBatch(fold).queryName(f"upsert-{name}-{run_id}")
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination()
+    return (stream.writeStream.foreachBatch(fold).queryName(f"upsert-{name}-{run_id}")
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+
+
+def upsert_new_rows(spark: SparkSession, source_path: str, source_schema: T.StructType,
+                    table_path: str, checkpoint: str, staging: str, keys: Sequence[str],
+                    stamp: str | None = None) -> None:
+    """Steps 4 or 5, run to completion."""
+    start_upsert(spark, source_path, source_schema, table_path, checkpoint, staging, keys,
+                 stamp).awaitTermination()
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -186,17 +202,22 @@ def refresh(spark: SparkSession, rate_landing: str, position_landing: str, wareh
     when a recomputed return is implausible.
     """
     wh = Warehouse(warehouse)
-    counts = {
-        "rates": ingest_rates(spark, rate_landing, wh.raw_rates, wh.checkpoint("ingest_rates"),
-                              fmt),
-        "positions": ingest_positions(spark, position_landing, wh.raw_positions,
-                                      wh.checkpoint("ingest_positions"), fmt),
-    }
-    stage_new_documents(spark, wh)
+    # Independent streams run side by side: both ingests; then staging of
+    # the new documents next to the position upsert; then the bar upsert.
+    rates = start_rate_ingest(spark, rate_landing, wh.raw_rates, wh.checkpoint("ingest_rates"),
+                              fmt)
+    positions = start_position_ingest(spark, position_landing, wh.raw_positions,
+                                      wh.checkpoint("ingest_positions"), fmt)
+    await_all([rates, positions])
+    counts = {"rates": observed_counts(rates, RATE_RULES_NAME),
+              "positions": observed_counts(positions, POSITION_RULES_NAME)}
+    await_all([
+        start_staging(spark, wh),
+        start_upsert(spark, wh.raw_positions, RAW_POSITIONS_SCHEMA, wh.current_positions,
+                     wh.checkpoint("upsert_positions"), wh.staging, KEY),
+    ])
     upsert_new_rows(spark, wh.staged_bars, STAGED_SCHEMA, wh.current_bars,
                     wh.checkpoint("upsert_bars"), wh.staging, KEY, stamp="processed_time")
-    upsert_new_rows(spark, wh.raw_positions, RAW_POSITIONS_SCHEMA, wh.current_positions,
-                    wh.checkpoint("upsert_positions"), wh.staging, KEY)
     publish(spark, wh, start)
     return counts
 
