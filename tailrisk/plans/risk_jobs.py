@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tailrisk import schemas
+from tailrisk.operators import backtest
 from tailrisk.operators import bars as bar_ops
 from tailrisk.operators import quality, risk, series, upsert
 from tailrisk.plans import current_state
@@ -103,6 +104,15 @@ def var_fact_desk_keyed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publish_fact(spark, tables_dir, desk_keyed=True)
 
 
+def var_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per pair, how often the next day's realised loss exceeded the
+    published 95% VaR, with Kupiec's likelihood-ratio statistic."""
+    warehouse = new_work_dir(spark, "backtest")
+    fact = publish_fact(spark, tables_dir, warehouse)
+    returns = spark.read.schema(schemas.RETURNS).parquet(f"{warehouse}/returns")
+    return backtest.var_backtest(fact, returns)
+
+
 def daily_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The published, validated returns table."""
     warehouse = new_work_dir(spark, "returns")
@@ -211,3 +221,36 @@ JOIN quant q ON q.date = p.date AND q.currency_pair = p.currency_pair
 JOIN rets r ON r.date = p.date AND r.currency_pair = p.currency_pair
 JOIN cur_bars b ON b.date = p.date AND b.currency_pair = p.currency_pair
 WHERE p.date >= DATE '2025-01-01'"""
+
+VAR_BACKTEST_SQL = CHAIN_CTES + """,
+nxt AS (
+  SELECT date, currency_pair,
+         lead(CAST(daily_return AS DOUBLE)) OVER (PARTITION BY currency_pair ORDER BY date)
+           AS next_return
+  FROM rets
+),
+rows AS (
+  SELECT f.currency_pair, f.var_95_base_currency,
+         CASE WHEN f.direction = 'LONG' THEN -f.position_size * n.next_return
+              WHEN f.direction = 'SHORT' THEN f.position_size * n.next_return
+              ELSE 0.0 END AS loss
+  FROM fact f JOIN nxt n ON n.date = f.date AND n.currency_pair = f.currency_pair
+),
+per_pair AS (
+  SELECT currency_pair,
+         count(*) FILTER (WHERE loss IS NOT NULL AND var_95_base_currency IS NOT NULL)
+           AS observations,
+         count(*) FILTER (WHERE loss IS NOT NULL AND var_95_base_currency IS NOT NULL
+                          AND loss > var_95_base_currency) AS breaches
+  FROM rows GROUP BY currency_pair
+)
+SELECT currency_pair, observations, breaches,
+       CASE WHEN observations > 0 THEN breaches / observations END AS breach_rate,
+       CASE WHEN observations > 0 THEN -2.0 * (
+         (CASE WHEN observations - breaches = 0 THEN 0 ELSE (observations - breaches) * ln(0.95) END)
+         + (CASE WHEN breaches = 0 THEN 0 ELSE breaches * ln(0.05) END)
+         - (CASE WHEN observations - breaches = 0 THEN 0
+                 ELSE (observations - breaches) * ln(1 - breaches / observations) END)
+         - (CASE WHEN breaches = 0 THEN 0 ELSE breaches * ln(breaches / observations) END))
+       END AS kupiec_lr
+FROM per_pair"""

@@ -142,3 +142,35 @@ def test_fetch_ranges_global_and_per_pair(spark):
                    "USDCHF": dt.date(2025, 1, 3)}
     empty = bars.where(F.lit(False))
     assert {r.from_date for r in audits.fetch_ranges(inst, empty, today).collect()} == {None}
+
+
+def test_kupiec_statistic_and_breaches(spark):
+    import math
+
+    from tailrisk.operators.backtest import kupiec_lr, var_backtest
+
+    df = spark.createDataFrame([(100, 5), (100, 10), (50, 0), (0, 0)], "n long, x long")
+    got = [r[0] for r in df.select(kupiec_lr(F.col("n"), F.col("x"))).collect()]
+    expected_10 = -2 * ((90 * math.log(0.95) + 10 * math.log(0.05))
+                        - (90 * math.log(0.9) + 10 * math.log(0.1)))
+    assert got[0] == pytest.approx(0.0, abs=1e-12)
+    assert got[1] == pytest.approx(expected_10)
+    assert got[2] == pytest.approx(-2 * 50 * math.log(0.95))
+    assert got[3] is None
+
+    d = [dt.date(2025, 1, i) for i in (1, 2, 3)]
+    fact = fact_df(spark, [
+        dict(date=d[0], currency_pair="EURUSD", desk="spot", position_size=100.0,
+             direction="LONG", var_95_base_currency=1.0),
+        dict(date=d[1], currency_pair="EURUSD", desk="spot", position_size=100.0,
+             direction="SHORT", var_95_base_currency=1.0),
+        dict(date=d[2], currency_pair="EURUSD", desk="spot", position_size=100.0,
+             direction="LONG", var_95_base_currency=1.0)])
+    from helpers import returns_df
+    rets = returns_df(spark, [(d[0], "EURUSD", 0.0), (d[1], "EURUSD", -0.02),
+                              (d[2], "EURUSD", 0.005)])
+    row = var_backtest(fact, rets).first()
+    # Day 1 long loses 2 > 1 (breach); day 2 short loses 0.5 (no breach);
+    # day 3 has no next return.
+    assert (row.observations, row.breaches) == (2, 1)
+    assert row.breach_rate == pytest.approx(0.5)
