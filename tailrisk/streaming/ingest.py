@@ -11,8 +11,9 @@ Two landing formats are supported:
 
 - ``json``: the files as delivered. One rate document per file (``wholetext``)
   or one position per line. Lineage comes from the hidden ``_metadata``
-  column; top-level fields outside the declared schema, or whose value does
-  not fit its declared type, are kept as JSON text in ``rescued_data``.
+  column; fields outside the declared schema, or whose value does not fit
+  its declared type, are kept as JSON text in ``rescued_data`` (for rate
+  documents also those inside a bar, under the key ``results[i]``).
 - ``table``: Parquet files of rows that already carry lineage and rescued
   data, as a file reader hands them over.
 """
@@ -35,21 +36,47 @@ RAW_RATE_COLUMNS = [f.name for f in schemas.RAW_RATES.fields]
 RAW_POSITION_COLUMNS = [f.name for f in schemas.RAW_POSITIONS.fields]
 
 
-def _rescued(text: Column, parsed: Column, declared: T.StructType) -> Column:
-    """JSON text of the top-level fields of ``text`` that are unknown to
-    ``declared`` or whose value did not parse to the declared type; null
-    when there are none."""
-    raw = F.from_json(text, "map<string,string>")
-    known = [f.name for f in declared.fields]
-    typed = [f.name for f in declared.fields if f.dataType != T.StringType()]
+def _mistyped(key: Column, parsed: Column, declared: T.StructType) -> Column:
+    """True for a declared non-string field whose parsed value is null."""
+    cond = F.lit(False)
+    for field in declared.fields:
+        if field.dataType != T.StringType():
+            cond = cond | ((key == F.lit(field.name)) & parsed[field.name].isNull())
+    return cond
 
-    def mistyped(key: Column) -> Column:
-        cond = F.lit(False)
-        for name in typed:
-            cond = cond | ((key == F.lit(name)) & parsed[name].isNull())
-        return cond
 
-    extra = F.map_filter(raw, lambda k, v: ~k.isin(*known) | (v.isNotNull() & mistyped(k)))
+def _drifted(raw: Column, parsed: Column, declared: T.StructType) -> Column:
+    """Entries of a raw JSON object (as a string map) that are unknown to
+    ``declared`` or whose value did not parse to the declared type."""
+    known = [f.name for f in declared.fields]
+    return F.map_filter(raw, lambda k, v: ~k.isin(*known)
+                        | (v.isNotNull() & _mistyped(k, parsed, declared)))
+
+
+def _drifted_bars(text: Column, parsed_results: Column) -> Column:
+    """Drifted fields inside individual bars, as entries ``results[i]`` ->
+    JSON text of that bar's drifted fields; an empty map when there are
+    none."""
+    raw_bars = F.from_json(text, "struct<results: array<map<string,string>>>")["results"]
+    per_bar = F.zip_with(raw_bars, parsed_results,
+                         lambda m, p: _drifted(m, p, schemas.BAR))
+    entries = F.transform(per_bar, lambda m, i: F.struct(
+        F.concat(F.lit("results["), i.cast("string"), F.lit("]")).alias("key"),
+        F.when(F.size(m) > 0, F.to_json(m)).alias("value")))
+    found = F.map_from_entries(F.filter(entries, lambda e: e["value"].isNotNull()))
+    return F.coalesce(found, F.create_map().cast("map<string,string>"))
+
+
+def _rescued(text: Column, parsed: Column, declared: T.StructType,
+             nested: Column | None = None) -> Column:
+    """JSON text of the top-level fields of ``text`` that are unknown to
+    ``declared`` or whose value did not parse to the declared type (plus
+    ``nested`` entries); null when there are none."""
+    raw = F.from_json(text, "map<string,string>")
+    extra = _drifted(raw, parsed, declared)
+    if nested is not None:
+        extra = F.map_concat(F.coalesce(extra, F.create_map().cast("map<string,string>")),
+                             nested)
     return F.when(F.size(extra) > 0, F.to_json(extra))
 
 
@@ -74,7 +101,8 @@ def read_rate_landing(spark: SparkSession, path: str, fmt: str = "json",
     return docs.select(
         F.col("doc.ticker").alias("ticker"), F.col("doc.results").alias("results"),
         "source_file", "ingestion_time",
-        _rescued(F.col("value"), F.col("doc"), schemas.RATE_DOCUMENT).alias("rescued_data"))
+        _rescued(F.col("value"), F.col("doc"), schemas.RATE_DOCUMENT,
+                 _drifted_bars(F.col("value"), F.col("doc.results"))).alias("rescued_data"))
 
 
 def read_position_landing(spark: SparkSession, path: str, fmt: str = "json",

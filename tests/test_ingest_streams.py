@@ -46,6 +46,25 @@ def test_rate_documents_lineage_drift_and_rules(spark, tmp_path):
     assert rows["USDJPY_a.json"].results == [] and rows["USDJPY_a.json"].rescued_data is None
 
 
+def test_drift_inside_a_bar_is_rescued(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    doc = {"ticker": "C:EURUSD", "results": [
+        {"t": 1735776000000, "c": "abc", "o": 1.0, "extra": 5},
+        {"t": 1735862400000, "c": 1.1}]}
+    _write(landing / "EURUSD_b.json", json.dumps(doc))
+    _write(landing / "GBPUSD_b.json", json.dumps({"ticker": "C:GBPUSD", "results": "none"}))
+    table, ckpt = str(tmp_path / "raw"), str(tmp_path / "ckpt")
+    ingest_rates(spark, str(landing), table, ckpt)
+    rows = {r.ticker: r for r in spark.read.parquet(table).collect()}
+    eur = rows["C:EURUSD"]
+    assert eur.results[0].c is None and eur.results[0].o == 1.0
+    assert json.loads(json.loads(eur.rescued_data)["results[0]"]) == {"c": "abc", "extra": "5"}
+    assert "results[1]" not in json.loads(eur.rescued_data)
+    gbp = rows["C:GBPUSD"]
+    assert gbp.results is None and json.loads(gbp.rescued_data) == {"results": "none"}
+
+
 def _positions_file(path, lines):
     _write(path, "\n".join(json.dumps(x) for x in lines) + "\n")
 
