@@ -27,18 +27,24 @@ def materialize(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     return reader.parquet(path)
 
 
+DAY_FOLDER = "day"
+
+
 def export_daily_json(df: DataFrame, path: str, date_column: str = "date",
                       options: dict[str, str] | None = None) -> None:
-    """Writes rows as JSON lines, one folder per date.
-
-    Dynamic partition overwrite replaces only the date folders present in
-    ``df``; folders of other dates stay untouched. Rewriting the same dates
-    gives the same content. Rows are clustered by date first (a rebalance,
-    which adaptive execution splits when one date is much larger than the
-    rest), so a date folder gets few files.
+    """Writes rows as JSON lines, one folder per date (``day=YYYY-MM-DD``).
+
+    The date stays in every line, so each file is a self-describing daily
+    file that the JSON readers can ingest again. Dynamic partition overwrite
+    replaces only the date folders present in ``df``; folders of other dates
+    stay untouched, and rewriting the same dates gives the same content.
+    Rows are clustered by date first (a rebalance, which adaptive execution
+    splits when one date is much larger than the rest), so a date folder
+    gets few files.
     """
-    writer = (df.hint("rebalance", date_column).write.mode("overwrite")
-              .option("partitionOverwriteMode", "dynamic"))
+    day = F.date_format(F.col(date_column), "yyyy-MM-dd")
+    writer = (df.withColumn(DAY_FOLDER, day).hint("rebalance", DAY_FOLDER)
+              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic"))
     for key, value in (options or {}).items():
         writer = writer.option(key, value)
-    writer.partitionBy(date_column).json(path)
+    writer.partitionBy(DAY_FOLDER).json(path)

@@ -135,3 +135,34 @@ def test_restart_after_uncommitted_batch_neither_loses_nor_repeats(spark, tmp_pa
     ingest_positions(spark, str(landing), table, ckpt, max_files_per_trigger=1)
     sizes = sorted(r.position_size for r in spark.read.parquet(table).collect())
     assert sizes == [0.0, 1.0, 2.0]
+
+
+def test_exported_positions_round_trip_through_json_ingest(spark, tmp_path):
+    import datetime as dt
+
+    from helpers import positions_df
+    from tailrisk.operators.upsert import upsert_positions
+    from tailrisk.plans.ingest_jobs import read_positions_json, write_positions_json
+
+    t = dt.datetime(2025, 1, 2, 5, 0)
+    current = upsert_positions(positions_df(spark, [
+        (dt.date(2025, 1, 2), "EURUSD", "spot", "LONG", 1000.25, t),
+        (dt.date(2025, 1, 2), "USDJPY", "fx options", "SHORT", 5.0, t),
+        (dt.date(2025, 1, 3), "EUR/USD", None, "FLAT", 0.0, t),
+        (dt.date(2025, 1, 4), "GBPUSD", "spot", None, None, t)]))
+    out = str(tmp_path / "export")
+    write_positions_json(current, out)
+    # Rewriting one date replaces only that folder.
+    write_positions_json(current, out, F.col("date") == dt.date(2025, 1, 3))
+    back = read_positions_json(spark, out)
+    cols = ["date", "currency_pair", "desk", "direction", "position_size", "source_file",
+            "ingestion_time"]
+    assert sorted(back.select(cols).collect()) == sorted(current.select(cols).collect())
+    assert sorted(d for d in os.listdir(out) if d.startswith("day=")) == \
+        ["day=2025-01-02", "day=2025-01-03", "day=2025-01-04"]
+    # The exported files are daily position files the JSON ingest reads again.
+    table, ckpt = str(tmp_path / "raw"), str(tmp_path / "ckpt")
+    ingest_positions(spark, f"{out}/day=*/*.json", table, ckpt)
+    again = upsert_positions(spark.read.parquet(table).drop("date_month"))
+    keep = ["date", "currency_pair", "desk", "direction", "position_size"]
+    assert sorted(again.select(keep).collect()) == sorted(current.select(keep).collect())
