@@ -2,11 +2,11 @@
 
 from tailrisk.functions.dates import (business_date, epoch_ms_to_date, lookback_start,
                                       to_day, utc_date)
-from tailrisk.functions.pairs import is_cross_pair, quoted_in_usd, ticker_to_pair
+from tailrisk.functions.pairs import is_cross_pair, ticker_to_pair
 from tailrisk.functions.risk import change_label, directional_var, stress_term, to_usd
 
 __all__ = [
     "business_date", "epoch_ms_to_date", "lookback_start", "to_day", "utc_date",
-    "is_cross_pair", "quoted_in_usd", "ticker_to_pair",
+    "is_cross_pair", "ticker_to_pair",
     "change_label", "directional_var", "stress_term", "to_usd",
 ]

@@ -14,13 +14,6 @@ def ticker_to_pair(ticker: Column | str) -> Column:
     return F.get(F.split(t, ":"), 1)
 
 
-def quoted_in_usd(pair: Column | str) -> Column:
-    """True when amounts in the pair's quote currency are not US dollars,
-    that is when the pair does not start with USD (case-sensitive)."""
-    p = F.col(pair) if isinstance(pair, str) else pair
-    return ~p.startswith("USD")
-
-
 def is_cross_pair(pair: Column | str) -> Column:
     """A pair that neither starts nor ends with USD, compared as stored."""
     p = F.col(pair) if isinstance(pair, str) else pair

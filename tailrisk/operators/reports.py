@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tailrisk.functions.dates import to_day
 from tailrisk.functions.risk import change_label, stress_term
 
 STRESS_SHOCK = 0.01
@@ -43,7 +44,7 @@ def recent_rows(df: DataFrame, lo: int = 1, hi: int = TREND_ROWS) -> DataFrame:
 def daily_var(fact: DataFrame) -> DataFrame:
     """The daily VaR report: the fact without quantiles, with recency."""
     report = fact.select(
-        F.col("date").cast("date").alias("date"), "currency_pair", "desk", "position_size",
+        to_day("date").alias("date"), "currency_pair", "desk", "position_size",
         "direction", "var_95_base_currency", "var_95_usd", "volatility_30d", "current_rate")
     return series_recency(report)
 
@@ -107,7 +108,7 @@ def risk_concentration(current: DataFrame) -> DataFrame:
 
 def var_by_day(fact: DataFrame) -> DataFrame:
     """Portfolio USD VaR per fact date."""
-    return fact.groupBy(F.col("date").cast("date").alias("date")).agg(
+    return fact.groupBy(to_day("date").alias("date")).agg(
         F.sum("var_95_usd").alias("var_95_usd"))
 
 

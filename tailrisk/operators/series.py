@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tailrisk import schemas
+from tailrisk.functions.dates import lookback_start
 from tailrisk.operators.quality import enforce_schema, expect_drop, violating_rows
 
 # Lookback bounds of the VaR sample: at most 30 rows, none older than 35 days.
@@ -106,7 +107,7 @@ def _sample_column(rows: int, days: int) -> Column:
     entries = F.collect_list(F.struct(
         F.col("date").alias("d"),
         F.col("daily_return").alias("r"))).over(w)
-    oldest = F.date_sub(F.col("date"), days)
+    oldest = lookback_start(F.col("date"), days)
     return F.filter(entries, lambda e: e["d"] >= oldest)
 
 
