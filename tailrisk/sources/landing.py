@@ -27,12 +27,14 @@ def infer_schema_once(spark: SparkSession, sample_path: str, store_path: str,
     inferring once and reusing the stored schema pins them, and fields that
     do not fit are rescued by the readers instead.
     """
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(store_path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(hadoop_path):
-        text = spark.read.text(store_path, wholetext=True).first()[0]
-        return StructType.fromJson(json.loads(text))
+    try:
+        stored = spark.read.text(store_path, wholetext=True).first()
+    except Exception as exc:  # no stored schema yet
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        stored = None
+    if stored is not None:
+        return StructType.fromJson(json.loads(stored[0]))
     schema = spark.read.options(**options).format(fmt).load(sample_path).schema
     spark.createDataFrame([(schema.json(),)], "value string").coalesce(1) \
         .write.mode("errorifexists").text(store_path)

@@ -94,17 +94,31 @@ def stage_new_documents(spark: SparkSession, wh: Warehouse) -> None:
     start_staging(spark, wh).awaitTermination()
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, asked through the path's own file system."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
+def _missing(exc: Exception) -> bool:
+    text = str(exc)
+    return "PATH_NOT_FOUND" in text or "UNABLE_TO_INFER_SCHEMA" in text
 
 
 def _committed(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to ``path`` finished (its success marker exists)."""
-    return _exists(spark, f"{path}/_SUCCESS")
+    try:
+        spark.read.text(f"{path}/_SUCCESS")
+        return True
+    except Exception as exc:  # a missing marker means an unfinished write
+        if _missing(exc):
+            return False
+        raise
+
+
+def _current_months(spark: SparkSession, table_path: str, months: list[str]) -> DataFrame | None:
+    """The given month partitions of a current-state table; None before the
+    table's first write."""
+    try:
+        return spark.read.parquet(table_path).where(F.col(MONTH).isin(*months))
+    except Exception as exc:  # the table does not exist before its first batch
+        if _missing(exc):
+            return None
+        raise
 
 
 def merge_batch(batch: DataFrame, table_path: str, staging: str, batch_name: str,
@@ -127,8 +141,8 @@ def merge_batch(batch: DataFrame, table_path: str, staging: str, batch_name: str
         if not months:
             return
         merged_input = rows
-        if _exists(spark, table_path):
-            current = spark.read.parquet(table_path).where(F.col(MONTH).isin(*months))
+        current = _current_months(spark, table_path, months)
+        if current is not None:
             merged_input = current.unionByName(rows.select(*current.columns))
         merged = latest_by_key(merged_input, keys)
         if stamp:
@@ -175,7 +189,7 @@ def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> Data
     try:
         return spark.read.parquet(path)
     except Exception as exc:  # the table does not exist before its first batch
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+        if _missing(exc):
             return spark.createDataFrame([], schema)
         raise
 
