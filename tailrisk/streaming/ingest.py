@@ -80,17 +80,27 @@ def _rescued(text: Column, parsed: Column, declared: T.StructType,
     return F.when(F.size(extra) > 0, F.to_json(extra))
 
 
-def _reader(spark: SparkSession, max_files_per_trigger: int | None):
+# File-source options callers may want on large landing folders, for example
+# {"cleanSource": "archive", "sourceArchiveDir": ...} to move taken files out
+# of the listing, or {"maxFileAge": "7d"}.
+SourceOptions = dict[str, str]
+
+
+def _reader(spark: SparkSession, max_files_per_trigger: int | None,
+            options: SourceOptions | None = None):
     reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    for key, value in (options or {}).items():
+        reader = reader.option(key, value)
     return reader
 
 
 def read_rate_landing(spark: SparkSession, path: str, fmt: str = "json",
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+                      max_files_per_trigger: int | None = None,
+                      options: SourceOptions | None = None) -> DataFrame:
     """Streaming rows of the raw rates table from a landing path or glob."""
-    reader = _reader(spark, max_files_per_trigger)
+    reader = _reader(spark, max_files_per_trigger, options)
     if fmt == "table":
         landed = reader.schema(schemas.LANDED_RATES).parquet(path)
         return landed.select(*RAW_RATE_COLUMNS)
@@ -106,10 +116,11 @@ def read_rate_landing(spark: SparkSession, path: str, fmt: str = "json",
 
 
 def read_position_landing(spark: SparkSession, path: str, fmt: str = "json",
-                          max_files_per_trigger: int | None = None) -> DataFrame:
+                          max_files_per_trigger: int | None = None,
+                          options: SourceOptions | None = None) -> DataFrame:
     """Streaming rows of the raw positions table from a landing path or glob
     (``generated_at`` dropped)."""
-    reader = _reader(spark, max_files_per_trigger)
+    reader = _reader(spark, max_files_per_trigger, options)
     if fmt == "table":
         landed = reader.schema(schemas.LANDED_POSITIONS).parquet(path)
         return landed.select(*RAW_POSITION_COLUMNS)
@@ -180,21 +191,22 @@ POSITION_RULES_NAME = "position_ingest_rules"
 
 
 def start_rate_ingest(spark: SparkSession, landing: str, table_path: str, checkpoint: str,
-                      fmt: str = "json", max_files_per_trigger: int | None = None
-                      ) -> StreamingQuery:
+                      fmt: str = "json", max_files_per_trigger: int | None = None,
+                      options: SourceOptions | None = None) -> StreamingQuery:
     """Starts appending new rate documents to the raw rates table, counting
     the warn rules as observed metrics."""
-    reader = read_rate_landing(spark, landing, fmt, max_files_per_trigger)
+    reader = read_rate_landing(spark, landing, fmt, max_files_per_trigger, options)
     observed = expect_warn(reader, rate_ingest_rules(), RATE_RULES_NAME)
     return start_append(observed, table_path, checkpoint)
 
 
 def start_position_ingest(spark: SparkSession, landing: str, table_path: str,
                           checkpoint: str, fmt: str = "json",
-                          max_files_per_trigger: int | None = None) -> StreamingQuery:
+                          max_files_per_trigger: int | None = None,
+                          options: SourceOptions | None = None) -> StreamingQuery:
     """Starts appending new position rows to the raw positions table,
     partitioned by the month of the position date."""
-    reader = read_position_landing(spark, landing, fmt, max_files_per_trigger)
+    reader = read_position_landing(spark, landing, fmt, max_files_per_trigger, options)
     observed = expect_warn(reader, position_ingest_rules(), POSITION_RULES_NAME)
     with_month = observed.withColumn("date_month", F.date_format("date", "yyyy-MM"))
     return start_append(with_month, table_path, checkpoint, partition_by=("date_month",))

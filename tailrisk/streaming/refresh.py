@@ -205,12 +205,14 @@ def publish(spark: SparkSession, wh: Warehouse,
 
 
 def refresh(spark: SparkSession, rate_landing: str, position_landing: str, warehouse: str,
-            fmt: str = "json", start: str | dt.date = risk.DEFAULT_START) -> dict:
+            fmt: str = "json", start: str | dt.date = risk.DEFAULT_START,
+            source_options: dict[str, str] | None = None) -> dict:
     """One incremental run from landed files to the published fact.
 
     ``rate_landing`` and ``position_landing`` are folders or globs of landed
     files (``fmt`` is ``json`` for delivered files, ``table`` for Parquet
-    rows that already carry lineage). Returns this run's ingest rule counts;
+    rows that already carry lineage); ``source_options`` go to both file
+    sources. Returns this run's ingest rule counts;
     the fact is at ``Warehouse(warehouse).fact``. Raises
     ``ExpectationFailed`` without touching the published returns and fact
     when a recomputed return is implausible.
@@ -219,9 +221,10 @@ def refresh(spark: SparkSession, rate_landing: str, position_landing: str, wareh
     # Independent streams run side by side: both ingests; then staging of
     # the new documents next to the position upsert; then the bar upsert.
     rates = start_rate_ingest(spark, rate_landing, wh.raw_rates, wh.checkpoint("ingest_rates"),
-                              fmt)
+                              fmt, options=source_options)
     positions = start_position_ingest(spark, position_landing, wh.raw_positions,
-                                      wh.checkpoint("ingest_positions"), fmt)
+                                      wh.checkpoint("ingest_positions"), fmt,
+                                      options=source_options)
     await_all([rates, positions])
     counts = {"rates": observed_counts(rates, RATE_RULES_NAME),
               "positions": observed_counts(positions, POSITION_RULES_NAME)}
