@@ -38,7 +38,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tailrisk import schemas
 from tailrisk.operators import risk
 from tailrisk.operators.bars import stage_rate_bars
-from tailrisk.operators.upsert import latest_by_key
+from tailrisk.operators.upsert import apply_changes, latest_by_key
 from tailrisk.plans.risk_jobs import publish_returns
 from tailrisk.sources.sinks import materialize
 from tailrisk.streaming.ingest import (POSITION_RULES_NAME, RATE_RULES_NAME, await_all,
@@ -140,11 +140,9 @@ def merge_batch(batch: DataFrame, table_path: str, staging: str, batch_name: str
         months = [r[0] for r in rows.select(MONTH).distinct().collect()]
         if not months:
             return
-        merged_input = rows
         current = _current_months(spark, table_path, months)
-        if current is not None:
-            merged_input = current.unionByName(rows.select(*current.columns))
-        merged = latest_by_key(merged_input, keys)
+        merged = (latest_by_key(rows, keys) if current is None
+                  else apply_changes(current, rows, keys))
         if stamp:
             merged = merged.withColumn(stamp, F.current_timestamp())
         merged.write.mode("overwrite").parquet(staged_path)

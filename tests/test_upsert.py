@@ -61,3 +61,17 @@ def test_null_keys_left_out_and_keys_compare_exactly(spark):
 def test_generic_latest_keeps_column_order(spark):
     raw = positions_df(spark, [(D, "EURUSD", "spot", "LONG", 1.0, ts(0))])
     assert latest_by_key(raw, ["date", "currency_pair"]).columns == raw.columns
+
+
+def test_apply_changes_keeps_the_newer_version(spark):
+    from tailrisk.operators.upsert import apply_changes
+
+    current = upsert_positions(positions_df(spark, [
+        (D, "EURUSD", "spot", "LONG", 1.0, ts(10)),
+        (D, "GBPUSD", "spot", "LONG", 1.0, ts(10))]))
+    changes = positions_df(spark, [(D, "EURUSD", "spot", "SHORT", 2.0, ts(20)),
+                                   (D, "GBPUSD", "spot", "SHORT", 9.0, ts(5)),
+                                   (D, "USDJPY", "spot", "LONG", 3.0, ts(1))])
+    got = {r.currency_pair: r.position_size for r in
+           apply_changes(current, changes.drop("generated_at")).collect()}
+    assert got == {"EURUSD": 2.0, "GBPUSD": 1.0, "USDJPY": 3.0}
