@@ -47,41 +47,48 @@ def publish_returns(bars: DataFrame, returns_path: str) -> DataFrame:
     returns table. Returns the published table."""
     kept = _checked_returns(bars)
     try:
-        return materialize(series.returns_table(kept), returns_path)
+        return materialize(series.returns_table(kept), returns_path, schema=schemas.RETURNS)
     finally:
         kept.unpersist()
 
 
-def publish_fact_from(spark: SparkSession, landed_rates: DataFrame, landed_positions: DataFrame,
-                      warehouse: str, start: str | dt.date = risk.DEFAULT_START,
-                      desk_keyed: bool = False) -> DataFrame:
-    """Landed rate and position rows to the published returns and fact.
-
-    Writes ``returns`` and ``fact`` below ``warehouse`` and returns the
-    stored fact. Raises ``ExpectationFailed`` and publishes nothing when a
-    return is implausible. The fact's quantiles are computed from the same
-    persisted rows that were published as returns; those rows are already
-    partitioned by pair and sorted by date, so the quantile window needs no
-    further shuffle or sort.
+def publish_returns_and_fact(bars: DataFrame, positions: DataFrame, returns_path: str,
+                             fact_path: str, start: str | dt.date = risk.DEFAULT_START,
+                             series_keys: tuple[str, ...] = ("currency_pair",)) -> DataFrame:
+    """Current bars and positions to the published returns and fact.
+
+    Raises ``ExpectationFailed`` and writes nothing when a return is
+    implausible. The fact's quantiles are computed from the same persisted
+    rows that were published as returns; those rows are already partitioned
+    by pair and sorted by date, so the quantile window needs no further
+    shuffle or sort. Returns the stored fact.
     """
-    bars = upsert.upsert_rate_bars(bar_ops.stage_rate_bars(landed_rates))
     kept = _checked_returns(bars)
     try:
-        materialize(series.returns_table(kept), f"{warehouse}/returns")
-        if desk_keyed:
-            positions = upsert.upsert_positions(landed_positions,
-                                                keys=("date", "currency_pair", "desk"))
-            keys = ("currency_pair", "desk")
-        else:
-            positions = upsert.upsert_positions(landed_positions)
-            keys = ("currency_pair",)
-        fact = risk.var_fact(positions, kept, start=start, series_keys=keys)
-        return materialize(fact.select(*schemas.FACT_COLUMNS), f"{warehouse}/fact",
-                           schema=schemas.FACT)
+        materialize(series.returns_table(kept), returns_path, schema=schemas.RETURNS)
+        fact = risk.var_fact(positions, kept, start=start, series_keys=series_keys)
+        return materialize(fact.select(*schemas.FACT_COLUMNS), fact_path, schema=schemas.FACT)
     finally:
         kept.unpersist()
 
 
+def publish_fact_from(spark: SparkSession, landed_rates: DataFrame, landed_positions: DataFrame,
+                      warehouse: str, start: str | dt.date = risk.DEFAULT_START,
+                      desk_keyed: bool = False) -> DataFrame:
+    """Landed rate and position rows to ``returns`` and ``fact`` below
+    ``warehouse``; returns the stored fact."""
+    bars = upsert.upsert_rate_bars(bar_ops.stage_rate_bars(landed_rates))
+    if desk_keyed:
+        positions = upsert.upsert_positions(landed_positions,
+                                            keys=("date", "currency_pair", "desk"))
+        keys = ("currency_pair", "desk")
+    else:
+        positions = upsert.upsert_positions(landed_positions)
+        keys = ("currency_pair",)
+    return publish_returns_and_fact(bars, positions, f"{warehouse}/returns",
+                                    f"{warehouse}/fact", start, keys)
+
+
 def publish_fact(spark: SparkSession, tables_dir: str, warehouse: str | None = None,
                  start: str | dt.date = risk.DEFAULT_START,
                  desk_keyed: bool = False) -> DataFrame:

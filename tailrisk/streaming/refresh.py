@@ -16,10 +16,11 @@ A run has seven steps, each restartable on its own:
 7. recompute the fact from current positions and the published returns.
 
 State lives in tables, not in a state store. The append-only raw and
-staging tables are the full history; current state is the latest version per
-key, merged batch by batch, and a replayed batch reuses its finished merge. There is no watermark, so a
-correction of any age is applied. Returns and fact are recomputed in full,
-because the rolling volatility counts rows with no calendar bound.
+staging tables are the full history; current state is the latest version
+per key, merged batch by batch, and a replayed batch reuses its finished
+merge. There is no watermark, so a correction of any age is applied.
+Returns and fact are recomputed in full, because the rolling volatility
+counts rows with no calendar bound.
 """
 
 from __future__ import annotations
@@ -39,8 +40,7 @@ from tailrisk import schemas
 from tailrisk.operators import risk
 from tailrisk.operators.bars import stage_rate_bars
 from tailrisk.operators.upsert import apply_changes, latest_by_key
-from tailrisk.plans.risk_jobs import publish_returns
-from tailrisk.sources.sinks import materialize
+from tailrisk.plans.risk_jobs import publish_returns_and_fact
 from tailrisk.streaming.ingest import (POSITION_RULES_NAME, RATE_RULES_NAME, await_all,
                                       observed_counts, start_append, start_position_ingest,
                                       start_rate_ingest)
@@ -196,10 +196,8 @@ def publish(spark: SparkSession, wh: Warehouse,
             start: str | dt.date = risk.DEFAULT_START) -> DataFrame:
     """Steps 6 and 7: returns and fact from the current state."""
     bars = _read_or_empty(spark, wh.current_bars, STAGED_SCHEMA).drop(MONTH)
-    returns = publish_returns(bars, wh.returns)
     positions = _read_or_empty(spark, wh.current_positions, RAW_POSITIONS_SCHEMA).drop(MONTH)
-    fact = risk.var_fact(positions, returns, start=start)
-    return materialize(fact.select(*schemas.FACT_COLUMNS), wh.fact)
+    return publish_returns_and_fact(bars, positions, wh.returns, wh.fact, start)
 
 
 def refresh(spark: SparkSession, rate_landing: str, position_landing: str, warehouse: str,
