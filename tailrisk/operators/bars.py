@@ -47,3 +47,21 @@ def normalize_bars(exploded: DataFrame, processed_time: Column | None = None) ->
 def stage_rate_bars(raw: DataFrame, processed_time: Column | None = None) -> DataFrame:
     """Typed bars of every document, all delivered versions kept."""
     return normalize_bars(explode_bars(raw), processed_time)
+
+
+def stage_closes(raw: DataFrame) -> DataFrame:
+    """Date, pair and close of every delivered bar, with lineage.
+
+    Equal to the corresponding columns of ``stage_rate_bars``, but the bar
+    time and close are taken as arrays of fields (``results.t``,
+    ``results.c``) before exploding, so the scan reads only those two bar
+    fields instead of every field of every bar.
+    """
+    zipped = F.arrays_zip(F.col("results.t").alias("t"), F.col("results.c").alias("c"))
+    exploded = raw.select("ticker", "source_file", "ingestion_time",
+                          F.explode(zipped).alias("bar"))
+    return exploded.select(
+        epoch_ms_to_date(F.col("bar.t")).alias("date"),
+        ticker_to_pair(F.col("ticker")).alias("currency_pair"),
+        F.col("bar.c").cast(schemas.PRICE).alias("close"),
+        "source_file", "ingestion_time")

@@ -40,29 +40,50 @@ def latest_by_key(df: DataFrame, keys: Sequence[str], sequence: str = "ingestion
                            for k in df.columns])
 
 
-def upsert_rate_bars(staged_bars: DataFrame, processed_time: Column | None = None) -> DataFrame:
+# Among versions with the same ingestion time and file, the greater close
+# wins first, so an upsert pruned to the close picks the same close as a
+# full one.
+BAR_TIEBREAK = ("source_file", "close")
+BAR_KEY = ("date", "currency_pair")
+POSITION_KEY = ("date", "currency_pair")
+
+
+def upsert_rate_bars(staged_bars: DataFrame, processed_time: Column | None = None,
+                     columns: Sequence[str] | None = None) -> DataFrame:
     """The current-state rates table: latest bar per (date, currency_pair).
 
     ``processed_time`` is the time of this run, stamped after the choice (a
-    staged version's own processing time takes no part in it).
+    staged version's own processing time takes no part in it). ``columns``
+    narrows the result (and the shuffled rows) to the listed value columns,
+    for callers that need only some of them; the scan then reads only those.
     """
+    if columns is not None:
+        keep = list(BAR_KEY) + ["ingestion_time", "source_file"] + \
+            [c for c in columns if c not in ("ingestion_time", "source_file")]
+        return latest_by_key(staged_bars.select(*keep), list(BAR_KEY), tiebreak=BAR_TIEBREAK)
     stamp = processed_time if processed_time is not None else F.current_timestamp()
     cols = staged_bars.columns
-    latest = latest_by_key(staged_bars.drop("processed_time"), ["date", "currency_pair"])
+    latest = latest_by_key(staged_bars.drop("processed_time"), list(BAR_KEY),
+                           tiebreak=BAR_TIEBREAK)
     if "processed_time" not in cols:
         return latest
     return latest.select(*[stamp.alias(c) if c == "processed_time" else F.col(c) for c in cols])
 
 
-def upsert_positions(raw_positions: DataFrame,
-                     keys: Sequence[str] = ("date", "currency_pair")) -> DataFrame:
+def upsert_positions(raw_positions: DataFrame, keys: Sequence[str] = POSITION_KEY,
+                     columns: Sequence[str] | None = None) -> DataFrame:
     """The current-state positions table: latest row per key.
 
     By default desk is not part of the key, so desks holding one pair on one
     date replace each other; pass ``keys`` with ``desk`` to keep them apart.
-    ``generated_at`` is dropped.
+    ``generated_at`` is dropped. ``columns`` narrows the value columns as in
+    ``upsert_rate_bars``; the tie-break keeps the table's column order, so
+    the narrowed rows agree with the full ones.
     """
     cols = [c for c in raw_positions.columns if c != "generated_at"]
+    if columns is not None:
+        wanted = set(keys) | {"ingestion_time", "source_file"} | set(columns)
+        cols = [c for c in cols if c in wanted]
     return latest_by_key(raw_positions.select(*cols), list(keys))
 
 

@@ -11,10 +11,10 @@ time zone does not matter.
 import re
 
 # Among versions with the same ingestion time the library keeps the greatest
-# (source_file, then the remaining columns in table order); the SQL orders
-# ties the same way so that both pick the same row.
+# (source_file, then for bars the close, then the remaining columns in table
+# order); the SQL orders ties the same way so that both pick the same row.
 BAR_TIES = ", ".join(f"{c} DESC NULLS LAST" for c in (
-    "source_file", "open", "close", "high", "low", "number_of_transactions",
+    "source_file", "close", "open", "high", "low", "number_of_transactions",
     "trading_volume", "vwap"))
 POSITION_TIES = ", ".join(f"{c} DESC NULLS LAST" for c in (
     "source_file", "desk", "direction", "position_size", "rescued_data"))

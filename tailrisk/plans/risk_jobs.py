@@ -72,19 +72,27 @@ def publish_returns_and_fact(bars: DataFrame, positions: DataFrame, returns_path
         kept.unpersist()
 
 
+def fact_inputs(landed_rates: DataFrame, landed_positions: DataFrame,
+                desk_keyed: bool = False) -> tuple[DataFrame, DataFrame, tuple[str, ...]]:
+    """Current bars, current positions and volatility series keys for the
+    fact. Only the close of each bar and the position fields of the fact are
+    carried through the upserts (and read from storage)."""
+    bars = upsert.upsert_rate_bars(bar_ops.stage_closes(landed_rates), columns=["close"])
+    fields = ["desk", "direction", "position_size"]
+    if desk_keyed:
+        positions = upsert.upsert_positions(landed_positions,
+                                            keys=("date", "currency_pair", "desk"),
+                                            columns=fields)
+        return bars, positions, ("currency_pair", "desk")
+    return bars, upsert.upsert_positions(landed_positions, columns=fields), ("currency_pair",)
+
+
 def publish_fact_from(spark: SparkSession, landed_rates: DataFrame, landed_positions: DataFrame,
                       warehouse: str, start: str | dt.date = risk.DEFAULT_START,
                       desk_keyed: bool = False) -> DataFrame:
     """Landed rate and position rows to ``returns`` and ``fact`` below
     ``warehouse``; returns the stored fact."""
-    bars = upsert.upsert_rate_bars(bar_ops.stage_rate_bars(landed_rates))
-    if desk_keyed:
-        positions = upsert.upsert_positions(landed_positions,
-                                            keys=("date", "currency_pair", "desk"))
-        keys = ("currency_pair", "desk")
-    else:
-        positions = upsert.upsert_positions(landed_positions)
-        keys = ("currency_pair",)
+    bars, positions, keys = fact_inputs(landed_rates, landed_positions, desk_keyed)
     return publish_returns_and_fact(bars, positions, f"{warehouse}/returns",
                                     f"{warehouse}/fact", start, keys)
 
@@ -123,25 +131,28 @@ def var_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The published, validated returns table."""
     warehouse = new_work_dir(spark, "returns")
-    bars = current_state.upsert_rate_bars(spark, tables_dir)
-    return publish_returns(bars, f"{warehouse}/returns")
+    return publish_returns(_closes(spark, tables_dir), f"{warehouse}/returns")
+
+
+def _closes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current bars narrowed to their close."""
+    return upsert.upsert_rate_bars(bar_ops.stage_closes(tables.rate_responses(spark, tables_dir)),
+                                   columns=["close"])
 
 
 def _returns_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validated returns without publishing (drop rule applied)."""
-    return series.daily_returns(current_state.upsert_rate_bars(spark, tables_dir))
+    return series.daily_returns(_closes(spark, tables_dir))
 
 
 def dropped_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine of the return candidates removed by the drop rule."""
-    bars = current_state.upsert_rate_bars(spark, tables_dir)
-    return series.dropped_returns(series.return_candidates(bars))
+    return series.dropped_returns(series.return_candidates(_closes(spark, tables_dir)))
 
 
 def return_fail_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Kept returns that would make the returns update fail."""
-    bars = current_state.upsert_rate_bars(spark, tables_dir)
-    return series.return_fail_rows(series.return_candidates(bars))
+    return series.return_fail_rows(series.return_candidates(_closes(spark, tables_dir)))
 
 
 def tail_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:

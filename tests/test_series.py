@@ -155,3 +155,15 @@ def test_rolling_volatility_matches_pandas(spark, real_returns):
             assert g != g or g is None
         else:
             assert g == pytest.approx(e, rel=1e-9, abs=1e-15)
+
+
+def test_stage_closes_equals_the_full_staging(spark, sf001):
+    from tailrisk.operators.bars import stage_closes, stage_rate_bars
+    from tailrisk.sources import tables
+
+    raw = tables.rate_responses(spark, sf001)
+    cols = ["date", "currency_pair", "close", "source_file", "ingestion_time"]
+    full = stage_rate_bars(raw).select(*cols)
+    narrow = stage_closes(raw)
+    assert narrow.count() == full.count()
+    assert narrow.exceptAll(full).count() == 0
