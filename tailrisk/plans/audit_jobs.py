@@ -11,98 +11,120 @@ from tailrisk.sources import tables
 
 
 def unmatched_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Positions from the start date that get no fact row, and why (no bar, or no kept return)."""
     return audits.unmatched_positions(current_state.upsert_positions(spark, tables_dir),
                                       current_state.upsert_rate_bars(spark, tables_dir))
 
 
 def desk_key_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dates and pairs reported by several desks, which the date-and-pair upsert collapses."""
     return audits.desk_key_collisions(tables.position_rows(spark, tables_dir))
 
 
 def cross_pair_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current positions whose pair neither starts nor ends with USD (their dollar VaR is mis-valued)."""
     return audits.cross_pair_positions(current_state.upsert_positions(spark, tables_dir))
 
 
 def stale_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs whose latest bar lags the table-wide latest date, and by how many days."""
     return audits.stale_pairs(current_state.upsert_rate_bars(spark, tables_dir))
 
 
 def rate_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bars delivered in versions with different closes: first and winning close."""
     return audits.rate_restatements(current_state.stage_rate_bars(spark, tables_dir))
 
 
 def position_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Position keys delivered in several files, with how late the last delivery came."""
     return audits.position_restatements(tables.position_rows(spark, tables_dir))
 
 
 def duplicate_position_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw position rows delivered more than once, identical in every column."""
     return audits.duplicate_position_rows(tables.position_rows(spark, tables_dir))
 
 
 def instruments_without_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Configured pairs with no stored bar."""
     return audits.instruments_without_bars(tables.instruments(spark, tables_dir),
                                            current_state.upsert_rate_bars(spark, tables_dir))
 
 
 def invalid_directions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current positions whose direction is not exactly LONG, SHORT or FLAT (they get zero VaR)."""
     return audits.invalid_directions(current_state.upsert_positions(spark, tables_dir))
 
 
 def suspect_position_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current positions with a negative, non-zero flat, or missing size."""
     return audits.suspect_position_sizes(current_state.upsert_positions(spark, tables_dir))
 
 
 def unlisted_position_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pair texts in delivered positions that match no configured pair, with row counts."""
     return audits.unlisted_position_pairs(tables.position_rows(spark, tables_dir),
                                           tables.instruments(spark, tables_dir))
 
 
 def offgrid_bar_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered bars whose time is not midnight UTC."""
     return audits.offgrid_bar_times(tables.rate_responses(spark, tables_dir))
 
 
 def pair_bar_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per pair: span, bar count, Sunday bars, null closes and largest gap of current bars."""
     return audits.pair_bar_coverage(current_state.upsert_rate_bars(spark, tables_dir))
 
 
 def rate_high_water_mark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest bar date in the current rates table."""
     return audits.high_water_mark(current_state.upsert_rate_bars(spark, tables_dir))
 
 
 def fetch_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per configured pair, the dates to fetch: table-wide high-water mark through today."""
     return audits.fetch_ranges(tables.instruments(spark, tables_dir),
                                current_state.upsert_rate_bars(spark, tables_dir))
 
 
 def fetch_ranges_per_pair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per configured pair, the dates to fetch from its own high-water mark (or listing date)."""
     return audits.fetch_ranges_per_pair(tables.instruments(spark, tables_dir),
                                         current_state.upsert_rate_bars(spark, tables_dir))
 
 
 def ingest_quality_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Violations of each not-null ingest rule, with the rows checked."""
     return ingest_audit.ingest_quality_counts(tables.rate_responses(spark, tables_dir),
                                               tables.position_rows(spark, tables_dir))
 
 
 def ingest_file_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed file: time, rows, items and date span taken by ingest."""
     return ingest_audit.ingest_file_summary(tables.rate_responses(spark, tables_dir),
                                             tables.position_rows(spark, tables_dir))
 
 
 def rescued_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every drifted field captured at ingest, one row per field, with its file."""
     return ingest_audit.rescued_fields(tables.rate_responses(spark, tables_dir),
                                        tables.position_rows(spark, tables_dir))
 
 
 def stage_rate_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed bars of every landed document, all versions (batch form)."""
     return current_state.stage_rate_bars(spark, tables_dir)
 
 
 def upsert_rate_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest bar per date and pair (batch form)."""
     return current_state.upsert_rate_bars(spark, tables_dir)
 
 
 def upsert_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest position per date and pair (batch form)."""
     return current_state.upsert_positions(spark, tables_dir)
 
 
