@@ -22,7 +22,8 @@ def desk_key_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cross_pair_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current positions whose pair neither starts nor ends with USD (their dollar VaR is mis-valued)."""
+    """Current positions whose pair neither starts nor ends with USD (their dollar VaR is mis-
+    valued)."""
     return audits.cross_pair_positions(current_state.upsert_positions(spark, tables_dir))
 
 

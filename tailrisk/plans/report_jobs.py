@@ -10,7 +10,8 @@ from tailrisk.plans.risk_jobs import publish_fact
 
 
 def daily_var_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Daily VaR report: the fact without quantiles, with each row's recency (days_ago) in its pair and desk series."""
+    """Daily VaR report: the fact without quantiles, with each row's recency (days_ago) in its pair
+    and desk series."""
     return reports.daily_var(publish_fact(spark, tables_dir))
 
 

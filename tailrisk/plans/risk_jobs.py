@@ -19,7 +19,6 @@ from tailrisk import schemas
 from tailrisk.operators import backtest
 from tailrisk.operators import bars as bar_ops
 from tailrisk.operators import quality, risk, series, upsert
-from tailrisk.plans import current_state
 from tailrisk.plans.chain_sql import CHAIN_CTES, FACT_SELECT
 from tailrisk.session import new_work_dir
 from tailrisk.sources import tables
