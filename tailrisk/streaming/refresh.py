@@ -215,7 +215,8 @@ def refresh(spark: SparkSession, rate_landing: str, position_landing: str, wareh
     """
     wh = Warehouse(warehouse)
     # Independent streams run side by side: both ingests; then staging of
-    # the new documents next to the position upsert; then the bar upsert.
+    # the new documents next to the position upsert, which the bar upsert
+    # joins as soon as staging is done.
     rates = start_rate_ingest(spark, rate_landing, wh.raw_rates, wh.checkpoint("ingest_rates"),
                               fmt, options=source_options)
     positions = start_position_ingest(spark, position_landing, wh.raw_positions,
@@ -224,13 +225,21 @@ def refresh(spark: SparkSession, rate_landing: str, position_landing: str, wareh
     await_all([rates, positions])
     counts = {"rates": observed_counts(rates, RATE_RULES_NAME),
               "positions": observed_counts(positions, POSITION_RULES_NAME)}
-    await_all([
-        start_staging(spark, wh),
-        start_upsert(spark, wh.raw_positions, RAW_POSITIONS_SCHEMA, wh.current_positions,
-                     wh.checkpoint("upsert_positions"), wh.staging, KEY),
-    ])
-    upsert_new_rows(spark, wh.staged_bars, STAGED_SCHEMA, wh.current_bars,
-                    wh.checkpoint("upsert_bars"), wh.staging, KEY, stamp="processed_time")
+    staging = start_staging(spark, wh)
+    position_upsert = start_upsert(spark, wh.raw_positions, RAW_POSITIONS_SCHEMA,
+                                   wh.current_positions, wh.checkpoint("upsert_positions"),
+                                   wh.staging, KEY)
+    try:
+        staging.awaitTermination()
+    except Exception:
+        await_all([position_upsert])
+        raise
+    # The bar upsert needs only the staged bars; it runs next to whatever is
+    # left of the position upsert.
+    bar_upsert = start_upsert(spark, wh.staged_bars, STAGED_SCHEMA, wh.current_bars,
+                              wh.checkpoint("upsert_bars"), wh.staging, KEY,
+                              stamp="processed_time")
+    await_all([position_upsert, bar_upsert])
     publish(spark, wh, start)
     return counts
 
