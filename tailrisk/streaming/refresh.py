@@ -121,21 +121,38 @@ def _current_months(spark: SparkSession, table_path: str, months: list[str]) ->
         raise
 
 
-def merge_batch(batch: DataFrame, table_path: str, staging: str, batch_name: str,
+def _staged_batch(spark: SparkSession, marker_path: str) -> str | None:
+    """The batch id recorded next to a staged merge, if any."""
+    try:
+        row = spark.read.text(marker_path).first()
+    except Exception as exc:  # no merge staged yet
+        if _missing(exc):
+            return None
+        raise
+    return None if row is None else row[0]
+
+
+def merge_batch(batch: DataFrame, table_path: str, staging: str, batch_id: str,
                 keys: Sequence[str], stamp: str | None = None) -> None:
     """Folds one micro-batch of new history rows into a current-state table.
 
     Only the month partitions the batch touches are read (current state is
     one row per key, far smaller than the history) and merged with the batch
     as the latest version per key; then only those partitions are
-    overwritten. The merged partitions are first written to a folder named
-    after the batch: when a batch is replayed after a stop, a finished merge
-    is reused instead of merging again against a partly overwritten table,
-    which makes the fold idempotent.
+    overwritten. The merged partitions are first written to a staging
+    folder of the table, followed by a marker naming the batch. When the
+    same batch is replayed after a stop, a finished merge is reused instead
+    of merging again against a partly overwritten table, which makes the
+    fold idempotent. The next batch overwrites the staging folder, so it
+    never holds more than one batch. Batch ids come from the stream's
+    checkpoint: a stream restarted from a fresh checkpoint needs a fresh
+    staging folder as well.
     """
     spark = batch.sparkSession
-    staged_path = f"{staging}/{batch_name}"
-    if not _committed(spark, staged_path):
+    name = table_path.rstrip("/").rsplit("/", 1)[-1]
+    staged_path = f"{staging}/{name}"
+    marker_path = f"{staging}/{name}-batch"
+    if _staged_batch(spark, marker_path) != batch_id:
         rows = batch.where(F.col(MONTH).isNotNull())
         months = [r[0] for r in rows.select(MONTH).distinct().collect()]
         if not months:
@@ -146,6 +163,8 @@ def merge_batch(batch: DataFrame, table_path: str, staging: str, batch_name: str
         if stamp:
             merged = merged.withColumn(stamp, F.current_timestamp())
         merged.write.mode("overwrite").parquet(staged_path)
+        (spark.createDataFrame([(batch_id,)], "value string").coalesce(1)
+         .write.mode("overwrite").text(marker_path))
     (spark.read.parquet(staged_path).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(table_path))
 
@@ -166,7 +185,7 @@ def start_upsert(spark: SparkSession, source_path: str, source_schema: T.StructT
     def fold(batch: DataFrame, epoch_id: int) -> None:
         cached = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            merge_batch(cached, table_path, staging, f"{name}-batch-{epoch_id}", keys, stamp)
+            merge_batch(cached, table_path, staging, str(epoch_id), keys, stamp)
         finally:
             cached.unpersist()
 

@@ -132,15 +132,15 @@ def test_replayed_batch_reuses_its_merge(spark, tmp_path):
                                 (dt.date(2025, 2, 2), "EURUSD", "spot", "LONG", 2.0, t)])
     batch = rows.withColumn(chain.MONTH, F.date_format("date", "yyyy-MM"))
     table, staging = str(tmp_path / "current"), str(tmp_path / "staging")
-    chain.merge_batch(batch, table, staging, "b-0", chain.KEY)
+    chain.merge_batch(batch, table, staging, "0", chain.KEY)
     newer = positions_df(spark, [(dt.date(2025, 1, 2), "EURUSD", "spot", "SHORT", 3.0,
                                   t + dt.timedelta(hours=1))])
     newer = newer.withColumn(chain.MONTH, F.date_format("date", "yyyy-MM"))
-    chain.merge_batch(newer, table, staging, "b-1", chain.KEY)
+    chain.merge_batch(newer, table, staging, "1", chain.KEY)
     expected = sorted((r.date, r.position_size) for r in spark.read.parquet(table).collect())
     assert expected == [(dt.date(2025, 1, 2), 3.0), (dt.date(2025, 2, 2), 2.0)]
-    # Simulate a stop during the overwrite of batch b-1: its partition is gone.
+    # Simulate a stop during the overwrite of batch 1: its partition is gone.
     shutil.rmtree(tmp_path / "current" / f"{chain.MONTH}=2025-01")
-    chain.merge_batch(newer, table, staging, "b-1", chain.KEY)
+    chain.merge_batch(newer, table, staging, "1", chain.KEY)
     again = sorted((r.date, r.position_size) for r in spark.read.parquet(table).collect())
     assert again == expected
