@@ -155,3 +155,20 @@ def var_trend(report: DataFrame, lo: int = 1, hi: int = TREND_ROWS) -> DataFrame
     """Per day, total USD VaR over each series' newest rows."""
     return recent_rows(report, lo, hi).groupBy("date").agg(
         F.sum("var_95_usd").alias("var_95_usd"))
+
+
+def desk_collapse_gap(pair_fact: DataFrame, desk_fact: DataFrame) -> DataFrame:
+    """Per date and pair held by two or more desks: the USD VaR of the fact
+    keyed by date and pair (which keeps one desk's position) against the sum
+    over desks of the desk-keyed fact, and their difference."""
+    key = ["date", "currency_pair"]
+    totals = desk_fact.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("desks"),
+        F.sum("var_95_usd").alias("desk_keyed_var_95_usd"))
+    kept = pair_fact.select(*key, F.col("desk").alias("kept_desk"),
+                            F.col("var_95_usd").alias("pair_keyed_var_95_usd"))
+    j = totals.where(F.col("desks") >= 2).join(kept, key, "inner")
+    return j.select(*key, "desks", "kept_desk", "pair_keyed_var_95_usd",
+                    "desk_keyed_var_95_usd",
+                    (F.col("desk_keyed_var_95_usd") - F.col("pair_keyed_var_95_usd"))
+                    .alias("var_95_usd_gap"))

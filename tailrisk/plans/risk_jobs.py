@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tailrisk import schemas
 from tailrisk.operators import backtest
 from tailrisk.operators import bars as bar_ops
-from tailrisk.operators import quality, risk, series, upsert
+from tailrisk.operators import quality, reports, risk, series, upsert
 from tailrisk.plans.chain_sql import CHAIN_CTES, FACT_SELECT
 from tailrisk.session import new_work_dir
 from tailrisk.sources import tables
@@ -127,6 +127,28 @@ def var_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return backtest.var_backtest(fact, returns)
 
 
+def desk_collapse_var_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per date and pair held by several desks: the USD VaR the date-and-pair
+    fact reports against the sum over desks, showing what collapsing desks
+    into one position per pair hides. Both facts share one returns pass."""
+    warehouse = new_work_dir(spark, "desk-gap")
+    rates = tables.rate_responses(spark, tables_dir)
+    positions = tables.position_rows(spark, tables_dir)
+    bars, pair_positions, _ = fact_inputs(rates, positions)
+    _, desk_positions, desk_keys = fact_inputs(rates, positions, desk_keyed=True)
+    kept = _checked_returns(bars)
+    try:
+        materialize(series.returns_table(kept), f"{warehouse}/returns", schema=schemas.RETURNS)
+        pair_fact = materialize(risk.var_fact(pair_positions, kept).select(*schemas.FACT_COLUMNS),
+                                f"{warehouse}/fact", schema=schemas.FACT)
+        desk_fact = materialize(
+            risk.var_fact(desk_positions, kept, series_keys=desk_keys)
+            .select(*schemas.FACT_COLUMNS), f"{warehouse}/fact_by_desk", schema=schemas.FACT)
+    finally:
+        kept.unpersist()
+    return reports.desk_collapse_gap(pair_fact, desk_fact)
+
+
 def daily_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The published, validated returns table."""
     warehouse = new_work_dir(spark, "returns")
@@ -210,7 +232,7 @@ FROM rets"""
 DESK_KEYED_TIES = ", ".join(f"{c} DESC NULLS LAST" for c in (
     "source_file", "direction", "position_size", "rescued_data"))
 
-VAR_FACT_DESK_KEYED_SQL = CHAIN_CTES + """,
+DESK_FACT_CTES = CHAIN_CTES + """,
 desk_pos AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT date, currency_pair, desk, direction, position_size,
@@ -219,7 +241,8 @@ desk_pos AS (
     FROM position_rows
     WHERE date IS NOT NULL AND currency_pair IS NOT NULL AND desk IS NOT NULL)
   WHERE rn = 1
-)
+),
+desk_fact AS (
 SELECT p.date, p.currency_pair, p.desk, p.position_size, p.direction, q.p05, q.p95,
   CASE WHEN p.direction = 'LONG' THEN p.position_size * abs(q.p05)
        WHEN p.direction = 'SHORT' THEN p.position_size * abs(q.p95)
@@ -237,7 +260,23 @@ FROM desk_pos p
 JOIN quant q ON q.date = p.date AND q.currency_pair = p.currency_pair
 JOIN rets r ON r.date = p.date AND r.currency_pair = p.currency_pair
 JOIN cur_bars b ON b.date = p.date AND b.currency_pair = p.currency_pair
-WHERE p.date >= DATE '2025-01-01'"""
+WHERE p.date >= DATE '2025-01-01'
+)
+"""
+
+VAR_FACT_DESK_KEYED_SQL = DESK_FACT_CTES + """
+SELECT date, currency_pair, desk, position_size, direction, p05, p95, var_95_base_currency,
+       var_95_usd, volatility_30d, current_rate FROM desk_fact"""
+
+DESK_COLLAPSE_VAR_GAP_SQL = DESK_FACT_CTES + """,
+totals AS (
+  SELECT date, currency_pair, count(*) AS desks, sum(var_95_usd) AS desk_keyed_var_95_usd
+  FROM desk_fact GROUP BY date, currency_pair HAVING count(*) >= 2
+)
+SELECT t.date, t.currency_pair, t.desks, f.desk AS kept_desk,
+       f.var_95_usd AS pair_keyed_var_95_usd, t.desk_keyed_var_95_usd,
+       t.desk_keyed_var_95_usd - f.var_95_usd AS var_95_usd_gap
+FROM totals t JOIN fact f ON f.date = t.date AND f.currency_pair = t.currency_pair"""
 
 VAR_BACKTEST_SQL = CHAIN_CTES + """,
 nxt AS (

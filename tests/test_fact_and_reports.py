@@ -174,3 +174,17 @@ def test_kupiec_statistic_and_breaches(spark):
     # day 3 has no next return.
     assert (row.observations, row.breaches) == (2, 1)
     assert row.breach_rate == pytest.approx(0.5)
+
+
+def test_desk_collapse_gap(spark):
+    d = dt.date(2025, 1, 2)
+    pair_fact = fact_df(spark, [dict(date=d, currency_pair="EURUSD", desk="b", var_95_usd=7.0),
+                                dict(date=d, currency_pair="GBPUSD", desk="a", var_95_usd=1.0)])
+    desk_fact = fact_df(spark, [dict(date=d, currency_pair="EURUSD", desk="a", var_95_usd=5.0),
+                                dict(date=d, currency_pair="EURUSD", desk="b", var_95_usd=7.0),
+                                dict(date=d, currency_pair="GBPUSD", desk="a", var_95_usd=1.0)])
+    rows = reports.desk_collapse_gap(pair_fact, desk_fact).collect()
+    assert len(rows) == 1
+    row = rows[0]
+    assert (row.currency_pair, row.desks, row.kept_desk) == ("EURUSD", 2, "b")
+    assert row.var_95_usd_gap == pytest.approx(5.0)
