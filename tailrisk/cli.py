@@ -64,6 +64,8 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     ref.add_argument("--warehouse", required=True)
     ref.add_argument("--format", default="json", choices=("json", "table"))
     ref.add_argument("--start", default="2025-01-01")
+    ref.add_argument("--desk-keyed", action="store_true",
+                     help="keep current positions per date, pair and desk")
     args = parser.parse_args(argv)
 
     jobs = named_jobs()
@@ -88,6 +90,6 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         return 0
     from tailrisk.streaming.refresh import refresh
     counts = refresh(spark, args.rates, args.positions, args.warehouse, fmt=args.format,
-                     start=args.start)
+                     start=args.start, desk_keyed=args.desk_keyed)
     print(json.dumps(counts))
     return 0

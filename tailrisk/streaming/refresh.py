@@ -47,6 +47,7 @@ from tailrisk.streaming.ingest import (POSITION_RULES_NAME, RATE_RULES_NAME, awa
 
 MONTH = "date_month"
 KEY = ("date", "currency_pair")
+DESK_KEY = ("date", "currency_pair", "desk")
 
 
 @dataclass(frozen=True)
@@ -212,22 +213,25 @@ def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> Data
 
 
 def publish(spark: SparkSession, wh: Warehouse,
-            start: str | dt.date = risk.DEFAULT_START) -> DataFrame:
+            start: str | dt.date = risk.DEFAULT_START, desk_keyed: bool = False) -> DataFrame:
     """Steps 6 and 7: returns and fact from the current state."""
     bars = _read_or_empty(spark, wh.current_bars, STAGED_SCHEMA).drop(MONTH)
     positions = _read_or_empty(spark, wh.current_positions, RAW_POSITIONS_SCHEMA).drop(MONTH)
-    return publish_returns_and_fact(bars, positions, wh.returns, wh.fact, start)
+    series_keys = ("currency_pair", "desk") if desk_keyed else ("currency_pair",)
+    return publish_returns_and_fact(bars, positions, wh.returns, wh.fact, start, series_keys)
 
 
 def refresh(spark: SparkSession, rate_landing: str, position_landing: str, warehouse: str,
             fmt: str = "json", start: str | dt.date = risk.DEFAULT_START,
-            source_options: dict[str, str] | None = None) -> dict:
+            source_options: dict[str, str] | None = None, desk_keyed: bool = False) -> dict:
     """One incremental run from landed files to the published fact.
 
     ``rate_landing`` and ``position_landing`` are folders or globs of landed
     files (``fmt`` is ``json`` for delivered files, ``table`` for Parquet
     rows that already carry lineage); ``source_options`` go to both file
-    sources. Returns this run's ingest rule counts;
+    sources. With ``desk_keyed`` current positions are kept per date, pair
+    and desk (a warehouse keeps one keying for its life). Returns this run's
+    ingest rule counts;
     the fact is at ``Warehouse(warehouse).fact``. Raises
     ``ExpectationFailed`` without touching the published returns and fact
     when a recomputed return is implausible.
@@ -247,7 +251,7 @@ def refresh(spark: SparkSession, rate_landing: str, position_landing: str, wareh
     staging = start_staging(spark, wh)
     position_upsert = start_upsert(spark, wh.raw_positions, RAW_POSITIONS_SCHEMA,
                                    wh.current_positions, wh.checkpoint("upsert_positions"),
-                                   wh.staging, KEY)
+                                   wh.staging, DESK_KEY if desk_keyed else KEY)
     try:
         staging.awaitTermination()
     except Exception:
@@ -259,7 +263,7 @@ def refresh(spark: SparkSession, rate_landing: str, position_landing: str, wareh
                               wh.checkpoint("upsert_bars"), wh.staging, KEY,
                               stamp="processed_time")
     await_all([position_upsert, bar_upsert])
-    publish(spark, wh, start)
+    publish(spark, wh, start, desk_keyed)
     return counts
 
 

@@ -144,3 +144,22 @@ def test_replayed_batch_reuses_its_merge(spark, tmp_path):
     chain.merge_batch(newer, table, staging, "1", chain.KEY)
     again = sorted((r.date, r.position_size) for r in spark.read.parquet(table).collect())
     assert again == expected
+
+
+def test_desk_keyed_refresh_equals_batch(spark, landing, tmp_path):
+    rates, positions, warehouse = landing
+    t1 = 1_736_000_000
+    for pair in ("EURUSD", "USDJPY"):
+        _rate_file(rates, pair, list(range(0, 15)), t1)
+    _position_file(positions, "spot.json", _positions(range(0, 15)), t1)
+    _position_file(positions, "options.json", _positions(range(3, 15), size=7.0, desk="options"),
+                   t1 + 60)
+    chain.refresh(spark, rates, positions, warehouse, start=START, desk_keyed=True)
+    fact = chain.published_fact(spark, warehouse)
+    wh = chain.Warehouse(warehouse)
+    batch = publish_fact_from(spark, spark.read.parquet(wh.raw_rates),
+                              spark.read.parquet(wh.raw_positions).drop(chain.MONTH),
+                              str(tmp_path / "batch"), start=START, desk_keyed=True)
+    rows = _rows(fact)
+    assert rows == _rows(batch)
+    assert {r[2] for r in rows} == {"spot", "options"}
