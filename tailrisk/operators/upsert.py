@@ -48,6 +48,34 @@ BAR_KEY = ("date", "currency_pair")
 POSITION_KEY = ("date", "currency_pair")
 
 
+def latest_now_and_before(df: DataFrame, keys: Sequence[str], cutoff: Column,
+                          sequence: str = "ingestion_time",
+                          tiebreak: Sequence[str] = ("source_file",)) -> DataFrame:
+    """One aggregate giving, per key, both the latest version overall
+    (struct column ``now``) and the latest version whose ``sequence`` is
+    before ``cutoff`` (``before``, null when there is none). Serves
+    as-of comparisons with one scan and one shuffle of the history."""
+    keys = list(keys)
+    lead = [sequence] + [c for c in tiebreak if c in df.columns and c != sequence]
+    rest = [c for c in df.columns if c not in keys and c not in lead]
+    packed = F.struct(*[F.col(c) for c in lead + rest])
+    not_null = None
+    for k in keys:
+        cond = F.col(k).isNotNull()
+        not_null = cond if not_null is None else not_null & cond
+    return df.where(not_null).groupBy(*keys).agg(
+        F.max(packed).alias("now"),
+        F.max(F.when(F.col(sequence) < cutoff, packed)).alias("before"))
+
+
+def version_of(both: DataFrame, which: str, columns: Sequence[str]) -> DataFrame:
+    """The ``now`` or ``before`` version from ``latest_now_and_before`` as a
+    table with ``columns`` (keys and value columns in that order)."""
+    fields = set(both.schema[which].dataType.fieldNames())
+    return both.where(F.col(which).isNotNull()).select(
+        *[F.col(f"{which}.{c}").alias(c) if c in fields else F.col(c) for c in columns])
+
+
 def upsert_rate_bars(staged_bars: DataFrame, processed_time: Column | None = None,
                      columns: Sequence[str] | None = None) -> DataFrame:
     """The current-state rates table: latest bar per (date, currency_pair).

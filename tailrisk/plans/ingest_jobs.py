@@ -11,14 +11,17 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tailrisk import schemas
 from tailrisk.operators import risk
+from tailrisk.operators.bars import stage_closes
+from tailrisk.operators.upsert import BAR_TIEBREAK, latest_now_and_before, version_of
 from tailrisk.plans import current_state
 from tailrisk.plans.chain_sql import chain_ctes
-from tailrisk.plans.risk_jobs import publish_fact_from
+from tailrisk.plans.risk_jobs import publish_returns_and_fact
 from tailrisk.session import new_work_dir
 from tailrisk.sources import tables
 from tailrisk.sources.sinks import export_daily_json
@@ -120,9 +123,11 @@ def export_daily_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_positions_json(spark, path)
 
 
-def default_cutoff(landed_rates: DataFrame, days: int = 30) -> Column:
+def default_cutoff(landed_rates: DataFrame, days: int = 30) -> dt.datetime | None:
     """Cutoff instant ``days`` before the newest landed rate document."""
-    return landed_rates.select(F.max("ingestion_time") - F.expr(f"INTERVAL {days} DAYS")).scalar()
+    row = landed_rates.select(
+        (F.max("ingestion_time") - F.expr(f"INTERVAL {days} DAYS")).alias("t")).first()
+    return None if row is None else row["t"]
 
 
 def fact_changes(before: DataFrame, after: DataFrame, rel_tol: float = 1e-9) -> DataFrame:
@@ -156,24 +161,39 @@ def fact_changes(before: DataFrame, after: DataFrame, rel_tol: float = 1e-9) ->
 
 
 def restate_late_corrections(spark: SparkSession, tables_dir: str,
-                             cutoff: Column | dt.datetime | None = None,
+                             cutoff: dt.datetime | None = None,
                              start: str | dt.date = risk.DEFAULT_START) -> DataFrame:
     """Fact rows added, changed or removed by rows landed at or after the
     cutoff (by default 30 days before the newest rate document).
 
-    The fact is published from the rows landed before the cutoff, then
-    recomputed in full, returns included, from all rows; the two versions
-    are compared key by key.
+    One aggregate over the landed history yields both the current state as
+    of the cutoff and the current state now, so the history is scanned and
+    shuffled once. From each, returns and the fact are recomputed in full
+    and published; the two facts are compared key by key.
     """
     rates = tables.rate_responses(spark, tables_dir)
     positions = tables.position_rows(spark, tables_dir)
-    cut = default_cutoff(rates) if cutoff is None else (
-        cutoff if isinstance(cutoff, Column) else F.lit(cutoff))
+    cut = cutoff if cutoff is not None else default_cutoff(rates)
+    cut_col = F.lit(cut).cast("timestamp")
+    closes = stage_closes(rates)
+    bar_cols = ["date", "currency_pair", "ingestion_time", "source_file", "close"]
+    bars = latest_now_and_before(closes.select(*bar_cols), ["date", "currency_pair"], cut_col,
+                                 tiebreak=BAR_TIEBREAK).persist(StorageLevel.MEMORY_AND_DISK)
+    pos_cols = ["date", "currency_pair", "desk", "direction", "position_size", "source_file",
+                "ingestion_time"]
+    current = latest_now_and_before(positions.select(*pos_cols), ["date", "currency_pair"],
+                                    cut_col).persist(StorageLevel.MEMORY_AND_DISK)
     root = new_work_dir(spark, "restate")
-    before = publish_fact_from(spark, rates.where(F.col("ingestion_time") < cut),
-                               positions.where(F.col("ingestion_time") < cut),
-                               f"{root}/before", start)
-    after = publish_fact_from(spark, rates, positions, f"{root}/after", start)
+    try:
+        before = publish_returns_and_fact(
+            version_of(bars, "before", bar_cols), version_of(current, "before", pos_cols),
+            f"{root}/before/returns", f"{root}/before/fact", start)
+        after = publish_returns_and_fact(
+            version_of(bars, "now", bar_cols), version_of(current, "now", pos_cols),
+            f"{root}/after/returns", f"{root}/after/fact", start)
+    finally:
+        bars.unpersist()
+        current.unpersist()
     return fact_changes(before, after)
 
 

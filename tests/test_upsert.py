@@ -75,3 +75,21 @@ def test_apply_changes_keeps_the_newer_version(spark):
     got = {r.currency_pair: r.position_size for r in
            apply_changes(current, changes.drop("generated_at")).collect()}
     assert got == {"EURUSD": 2.0, "GBPUSD": 1.0, "USDJPY": 3.0}
+
+
+def test_latest_now_and_before_in_one_pass(spark):
+    from pyspark.sql import functions as F
+
+    from tailrisk.operators.upsert import latest_now_and_before, version_of
+
+    raw = positions_df(spark, [(D, "EURUSD", "spot", "LONG", 1.0, ts(0)),
+                               (D, "EURUSD", "spot", "LONG", 2.0, ts(30)),
+                               (D, "GBPUSD", "spot", "LONG", 3.0, ts(40))])
+    cols = ["date", "currency_pair", "position_size", "ingestion_time", "source_file"]
+    both = latest_now_and_before(raw.select(*cols), ["date", "currency_pair"],
+                                 F.lit(ts(20)))
+    now = {r.currency_pair: r.position_size for r in version_of(both, "now", cols).collect()}
+    before = {r.currency_pair: r.position_size
+              for r in version_of(both, "before", cols).collect()}
+    assert now == {"EURUSD": 2.0, "GBPUSD": 3.0}
+    assert before == {"EURUSD": 1.0}
