@@ -68,6 +68,33 @@ def latest_now_and_before(df: DataFrame, keys: Sequence[str], cutoff: Column,
         F.max(F.when(F.col(sequence) < cutoff, packed)).alias("before"))
 
 
+def latest_by_pair_and_desk(raw_positions: DataFrame, columns: Sequence[str]
+                            ) -> tuple[DataFrame, DataFrame]:
+    """Current positions keyed by (date, pair) and by (date, pair, desk)
+    from one aggregation of the raw rows.
+
+    The raw rows are reduced once per (date, pair, desk) — a null desk being
+    its own group — to the greatest version struct; the date-and-pair state
+    is the greatest of those per (date, pair), which equals reducing the raw
+    rows directly because the maximum is associative. Only the reduced rows
+    are shuffled a second time.
+    """
+    values = [c for c in columns if c not in ("date", "currency_pair", "desk")]
+    order = ["ingestion_time", "source_file", "desk"] + \
+        [c for c in values if c not in ("ingestion_time", "source_file")]
+    packed = F.struct(*[F.col(c) for c in order])
+    rows = raw_positions.where(F.col("date").isNotNull() & F.col("currency_pair").isNotNull())
+    by_desk = rows.groupBy("date", "currency_pair", "desk").agg(F.max(packed).alias("_v"))
+    by_pair = by_desk.groupBy("date", "currency_pair").agg(F.max("_v").alias("_v"))
+    out = ["date", "currency_pair", "desk"] + [c for c in order if c != "desk"]
+
+    def unpack(df: DataFrame) -> DataFrame:
+        return df.select("date", "currency_pair",
+                         *[F.col(f"_v.{c}").alias(c) for c in out[2:]])
+
+    return unpack(by_pair), unpack(by_desk.where(F.col("desk").isNotNull()))
+
+
 def version_of(both: DataFrame, which: str, columns: Sequence[str]) -> DataFrame:
     """The ``now`` or ``before`` version from ``latest_now_and_before`` as a
     table with ``columns`` (keys and value columns in that order)."""

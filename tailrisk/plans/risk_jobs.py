@@ -130,12 +130,15 @@ def var_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def desk_collapse_var_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per date and pair held by several desks: the USD VaR the date-and-pair
     fact reports against the sum over desks, showing what collapsing desks
-    into one position per pair hides. Both facts share one returns pass."""
+    into one position per pair hides. Both facts share one returns pass, and
+    both position states come from one aggregation of the raw rows."""
     warehouse = new_work_dir(spark, "desk-gap")
     rates = tables.rate_responses(spark, tables_dir)
     positions = tables.position_rows(spark, tables_dir)
-    bars, pair_positions, _ = fact_inputs(rates, positions)
-    _, desk_positions, desk_keys = fact_inputs(rates, positions, desk_keyed=True)
+    bars = upsert.upsert_rate_bars(bar_ops.stage_closes(rates), columns=["close"])
+    pair_positions, desk_positions = upsert.latest_by_pair_and_desk(
+        positions, ["desk", "direction", "position_size"])
+    desk_keys = ("currency_pair", "desk")
     kept = _checked_returns(bars)
     try:
         materialize(series.returns_table(kept), f"{warehouse}/returns", schema=schemas.RETURNS)

@@ -93,3 +93,21 @@ def test_latest_now_and_before_in_one_pass(spark):
               for r in version_of(both, "before", cols).collect()}
     assert now == {"EURUSD": 2.0, "GBPUSD": 3.0}
     assert before == {"EURUSD": 1.0}
+
+
+def test_pair_and_desk_states_from_one_aggregation(spark):
+    from tailrisk.operators.upsert import latest_by_pair_and_desk
+
+    raw = positions_df(spark, [(D, "EURUSD", "spot", "LONG", 1.0, ts(0)),
+                               (D, "EURUSD", "options", "SHORT", 2.0, ts(5)),
+                               (D, "EURUSD", None, "LONG", 3.0, ts(9)),
+                               (D, "EURUSD", "spot", "LONG", 4.0, ts(7))])
+    cols = ["desk", "direction", "position_size"]
+    by_pair, by_desk = latest_by_pair_and_desk(raw, cols)
+    keep = ["date", "currency_pair", "desk", "direction", "position_size", "source_file",
+            "ingestion_time"]
+    direct_pair = upsert_positions(raw, columns=cols).select(*keep).collect()
+    direct_desk = upsert_positions(raw, keys=("date", "currency_pair", "desk"),
+                                   columns=cols).select(*keep).collect()
+    assert by_pair.select(*keep).collect() == direct_pair
+    assert sorted(by_desk.select(*keep).collect()) == sorted(direct_desk)
