@@ -66,6 +66,8 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     ref.add_argument("--start", default="2025-01-01")
     ref.add_argument("--desk-keyed", action="store_true",
                      help="keep current positions per date, pair and desk")
+    ref.add_argument("--max-files-per-trigger", type=int, default=None,
+                     help="split a large backlog into micro-batches of this many files")
     args = parser.parse_args(argv)
 
     jobs = named_jobs()
@@ -90,6 +92,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         return 0
     from tailrisk.streaming.refresh import refresh
     counts = refresh(spark, args.rates, args.positions, args.warehouse, fmt=args.format,
-                     start=args.start, desk_keyed=args.desk_keyed)
+                     start=args.start, desk_keyed=args.desk_keyed,
+                     max_files_per_trigger=args.max_files_per_trigger)
     print(json.dumps(counts))
     return 0

@@ -223,14 +223,18 @@ def publish(spark: SparkSession, wh: Warehouse,
 
 def refresh(spark: SparkSession, rate_landing: str, position_landing: str, warehouse: str,
             fmt: str = "json", start: str | dt.date = risk.DEFAULT_START,
-            source_options: dict[str, str] | None = None, desk_keyed: bool = False) -> dict:
+            source_options: dict[str, str] | None = None, desk_keyed: bool = False,
+            max_files_per_trigger: int | None = None) -> dict:
     """One incremental run from landed files to the published fact.
 
     ``rate_landing`` and ``position_landing`` are folders or globs of landed
     files (``fmt`` is ``json`` for delivered files, ``table`` for Parquet
     rows that already carry lineage); ``source_options`` go to both file
     sources. With ``desk_keyed`` current positions are kept per date, pair
-    and desk (a warehouse keeps one keying for its life). Returns this run's
+    and desk (a warehouse keeps one keying for its life).
+    ``max_files_per_trigger`` splits a large backlog (a first run over years
+    of landed files) into bounded micro-batches; each later stage then
+    folds batch by batch as well. Returns this run's
     ingest rule counts;
     the fact is at ``Warehouse(warehouse).fact``. Raises
     ``ExpectationFailed`` without touching the published returns and fact
@@ -241,10 +245,10 @@ def refresh(spark: SparkSession, rate_landing: str, position_landing: str, wareh
     # the new documents next to the position upsert, which the bar upsert
     # joins as soon as staging is done.
     rates = start_rate_ingest(spark, rate_landing, wh.raw_rates, wh.checkpoint("ingest_rates"),
-                              fmt, options=source_options)
+                              fmt, max_files_per_trigger, source_options)
     positions = start_position_ingest(spark, position_landing, wh.raw_positions,
                                       wh.checkpoint("ingest_positions"), fmt,
-                                      options=source_options)
+                                      max_files_per_trigger, source_options)
     await_all([rates, positions])
     counts = {"rates": observed_counts(rates, RATE_RULES_NAME),
               "positions": observed_counts(positions, POSITION_RULES_NAME)}

@@ -154,7 +154,8 @@ def test_desk_keyed_refresh_equals_batch(spark, landing, tmp_path):
     _position_file(positions, "spot.json", _positions(range(0, 15)), t1)
     _position_file(positions, "options.json", _positions(range(3, 15), size=7.0, desk="options"),
                    t1 + 60)
-    chain.refresh(spark, rates, positions, warehouse, start=START, desk_keyed=True)
+    chain.refresh(spark, rates, positions, warehouse, start=START, desk_keyed=True,
+                  max_files_per_trigger=1)
     fact = chain.published_fact(spark, warehouse)
     wh = chain.Warehouse(warehouse)
     batch = publish_fact_from(spark, spark.read.parquet(wh.raw_rates),
