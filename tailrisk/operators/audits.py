@@ -71,6 +71,22 @@ def suspect_position_sizes(positions: DataFrame) -> DataFrame:
         F.col("issue").isNotNull())
 
 
+# A size this many times the pair's configured base size is taken as a
+# units error (for example thousands entered as units).
+OVERSIZE_FACTOR = 100.0
+
+
+def oversized_positions(positions: DataFrame, instruments: DataFrame,
+                        factor: float = OVERSIZE_FACTOR) -> DataFrame:
+    """Current positions whose absolute size exceeds ``factor`` times the
+    configured base size of their pair (exact pair match), with the ratio."""
+    inst = instruments.select("currency_pair", "base_size")
+    j = positions.select(*POSITION_COLUMNS).join(inst, "currency_pair", "inner")
+    ratio = F.abs(F.col("position_size")) / F.col("base_size")
+    return j.where(ratio > F.lit(factor)).select(
+        *POSITION_COLUMNS, "base_size", ratio.alias("size_ratio"))
+
+
 def unlisted_position_pairs(position_rows: DataFrame, instruments: DataFrame) -> DataFrame:
     """Pair texts in delivered positions that match no configured pair."""
     counts = (position_rows.where(F.col("currency_pair").isNotNull())

@@ -63,6 +63,13 @@ def suspect_position_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.suspect_position_sizes(current_state.upsert_positions(spark, tables_dir))
 
 
+def oversized_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current positions more than 100 times their pair's configured base
+    size, likely units errors that would inflate VaR a hundredfold."""
+    return audits.oversized_positions(current_state.upsert_positions(spark, tables_dir),
+                                      tables.instruments(spark, tables_dir))
+
+
 def unlisted_position_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pair texts in delivered positions that match no configured pair, with row counts."""
     return audits.unlisted_position_pairs(tables.position_rows(spark, tables_dir),
@@ -291,3 +298,9 @@ SELECT date, currency_pair, desk, direction, position_size, source_file, ingesti
 EXPORT_DAILY_POSITIONS_SQL = CHAIN_CTES + """
 SELECT date, currency_pair, desk, direction, position_size, source_file, ingestion_time
 FROM cur_pos"""
+
+OVERSIZED_POSITIONS_SQL = CHAIN_CTES + """
+SELECT p.date, p.currency_pair, p.desk, p.direction, p.position_size, i.base_size,
+       abs(p.position_size) / i.base_size AS size_ratio
+FROM cur_pos p JOIN instruments i ON i.currency_pair = p.currency_pair
+WHERE abs(p.position_size) / i.base_size > 100"""

@@ -188,3 +188,18 @@ def test_desk_collapse_gap(spark):
     row = rows[0]
     assert (row.currency_pair, row.desks, row.kept_desk) == ("EURUSD", 2, "b")
     assert row.var_95_usd_gap == pytest.approx(5.0)
+
+
+def test_oversized_positions(spark):
+    from helpers import positions_df
+    from tailrisk.operators import audits
+
+    t = dt.datetime(2025, 1, 2, 5, 0)
+    d = dt.date(2025, 1, 2)
+    positions = positions_df(spark, [(d, "EURUSD", "spot", "LONG", 15_000_000_000.0, t),
+                                     (d, "USDJPY", "spot", "SHORT", 12_000_000.0, t),
+                                     (d, "eurusd", "spot", "LONG", 9e12, t)])
+    inst = spark.createDataFrame([("EURUSD", 15_000_000.0, d), ("USDJPY", 10_000_000.0, d)],
+                                 "currency_pair string, base_size double, listed_on date")
+    rows = audits.oversized_positions(positions, inst).collect()
+    assert [(r.currency_pair, r.size_ratio) for r in rows] == [("EURUSD", 1000.0)]
