@@ -4,23 +4,31 @@ must."""
 
 from __future__ import annotations
 
+import contextlib
+import io
 import re
 
 import pytest
 
 from tailrisk.operators import risk, series
-from tailrisk.plans import audit_jobs, current_state, report_jobs
+from tailrisk.plans import audit_jobs, report_jobs
+from tailrisk.plans.risk_jobs import fact_inputs
+from tailrisk.sources import tables
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The formatted physical plan (full scan schemas and pushed filters)."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain("formatted")
+    return out.getvalue()
 
 
 @pytest.fixture(scope="module")
 def fact_plan(spark, sf001):
-    bars = current_state.upsert_rate_bars(spark, sf001)
-    fact = risk.var_fact(current_state.upsert_positions(spark, sf001),
-                         series.daily_returns(bars))
+    bars, positions, _ = fact_inputs(tables.rate_responses(spark, sf001),
+                                     tables.position_rows(spark, sf001))
+    fact = risk.var_fact(positions, series.daily_returns(bars))
     return _plan(fact)
 
 
@@ -31,14 +39,19 @@ def test_no_python_or_cartesian(fact_plan):
 
 
 def test_start_date_reaches_the_position_scan(fact_plan):
-    scans = [line for line in fact_plan.splitlines() if "position_rows" in line]
-    assert any("GreaterThanOrEqual(date" in line for line in scans)
-
-
-def test_position_scan_reads_only_needed_columns(fact_plan):
-    schema = re.findall(r"ReadSchema: struct<([^>]*)>", fact_plan)
-    position_schema = [s for s in schema if "position_size" in s]
-    assert position_schema and all("generated_at" not in s for s in position_schema)
+    scans = fact_plan.split("Scan parquet")
+    position_scans = [s for s in scans if "position_rows" in s.split("\n\n")[0]]
+    assert position_scans
+    assert all("GreaterThanOrEqual(date" in s.split("\n\n")[0] for s in position_scans)
+
+
+def test_scans_read_only_needed_columns(fact_plan):
+    schemas = re.findall(r"ReadSchema: (struct<.*>)", fact_plan)
+    position_schema = [s for s in schemas if "position_size" in s]
+    assert position_schema and all("generated_at" not in s and "rescued_data" not in s
+                                   for s in position_schema)
+    rate_schema = [s for s in schemas if "results" in s]
+    assert rate_schema and all("array<struct<c:double,t:bigint>>" in s for s in rate_schema)
 
 
 def test_upsert_combines_before_the_shuffle(fact_plan):
