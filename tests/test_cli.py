@@ -20,3 +20,26 @@ def test_run_writes_the_result(spark, sf001, tmp_path, capsys):
     assert spark.read.parquet(out).count() >= 1
     assert cli.main(["list"]) == 0
     assert "var_fact" in capsys.readouterr().out
+
+
+def test_refresh_command_runs_the_chain(spark, tmp_path, capsys):
+    import json
+
+    # Made-up landed files for the test.
+    rates, positions = tmp_path / "rates", tmp_path / "positions"
+    rates.mkdir()
+    positions.mkdir()
+    day_ms = 86_400_000
+    t0 = 1_735_689_600_000  # 2025-01-01 UTC
+    bars = [{"t": t0 + i * day_ms, "c": 1.10 + 0.001 * (i % 3)} for i in range(6)]
+    (rates / "EURUSD_a.json").write_text(json.dumps({"ticker": "C:EURUSD", "results": bars}))
+    lines = [json.dumps({"date": f"2025-01-0{i + 1}", "currency_pair": "EURUSD", "desk": "spot",
+                         "direction": "LONG", "position_size": 1000.0}) for i in range(6)]
+    (positions / "2025-01-06_spot_positions.json").write_text("\n".join(lines) + "\n")
+    warehouse = str(tmp_path / "warehouse")
+    assert cli.main(["refresh", "--rates", str(rates), "--positions", str(positions),
+                     "--warehouse", warehouse], spark=spark) == 0
+    counts = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
+    assert counts["rates"]["total_rows"] == 1 and counts["positions"]["total_rows"] == 6
+    fact = spark.read.parquet(f"{warehouse}/fact")
+    assert fact.count() == 6
