@@ -4,13 +4,16 @@ Two sets can only be similar if they share a token among the first few of each
 in one common order (the prefix). That order puts tokens of a single document
 first, which no other set can share: a document with enough of them is done.
 Rare tokens follow, each an index key by itself, and frequent ones come last.
+Only tokens with a low hash are counted; the rest come before the rare ones
+that are known to be shared.
 Where a short document's prefix runs into the frequent class, it is extended by
 one token and pairs of frequent tokens become the keys. Long documents keep
 single frequent tokens, as their pairs would grow with the square of the prefix.
 
-Documents that share keys, directly or through others, form a candidate
-cluster. Clusters are compared in blocks of bounded size, each block pair in
-one task by a matrix product, and only spanning links leave the task.
+Documents under one key are first compared by small bitmaps, which bound how far
+two sets differ; pairs already tied together are skipped, and only spanning ties
+leave a task. The clusters that result are compared set by set, in blocks of
+bounded size, each block pair in one task by a matrix product.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tailrisk.llm.common import stored, table, without
@@ -31,6 +34,9 @@ from tailrisk.llm.words import hash_words, mix, text_batches, window_hashes
 FREQUENT = 32          # documents that make a token frequent
 PAIRED_SHINGLES = 64   # sets up to this size index pairs of frequent tokens
 BLOCK_SHINGLES = 200_000
+LIST_ROWS = 2_000      # documents of one key that one task compares
+TASK_ROWS = 50_000
+BITMAP_WORDS = 8
 
 
 def shingle_sets(texts: list[bytes], words: int) -> Iterator[np.ndarray]:
@@ -55,21 +61,24 @@ def _needed(size: int, percent: int) -> int:
 
 
 def counted_below(percent: int) -> np.uint64:
-    """Tokens with a hash below this are counted: somewhat more of each set
-    than its prefix takes."""
-    return np.uint64(min(1.0, 1.6 * (100 - percent) / 100 + 0.01) * (2 ** 64 - 2 ** 12))
+    """Tokens with a hash below this are counted: three times as much of each
+    set as its prefix takes, so that few prefixes hold shared tokens."""
+    return np.uint64(min(1.0, 3 * (100 - percent) / 100 + 0.01) * (2 ** 64 - 2 ** 12))
 
 
-def index_keys(shingles: np.ndarray, alone: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndarray:
+def index_keys(shingles: np.ndarray, alone: np.ndarray, shared: np.ndarray, frequent: np.ndarray,
+               percent: int) -> np.ndarray:
     """The keys under which a set is indexed; any two sets that are similar
-    enough and differ have one in common. ``alone`` marks tokens that are in
-    no other document, ``frequent`` those of the frequent class."""
+    enough and differ have one in common. ``alone`` marks tokens known to be in
+    no other document, ``shared`` those known to be in some, and ``frequent``
+    those of the frequent class."""
     size = len(shingles)
     # How many of its tokens a similar set can lack, besides those it must lack.
     spare = size - _needed(size, percent) - int(alone.sum())
     if size < 2 or spare < 0:
         return shingles[:0]
-    rare, often = shingles[~frequent & ~alone], shingles[frequent & ~alone]
+    rare = np.concatenate([shingles[~shared & ~alone], shingles[shared & ~frequent]])
+    often = shingles[frequent]
     keys = [rare[:spare + 1]]
     if len(rare) <= spare:
         if size > PAIRED_SHINGLES:
@@ -81,6 +90,46 @@ def index_keys(shingles: np.ndarray, alone: np.ndarray, frequent: np.ndarray, pe
     return np.concatenate(keys)
 
 
+def bitmap(shingles: np.ndarray) -> np.ndarray:
+    """For each bit, whether an odd number of shingles falls on it. Two sets
+    differ by at least as many shingles as their bitmaps do by bits."""
+    size = 64 * BITMAP_WORDS
+    odd = np.bincount((shingles & np.uint64(size - 1)).astype(np.int64), minlength=size) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def tie_alike(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """Spanning ties ``a``, ``b`` between the nodes that share a key and whose
+    sizes and bitmaps allow them to be similar."""
+    rows = rows.sort_values(["key", "node"])
+    key, size = rows["key"].to_numpy(), rows["size"].to_numpy()
+    bits = rows[[f"b{i}" for i in range(BITMAP_WORDS)]].to_numpy().view(np.uint64)
+    nodes, at = np.unique(rows["node"].to_numpy(), return_inverse=True)
+    root, ties = np.arange(len(nodes)), []
+    left = np.flatnonzero(key[:-1] == key[1:])
+    step = 1
+    while len(left):
+        open_ = left[root[at[left]] != root[at[left + step]]]
+        other = open_ + step
+        apart = np.bitwise_count(bits[open_] ^ bits[other]).sum(axis=1, dtype=np.int64)
+        small, large = np.minimum(size[open_], size[other]), np.maximum(size[open_], size[other])
+        alike = (apart * (100 + percent) <= (100 - percent) * (small + large)) & (100 * small >= percent * large)
+        for one, two in {*zip(at[open_[alike]].tolist(), at[other[alike]].tolist())}:
+            while root[one] != one:
+                one = root[one]
+            while root[two] != two:
+                two = root[two]
+            if one != two:
+                root[max(one, two)] = min(one, two)
+                ties.append((nodes[one], nodes[two]))
+        while (root[root] != root).any():
+            root = root[root]
+        step += 1
+        left = left[left + step < len(key)]
+        left = left[key[left] == key[left + step]]
+    return pd.DataFrame(ties, columns=["a", "b"], dtype=np.int64)
+
+
 def _similar(one: np.ndarray, sizes: np.ndarray, tokens: np.ndarray, percent: int) -> np.ndarray:
     """Which pairs of sets are similar; ``one`` holds the set of each token."""
     order = np.argsort(tokens, kind="stable")
@@ -102,6 +151,13 @@ def _similar(one: np.ndarray, sizes: np.ndarray, tokens: np.ndarray, percent: in
     return 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
 
 
+def _other_parts(part: Column, parts: Column) -> Column:
+    """The parts that a row of ``part`` is compared with: all others, which
+    covers its own too, or itself if there is only one."""
+    return F.when(parts == 1, F.array(F.lit(0).cast("long"))).otherwise(
+        F.filter(F.sequence(F.lit(0).cast("long"), parts - 1), lambda other: other != part))
+
+
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80,
                           text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` for every row: the
@@ -139,26 +195,37 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80,
     shared = broadcast_members(counts.select("token"))
     frequent = broadcast_members(counts.where(F.col("n") >= FREQUENT).select("token"))
 
+    columns = ["key", "node", "size", *(f"b{i}" for i in range(BITMAP_WORDS))]
+
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, texts in text_batches(batches, "text"):
-            found, nodes = [], []
+            found, named = [np.zeros(0, np.uint64)], [np.zeros((0, len(columns) - 1), np.int64)]
             for s in shingle_sets(texts, words):
-                alone = (s < below) & ~may_contain(shared.value, s & top)
-                found.append(index_keys(s, alone, (s < below) & may_contain(frequent.value, s & top), percent))
-                nodes.append(_node(s) if len(found[-1]) else 0)
+                known, some = s < below, may_contain(shared.value, s & top)
+                own = index_keys(s, known & ~some, known & some,
+                                 known & some & may_contain(frequent.value, s & top), percent)
+                if len(own):
+                    found.append(own)
+                    named.append(np.tile(np.concatenate(([_node(s), len(s)], bitmap(s))), (len(own), 1)))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(found).view(np.int64)),
-                 pa.array(np.repeat(nodes, [len(k) for k in found]), pa.int64())], ["key", "node"])
-
-    indexed = source.select("text").mapInArrow(keys, "key long, node long")
-    pairs = (indexed.groupBy("key").agg(F.min("node").alias("b"), F.max("node").alias("last"))
-              .where("b < last").select("key", "b"))
-    clusters = connected_components(indexed.join(pairs, "key").select(F.col("node").alias("a"), "b"))
+                [pa.array(np.concatenate(found).view(np.int64)), *map(pa.array, np.concatenate(named).T.copy())], columns)
+
+    indexed = source.select("text").mapInArrow(keys, ", ".join(f"{c} long" for c in columns)).distinct()
+    lists = stored(indexed.groupBy("key").agg(F.count("*").alias("rows")).where("rows > 1"), "near-duplicates")
+    tasks = 1 + (lists.agg(F.sum("rows")).first()[0] or 0) // TASK_ROWS
+    part = F.pmod(F.xxhash64("node"), F.col("parts"))
+    parted = (indexed.join(lists.select("key", F.ceil(F.col("rows") / LIST_ROWS).alias("parts")), "key")
+              .withColumn("other", F.explode(_other_parts(part, F.col("parts"))))
+              .withColumn("task", F.when(F.col("parts") == 1, F.pmod("key", F.lit(tasks))).otherwise(
+                  F.xxhash64("key", F.least(part, "other"), F.greatest(part, "other")))))
+    clusters = connected_components(
+        parted.select("task", *columns).groupBy("task")
+        .applyInPandas(lambda _, rows: tie_alike(rows, percent), "a long, b long"))
     clusters = clusters.union(clusters.select(F.col("root").alias("node"), "root").distinct())
 
     nodes = sized.where("node is not null").groupBy("node").agg(F.min("id").alias("first"), F.max("size").alias("size"))
     members = stored(clusters.join(nodes, "node"), "near-duplicates")
-    blocks = members.groupBy("root").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+    blocks = members.groupBy("root").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).alias("blocks"))
 
     def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_batches(batches, "text"):
@@ -177,13 +244,11 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80,
         node = group["node"].to_numpy()
         return pd.DataFrame({"a": node, "b": node[label]})[label != np.arange(len(sets))]
 
-    block = F.pmod(F.col("node"), F.col("blocks")).cast("int")
-    pairs = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(
-        F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: other != block))
+    block = F.pmod(F.xxhash64("node"), F.col("blocks"))
     found = (source.join(members.join(blocks, "root").withColumnRenamed("first", "id"), "id")
              .select("node", "root", "blocks", "text")
-             .mapInArrow(with_sets, "node long, root long, blocks int, shingles binary")
-             .select("*", F.explode(pairs).alias("other"))
+             .mapInArrow(with_sets, "node long, root long, blocks long, shingles binary")
+             .select("*", F.explode(_other_parts(block, F.col("blocks"))).alias("other"))
              .groupBy("root", F.least(block, "other").alias("low"), F.greatest(block, "other").alias("high"))
              .applyInPandas(lambda _, group: links(group), "a long, b long"))
     groups = connected_components(found)
