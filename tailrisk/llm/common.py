@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tailrisk.session import new_work_dir
 
@@ -38,3 +41,22 @@ def without(df: DataFrame, *names: str) -> DataFrame:
     """``df`` without the columns of these names, in any letter case."""
     taken = {name.lower() for name in names}
     return df.select([F.col(f"`{c}`") for c in df.columns if c.lower() not in taken])
+
+
+def with_fields(df: DataFrame, ddl: str) -> StructType:
+    """The schema of ``df`` with more fields behind it."""
+    return StructType([*df.schema.fields, *StructType.fromDDL(ddl).fields])
+
+
+def with_next(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Adds ``next``, a struct of the columns of the row that follows in
+    ``order`` (null behind the last). The rows are dealt by ranges of the order,
+    so no task holds more than its share; keep them narrow."""
+    columns = rows.columns
+    whole = F.struct(*order, *(c for c in columns if c not in order))
+    ranged = stored(rows.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()), "next")
+    heads = (ranged.groupBy("_part").agg(F.min(whole).alias("_head"))
+             .select((F.lag("_part").over(Window.orderBy("_part"))).alias("_part"), "_head"))
+    return (ranged.withColumn("next", F.lead(whole).over(Window.partitionBy("_part").orderBy(*order)))
+            .join(F.broadcast(heads), "_part", "left")
+            .select(*columns, F.coalesce("next", "_head").alias("next")))

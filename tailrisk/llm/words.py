@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 PIECE_BYTES = 1 << 20
 
@@ -39,7 +40,7 @@ def text_batches(batches: Iterator[pa.RecordBatch], column: str,
     hold one longer text), each with its texts as UTF-8 bytes (null: empty)."""
     for batch in batches:
         texts = batch.column(batch.schema.get_field_index(column))
-        sizes = np.array(pa.compute.binary_length(texts).fill_null(0), dtype=np.int64)
+        sizes = np.array(pc.binary_length(texts).fill_null(0), dtype=np.int64)
         ends = np.cumsum(sizes)
         start = 0
         while start < batch.num_rows:
@@ -66,10 +67,11 @@ def _pieces(data: np.ndarray) -> Iterator[tuple[int, int]]:
         start = stop
 
 
-def hash_words(texts: list[bytes], lower: bool = True) -> tuple[np.ndarray, ...]:
+def hash_words(texts: list[bytes], lower: bool = True, stem: int | None = None) -> tuple[np.ndarray, ...]:
     """All words of the texts in order: their hashes, and the first word of
     each text (one more entry at the end), then the words' first and last
-    byte positions in ``b"\\n".join(texts)``."""
+    byte positions in ``b"\\n".join(texts)``. With ``stem``, only that many
+    first bytes of a word count for its hash."""
     data = np.frombuffer(b"\n".join(texts), dtype=np.uint8)
     hashes, firsts, lasts = [], [], []
     for start, stop in _pieces(data):
@@ -83,6 +85,8 @@ def hash_words(texts: list[bytes], lower: bool = True) -> tuple[np.ndarray, ...]
         codes = _BYTE_CODE[_LOWER[piece[inside]] if lower else piece[inside]]
         offsets = np.concatenate(([0], np.cumsum(lengths)[:-1]))
         place = np.arange(len(codes)) - np.repeat(offsets, lengths)
+        if stem:
+            codes[place >= stem] = 0
         powers = np.cumprod(np.full(int(lengths.max()), _STEP, dtype=np.uint64))
         hashes.append(mix(np.add.reduceat(codes * powers[place], offsets)))
         firsts.append(first + start)
