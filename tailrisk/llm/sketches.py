@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 CELLS = 12           # of a stored fingerprint
 STEPS = 15           # of peeling
-SIZES = (1.0, 3.0)   # cells for each piece of both texts, by attempt
+SIZES = (1.6, 4.0)   # cells for each piece of both texts, by attempt
 
 
 def pieces(text: Column) -> Column:
