@@ -82,7 +82,7 @@ def oversized_positions(positions: DataFrame, instruments: DataFrame,
     configured base size of their pair (exact pair match), with the ratio."""
     inst = instruments.select("currency_pair", "base_size")
     j = positions.select(*POSITION_COLUMNS).join(inst, "currency_pair", "inner")
-    ratio = F.abs(F.col("position_size")) / F.col("base_size")
+    ratio = F.try_divide(F.abs(F.col("position_size")), F.col("base_size"))
     return j.where(ratio > F.lit(factor)).select(
         *POSITION_COLUMNS, "base_size", ratio.alias("size_ratio"))
 

@@ -34,7 +34,8 @@ def kupiec_lr(observations: Column, breaches: Column, p: float = EXPECTED_BREACH
 
 def realised_losses(fact: DataFrame, returns: DataFrame) -> DataFrame:
     """Fact rows with the next return of their pair and the realised
-    base-currency loss of the position over that move."""
+    base-currency loss of the position over that move. Other directions than
+    LONG and SHORT have no loss: they cannot breach and are no observations."""
     w = Window.partitionBy("currency_pair").orderBy("date")
     nxt = returns.select(
         "date", "currency_pair",
@@ -43,8 +44,7 @@ def realised_losses(fact: DataFrame, returns: DataFrame) -> DataFrame:
     j = fact.join(nxt, ["date", "currency_pair"], "inner")
     size, r = F.col("position_size"), F.col("next_return")
     loss = (F.when(F.col("direction") == "LONG", -size * r)
-            .when(F.col("direction") == "SHORT", size * r)
-            .otherwise(F.lit(0.0)))
+            .when(F.col("direction") == "SHORT", size * r))
     breach = F.when(loss.isNotNull() & F.col("var_95_base_currency").isNotNull(),
                     loss > F.col("var_95_base_currency"))
     return j.select("date", "currency_pair", "desk", "direction", "position_size",

@@ -40,7 +40,7 @@ def return_candidates(bars: DataFrame) -> DataFrame:
     days back (null on the first bar). ``daily_return`` is
     close / previous - 1 as decimal(18,16), null when either close is null or
     the previous is 0. ``return_ratio`` keeps the unrounded value for the
-    plausibility rule.
+    rules; from 100 on it does not fit ``daily_return``, which is null then.
     """
     w = series_window()
     cand = bars.select(
@@ -58,7 +58,7 @@ def return_candidates(bars: DataFrame) -> DataFrame:
 
 def valid_return_rule() -> dict[str, Column]:
     """Drop rule: a return may be null only where there is no previous close."""
-    return {"valid_return": F.col("daily_return").isNotNull() | F.col("prev_close_rate").isNull()}
+    return {"valid_return": F.col("return_ratio").isNotNull() | F.col("prev_close_rate").isNull()}
 
 
 def reasonable_return_rule() -> dict[str, Column]:

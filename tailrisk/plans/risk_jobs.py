@@ -291,8 +291,7 @@ nxt AS (
 rows AS (
   SELECT f.currency_pair, f.var_95_base_currency,
          CASE WHEN f.direction = 'LONG' THEN -f.position_size * n.next_return
-              WHEN f.direction = 'SHORT' THEN f.position_size * n.next_return
-              ELSE 0.0 END AS loss
+              WHEN f.direction = 'SHORT' THEN f.position_size * n.next_return END AS loss
   FROM fact f JOIN nxt n ON n.date = f.date AND n.currency_pair = f.currency_pair
 ),
 per_pair AS (

@@ -167,3 +167,10 @@ def test_stage_closes_equals_the_full_staging(spark, sf001):
     narrow = stage_closes(raw)
     assert narrow.count() == full.count()
     assert narrow.exceptAll(full).count() == 0
+
+
+def test_returns_of_a_hundred_and_more_fail_instead_of_being_dropped(spark):
+    closes = [1.00, 1.01, 150.00, 150.50]
+    candidates = series.return_candidates(bars_df(spark, [(day(i), "EURUSD", c) for i, c in enumerate(closes)]))
+    assert series.dropped_returns(candidates).count() == 0
+    assert [float(r.close_rate) for r in series.return_fail_rows(candidates).collect()] == [150.0]
