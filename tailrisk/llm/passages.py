@@ -8,7 +8,8 @@ every task gives the same names without a lookup. Each symbol carries the range
 of words that settled it.
 
 A window can only repeat if every symbol settled inside it does. That leaves few
-windows, which are then compared exactly, by a 96-bit hash of their words.
+windows, which are then compared exactly, by a 96-bit hash of their words. One
+aggregate finds the row where each of them comes first; that row alone keeps it.
 """
 
 from __future__ import annotations
@@ -83,8 +84,8 @@ def drop_repeated_passages(docs: DataFrame, words: int = 20, text: str = "text",
     Adds ``n_words``, ``n_removed`` and ``kept``, the other words joined by one
     space. Windows are judged on the input. A null or empty text has no words.
     Rows without an id come last, in the order of a hash of their text. Rows
-    that share an id count as one document: a passage that is found earlier in
-    one of them goes from the same place of all.
+    that share an id come at the same time: a passage that starts in them for the
+    first time stays in each.
     """
     docs = without(docs, "n_words", "n_removed", "kept")
     last = F.lit(1 << 62) + F.shiftrightunsigned(F.xxhash64(text_of(text)), 2)
@@ -105,48 +106,48 @@ def drop_repeated_passages(docs: DataFrame, words: int = 20, text: str = "text",
         stored(source.select("text").mapInArrow(names, "name int, n int").groupBy("name").agg(F.sum("n").alias("n"))
                .where("n > 1").select(F.shiftleft(F.col("name").cast("long"), 32).alias("name")), "passages"))
 
+    def candidates(texts: list[bytes]) -> tuple[np.ndarray, ...]:
+        """The windows that may be in other rows too, by two hashes and their
+        first words, and which words start a window that is earlier in its text."""
+        hashes, text_, bounds = numbered(texts)
+        name, low, high = _settled(hashes, text_, words)
+        new = ~may_contain(repeated.value, name & np.uint64(0xFFFFFFFF00000000))
+        # A symbol found once rules out all windows that hold what settled it.
+        ruled = np.zeros(len(hashes) + 2, dtype=np.int64)
+        np.add.at(ruled, np.maximum(high[new] - words, 0), 1)
+        np.add.at(ruled, low[new] + 1, -1)
+        one, two, at = _window_hashes(hashes, text_, words)
+        order = np.lexsort((one, text_[at]))
+        same = (one[order[1:]] == one[order[:-1]]) & (text_[at[order[1:]]] == text_[at[order[:-1]]])
+        again = np.zeros(len(at), dtype=bool)
+        again[order[1:][same]] = True
+        left = (np.cumsum(ruled)[at] == 0) & ~again
+        return one, two, at, left, again, text_, bounds
+
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_batches(batches, "text", 4 * PIECE_BYTES):
-            hashes, text_, bounds = numbered(texts)
-            name, low, high = _settled(hashes, text_, words)
-            new = ~may_contain(repeated.value, name & np.uint64(0xFFFFFFFF00000000))
-            # A symbol found once rules out all windows that hold what settled it.
-            ruled = np.zeros(len(hashes) + 2, dtype=np.int64)
-            np.add.at(ruled, np.maximum(high[new] - words, 0), 1)
-            np.add.at(ruled, low[new] + 1, -1)
-            one, two, at = _window_hashes(hashes, text_, words)
-            left = np.cumsum(ruled)[at] == 0
-            one, two, at = one[left], two[left], at[left]
-            # Of repeats inside one text, the first stands for all.
-            first = np.sort(np.unique(np.stack([text_[at].astype(np.uint64), one]), axis=1, return_index=True)[1]) \
-                if len(at) else at
-            one, two, at = one[first], two[first], at[first]
+            one, two, at, left, _, text_, _ = candidates(texts)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(one.view(np.int64)), pa.array(two.astype(np.uint32).view(np.int32)),
-                 batch.column(0).take(pa.array(text_[at])), pa.array((at - bounds[text_[at]]).astype(np.int32))],
-                ["a", "b", "id", "start"])
+                [pa.array(one[left].view(np.int64)), pa.array(two[left].astype(np.uint32).view(np.int32)),
+                 batch.column(0).take(pa.array(text_[at[left]]))], ["a", "b", "id"])
 
-    rows = source.mapInArrow(windows, "a long, b int, id long, start int")
-    earliest = rows.groupBy("a", "b").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    starts = (rows.join(earliest.select("a", "b", "first"), ["a", "b"]).where("first < id")
-              .groupBy("id").agg(F.collect_set("start").alias("_starts")))
+    firsts = (source.mapInArrow(windows, "a long, b int, id long").groupBy("a", "b").agg(F.min("id").alias("_id"))
+              .groupBy("_id").agg(F.collect_list("a").alias("_firsts")))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_batches(batches, text, 4 * PIECE_BYTES):
-            hashes, text_, bounds = numbered(texts)
-            one, _, at = _window_hashes(hashes, text_, words)
-            again = np.ones(len(at), dtype=bool)
-            if len(at):
-                again[np.unique(np.stack([text_[at].astype(np.uint64), one]), axis=1, return_index=True)[1]] = False
-            begins = [at[again]]
-            starts_ = batch.column(batch.num_columns - 1)
-            lengths = np.array(starts_.value_lengths().fill_null(0), dtype=np.int64)
-            place = np.array(starts_.flatten(), dtype=np.int64) + np.repeat(bounds[:-1], lengths)
-            begins.append(place[place + words <= np.repeat(bounds[1:], lengths)])
-            cover = np.zeros(len(hashes) + 1, dtype=np.int64)
-            for begin in begins:
-                np.add.at(cover, begin, 1)
-                np.add.at(cover, begin + words, -1)
+            one, _, at, left, again, text_, bounds = candidates(texts)
+            begins = again.copy()
+            firsts_ = batch.column(batch.num_columns - 1)
+            cuts = np.searchsorted(text_[at], np.arange(len(texts) + 1))
+            for row, (low, high) in enumerate(zip(cuts[:-1], cuts[1:])):
+                if left[low:high].any():
+                    here = firsts_[row].values
+                    here = np.zeros(0, np.uint64) if here is None else here.to_numpy().view(np.uint64)
+                    begins[low:high] |= left[low:high] & ~np.isin(one[low:high], here)
+            cover = np.zeros(len(text_) + 1, dtype=np.int64)
+            np.add.at(cover, at[begins], 1)
+            np.add.at(cover, at[begins] + words, -1)
             stays = np.cumsum(cover)[:-1] == 0
             kept = [b" ".join(w for w, stay in zip(t.split(), stays[low:high]) if stay).decode()
                     for t, low, high in zip(texts, bounds[:-1], bounds[1:])]
@@ -155,8 +156,8 @@ def drop_repeated_passages(docs: DataFrame, words: int = 20, text: str = "text",
                 [*batch.columns[:-2], pa.array(np.diff(bounds)), pa.array(gone[bounds[1:]] - gone[bounds[:-1]]), pa.array(kept, pa.string())],
                 [*batch.schema.names[:-2], "n_words", "n_removed", "kept"])
 
-    return (docs.withColumn("_id", known).join(starts.withColumnRenamed("id", "_id"), "_id", "left")
-            .select(*docs.columns, "_id", "_starts")
+    return (docs.withColumn("_id", known).join(firsts, "_id", "left")
+            .select(*docs.columns, "_id", "_firsts")
             .mapInArrow(remove, with_fields(docs, "n_words long, n_removed long, kept string")))
 
 
