@@ -12,8 +12,9 @@ single frequent tokens, as their pairs would grow with the square of the prefix.
 
 Documents under one key are first compared by small bitmaps, which bound how far
 two sets differ; pairs already tied together are skipped, and only spanning ties
-leave a task. The clusters that result are compared set by set, in blocks of
-bounded size, each block pair in one task by a matrix product.
+leave a task. Small bitmaps say little of large sets, so the clusters that result
+are split once more by bitmaps as long as each set. What is left is compared set by
+set. Both comparisons take blocks of bounded size, each block pair in one task.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from tailrisk.llm.common import stored, table, without
@@ -34,6 +35,7 @@ from tailrisk.llm.words import hash_words, mix, text_batches, window_hashes
 FREQUENT = 32          # documents that make a token frequent
 PAIRED_SHINGLES = 64   # sets up to this size index pairs of frequent tokens
 BLOCK_SHINGLES = 200_000
+BLOCK_BITMAPS = 2_000_000  # shingles whose long bitmaps one task compares
 LIST_ROWS = 2_000      # documents of one key that one task compares
 TASK_ROWS = 50_000
 BITMAP_WORDS = 8
@@ -90,14 +92,53 @@ def index_keys(shingles: np.ndarray, alone: np.ndarray, shared: np.ndarray, freq
     return np.concatenate(keys)
 
 
-def bitmap(shingles: np.ndarray) -> np.ndarray:
+def bitmap(shingles: np.ndarray, words: int = BITMAP_WORDS) -> np.ndarray:
     """For each bit, whether an odd number of shingles falls on it. Two sets
-    differ by at least as many shingles as their bitmaps do by bits."""
-    size = 64 * BITMAP_WORDS
+    differ by at least as many shingles as their bitmaps do by bits. ``words``
+    is a power of two."""
+    size = 64 * words
     odd = np.bincount((shingles & np.uint64(size - 1)).astype(np.int64), minlength=size) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
+def long_bitmap(shingles: np.ndarray) -> np.ndarray:
+    """A bitmap with at least as many bits as the set has shingles."""
+    return bitmap(shingles, 1 << max(0, (len(shingles) - 1).bit_length() - 6))
+
+
+def _folded(bits: np.ndarray, words: int) -> np.ndarray:
+    """The bitmaps that the same sets have at a smaller length."""
+    return np.bitwise_xor.reduce(bits.reshape(len(bits), bits.shape[1] // words, words), axis=1)
+
+
+def tie_by_long_bitmaps(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """Ties ``a``, ``b`` that join all nodes whose sizes and long bitmaps allow
+    them to be similar, directly or through others."""
+    rows = rows.drop_duplicates("node").sort_values("size", kind="stable")
+    node, size = rows["node"].to_numpy(), rows["size"].to_numpy()
+    lengths = rows["bits"].str.len().to_numpy() // 8
+    widths, starts = np.unique(lengths, return_index=True)
+    ends = np.append(starts[1:], len(rows))
+    tables = [np.frombuffer(b"".join(rows["bits"].iloc[low:high]), np.uint64).reshape(high - low, width)
+              for width, low, high in zip(widths, starts, ends)]
+    label = np.arange(len(rows))
+    for which, (width, low, high) in enumerate(zip(widths, starts, ends)):
+        for later in range(which, len(widths)):
+            # Sizes are in order, so the largest set here bounds all partners.
+            first, last = starts[later], np.searchsorted(size, size[high - 1] * 100 // percent, side="right")
+            others = _folded(tables[later][:max(0, min(last, ends[later]) - first)], width)
+            for at in range(low, high if len(others) else low):
+                begin = max(first, at + 1)
+                end = min(first + len(others), int(np.searchsorted(size, size[at] * 100 // percent, side="right")))
+                left = begin + np.flatnonzero(label[begin:end] != label[at])
+                apart = np.bitwise_count(others[left - first] ^ tables[which][at - low]).sum(axis=1, dtype=np.int64)
+                alike = left[apart * (100 + percent) <= (100 - percent) * (size[at] + size[left])]
+                if len(alike):
+                    joined = np.unique(np.append(label[alike], label[at]))
+                    label[np.isin(label, joined)] = joined[0]
+    return pd.DataFrame({"a": node, "b": node[label]})[label != np.arange(len(label))]
+
+
 def tie_alike(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
     """Spanning ties ``a``, ``b`` between the nodes that share a key and whose
     sizes and bitmaps allow them to be similar."""
@@ -158,6 +199,25 @@ def _other_parts(part: Column, parts: Column) -> Column:
         F.filter(F.sequence(F.lit(0).cast("long"), parts - 1), lambda other: other != part))
 
 
+def _whole(clusters: DataFrame) -> DataFrame:
+    """The ``node`` and ``root`` of components, with a row for each root too."""
+    return clusters.union(clusters.select(F.col("root").alias("node"), "root").distinct())
+
+
+def _blocks(clusters: DataFrame, nodes: DataFrame, limit: int) -> DataFrame:
+    """The clusters' nodes, and in how many ``blocks`` of about ``limit``
+    shingles each cluster is compared."""
+    members = stored(clusters.join(nodes, "node"), "near-duplicates")
+    return members.join(members.groupBy("root").agg(F.ceil(F.sum("size") / limit).alias("blocks")), "root")
+
+
+def _block_pairs(members: DataFrame) -> GroupedData:
+    """Groups the members so that any two of a cluster meet in some group."""
+    block = F.pmod(F.xxhash64("node"), F.col("blocks"))
+    return (members.select("*", F.explode(_other_parts(block, F.col("blocks"))).alias("other"))
+            .groupBy("root", F.least(block, "other").alias("low"), F.greatest(block, "other").alias("high")))
+
+
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80,
                           text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` for every row: the
@@ -168,14 +228,18 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80,
     smallest id of its group, or null if the group has none; rows that share an
     id are documents of their own with the same name.
     """
-    source = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
+    # The place finds a text again, also that of a row without an id.
+    place = F.xxhash64(doc_id, F.when(F.col(doc_id).isNull(), F.col(text)))
+    source = docs.select(F.col(doc_id).alias("id"), place.alias("place"), F.col(text).alias("text"))
 
     def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_batches(batches, "text"):
             sets = list(shingle_sets(texts, words))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([len(s) for s in sets], pa.int64()),
-                 pa.array([_node(s) if len(s) else None for s in sets], pa.int64())], ["id", "size", "node"])
+                [*batch.columns[:2], pa.array([len(s) for s in sets], pa.int64()),
+                 pa.array([_node(s) if len(s) else None for s in sets], pa.int64()),
+                 pa.array([long_bitmap(s).tobytes() if len(s) else None for s in sets], pa.binary())],
+                ["id", "place", "size", "node", "bits"])
 
     below, top = counted_below(percent), np.uint64(0xFFFFFFFF00000000)
 
@@ -188,7 +252,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80,
                                               pa.array(counts.astype(np.int32))], ["token", "n"])
 
     id_type = source.schema["id"].dataType.simpleString()
-    sized = stored(source.mapInArrow(sizes, f"id {id_type}, size long, node long"), "near-duplicates")
+    sized = stored(source.mapInArrow(sizes, f"id {id_type}, place long, size long, node long, bits binary"), "near-duplicates")
     counts = stored(source.select("text").mapInArrow(tokens, "token int, n int")
                     .groupBy("token").agg(F.sum("n").alias("n")).where("n > 1")
                     .select(F.shiftleft(F.col("token").cast("long"), 32).alias("token"), "n"), "near-duplicates")
@@ -221,17 +285,21 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80,
     clusters = connected_components(
         parted.select("task", *columns).groupBy("task")
         .applyInPandas(lambda _, rows: tie_alike(rows, percent), "a long, b long"))
-    clusters = clusters.union(clusters.select(F.col("root").alias("node"), "root").distinct())
-
-    nodes = sized.where("node is not null").groupBy("node").agg(F.min("id").alias("first"), F.max("size").alias("size"))
-    members = stored(clusters.join(nodes, "node"), "near-duplicates")
-    blocks = members.groupBy("root").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).alias("blocks"))
+    nodes = sized.where("node is not null").groupBy("node").agg(
+        F.min("id").alias("first"), F.min("place").alias("place"), F.max("size").alias("size"), F.max("bits").alias("bits"))
+    coarse = _blocks(_whole(clusters), nodes, BLOCK_BITMAPS)
+    clusters = connected_components(
+        _block_pairs(coarse.select("node", "root", "blocks", "size", "bits"))
+        .applyInPandas(lambda _, rows: tie_by_long_bitmaps(rows, percent), "a long, b long"))
+    members = _blocks(_whole(clusters), nodes.select("node", "place", "size"), BLOCK_SHINGLES)
 
     def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_batches(batches, "text"):
-            sets = [s.tobytes() for s in shingle_sets(texts, words)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(sets, pa.binary())],
-                                             ["node", "root", "blocks", "shingles"])
+            sets = list(shingle_sets(texts, words))
+            found = pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array([s.tobytes() for s in sets], pa.binary())],
+                                               ["node", "root", "blocks", "shingles"])
+            # Rows that share an id share a place too.
+            yield found.filter(pa.array([_node(s) == node for s, node in zip(sets, batch.column(0).to_pylist())], pa.bool_()))
 
     def links(group: pd.DataFrame) -> pd.DataFrame:
         group = group.drop_duplicates("node")
@@ -244,13 +312,10 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80,
         node = group["node"].to_numpy()
         return pd.DataFrame({"a": node, "b": node[label]})[label != np.arange(len(sets))]
 
-    block = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    found = (source.join(members.join(blocks, "root").withColumnRenamed("first", "id"), "id")
-             .select("node", "root", "blocks", "text")
-             .mapInArrow(with_sets, "node long, root long, blocks long, shingles binary")
-             .select("*", F.explode(_other_parts(block, F.col("blocks"))).alias("other"))
-             .groupBy("root", F.least(block, "other").alias("low"), F.greatest(block, "other").alias("high"))
-             .applyInPandas(lambda _, group: links(group), "a long, b long"))
+    found = _block_pairs(
+        source.join(members, "place").select("node", "root", "blocks", "text")
+        .mapInArrow(with_sets, "node long, root long, blocks long, shingles binary")
+    ).applyInPandas(lambda _, group: links(group), "a long, b long")
     groups = connected_components(found)
     named = (nodes.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node")))
     smallest = named.groupBy("root").agg(F.min("first").alias("component_id"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from tailrisk.llm import lines, mixture, near_duplicates, pages, passages, sketches, toxicity
@@ -52,6 +53,30 @@ def test_near_duplicates_form_groups(spark):
     assert found == {0: 0, 1: 0, 2: 0, 3: 3, 4: 4, 5: 5, 6: 5}
 
 
+def test_near_duplicates_without_an_id_or_with_a_shared_one(spark):
+    base = [f"w{i}" for i in range(100)]
+    edited = " ".join(base[:50] + ["other"] + base[51:])
+    rows = [(None, edited), (4, "quite another text of seven whole words"), (4, " ".join(base)), (9, edited + " more")]
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.n_shingles, r.component_id) for r in found) == [(0, 96, 4), (4, 3, 4), (4, 96, 4), (9, 97, 4)]
+
+
+def test_long_bitmaps_tie_all_similar_sets():
+    """Sets of many sizes, some of them edited copies of others."""
+    random = np.random.default_rng(7)
+    sets = []
+    for size in (3, 30, 64, 65, 120, 130, 500, 520, 3000):
+        one = random.integers(0, 2 ** 63, size, dtype=np.uint64)
+        longer = np.append(one, random.integers(0, 2 ** 63, size // 10, dtype=np.uint64))
+        sets += [np.unique(one), np.unique(longer), np.unique(random.integers(0, 2 ** 63, size, dtype=np.uint64))]
+    rows = pd.DataFrame({"node": range(len(sets)), "size": [len(s) for s in sets],
+                         "bits": [near_duplicates.long_bitmap(s).tobytes() for s in sets]})
+    label = dict(near_duplicates.tie_by_long_bitmaps(rows, 85).itertuples(index=False, name=None))
+    root = [label.get(i, i) for i in range(len(sets))]
+    assert all(root[i] == root[i + 1] for i in range(0, len(sets), 3))
+    assert len({*root[9::3], *root[11::3]}) == len(root[9::3]) + len(root[11::3])
+
+
 def test_index_keys_never_miss_a_similar_set():
     random = np.random.default_rng(4)
     for size in (2, 5, 20, 60, 70, 75, 200):
