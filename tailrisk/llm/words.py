@@ -35,7 +35,7 @@ _BYTE_CODE = mix(np.arange(256, dtype=np.uint64))
 
 
 def text_batches(batches: Iterator[pa.RecordBatch], column: str,
-                 limit: int = 8 * PIECE_BYTES) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+                 limit: int = 2 * PIECE_BYTES) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
     """Slices of the batches whose texts total at most ``limit`` bytes (or
     hold one longer text), each with its texts as UTF-8 bytes (null: empty)."""
     for batch in batches:
