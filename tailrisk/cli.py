@@ -1,9 +1,10 @@
-"""Command line: run a named job over a tables folder, or one incremental
-refresh over landing folders.
+"""Command line: run a named job over a tables folder, a report over the fact
+that a warehouse has published, or one incremental refresh over landing folders.
 
     python -m tailrisk list
     python -m tailrisk run var_fact /data/landed --output /data/out/var_fact
     python -m tailrisk run current_var /data/landed --show 20
+    python -m tailrisk report current_var /warehouse/fx --show 20
     python -m tailrisk refresh --rates '/landing/fx_rates/*/*.json' \\
         --positions /landing/positions --warehouse /warehouse/fx
 """
@@ -18,6 +19,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tailrisk.plans import audit_jobs, ingest_jobs, report_jobs, risk_jobs
+from tailrisk.streaming.refresh import published_fact, refresh
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -56,8 +58,12 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     run = sub.add_parser("run", help="run a named job over a tables folder")
     run.add_argument("job")
     run.add_argument("tables_dir")
-    run.add_argument("--output", help="write the result as Parquet here")
-    run.add_argument("--show", type=int, default=0, help="print this many rows")
+    report = sub.add_parser("report", help="run a report over a warehouse's published fact")
+    report.add_argument("job")
+    report.add_argument("warehouse")
+    for command in (run, report):
+        command.add_argument("--output", help="write the result as Parquet here")
+        command.add_argument("--show", type=int, default=0, help="print this many rows")
     ref = sub.add_parser("refresh", help="one incremental run from landed files")
     ref.add_argument("--rates", required=True)
     ref.add_argument("--positions", required=True)
@@ -79,10 +85,15 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     if spark is None:
         from tailrisk.session import build_session
         spark = build_session(app_name=f"tailrisk-{args.command}")
-    if args.command == "run":
+    if args.command in ("run", "report"):
         if args.job not in jobs:
             parser.error(f"unknown job {args.job!r}; see 'list'")
-        df = jobs[args.job](spark, args.tables_dir)
+        if args.command == "run":
+            df = jobs[args.job](spark, args.tables_dir)
+        elif "fact" in inspect.signature(jobs[args.job]).parameters:
+            df = jobs[args.job](spark, "", fact=published_fact(spark, args.warehouse))
+        else:
+            parser.error(f"{args.job!r} does not report on the fact")
         if args.output:
             df.write.mode("overwrite").parquet(args.output)
         if args.show:
@@ -90,7 +101,6 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         if not args.output and not args.show:
             print(df.count())
         return 0
-    from tailrisk.streaming.refresh import refresh
     counts = refresh(spark, args.rates, args.positions, args.warehouse, fmt=args.format,
                      start=args.start, desk_keyed=args.desk_keyed,
                      max_files_per_trigger=args.max_files_per_trigger)

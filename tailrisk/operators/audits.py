@@ -151,10 +151,11 @@ def high_water_mark(bars: DataFrame) -> DataFrame:
 def stale_pairs(bars: DataFrame) -> DataFrame:
     """Pairs whose latest bar is older than the table-wide latest date."""
     latest = bars.groupBy("currency_pair").agg(F.max("date").alias("latest_date"))
-    overall = bars.select(F.max("date")).scalar()
-    return latest.where(F.col("latest_date") < overall).select(
+    # The window sees one row per pair.
+    overall = F.max("latest_date").over(Window.partitionBy(F.lit(1)))
+    return latest.withColumn("_newest", overall).where("latest_date < _newest").select(
         "currency_pair", "latest_date",
-        F.datediff(overall, F.col("latest_date")).alias("lag_days"))
+        F.datediff("_newest", "latest_date").alias("lag_days"))
 
 
 def pair_bar_coverage(bars: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tailrisk.functions.dates import epoch_ms_to_date
+from tailrisk.functions.json_text import object_fields
 from tailrisk.operators.quality import (position_ingest_rules, rate_ingest_rules,
                                         violation_counts)
 
@@ -53,9 +54,10 @@ def ingest_file_summary(raw_rates: DataFrame, raw_positions: DataFrame) -> DataF
 def rescued_fields(raw_rates: DataFrame, raw_positions: DataFrame) -> DataFrame:
     """Every drifted field captured at ingest: one row per top-level key of
     a row's ``rescued_data`` object, with its value as text (strings without
-    quotes, other values as JSON)."""
+    quotes, other values as JSON). A row that was no JSON object at ingest has
+    its whole text there and no fields."""
     def explode_fields(df: DataFrame, table: str) -> DataFrame:
-        fields = F.from_json(F.col("rescued_data"), "map<string,string>")
+        fields = object_fields(F.col("rescued_data"))
         return (df.where(F.col("rescued_data").isNotNull())
                 .select(F.lit(table).alias("table_name"), "source_file",
                         F.explode(fields).alias("field", "value")))

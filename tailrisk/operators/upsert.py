@@ -144,9 +144,10 @@ def upsert_positions(raw_positions: DataFrame, keys: Sequence[str] = POSITION_KE
 
 def apply_changes(current: DataFrame, changes: DataFrame,
                   keys: Sequence[str] = ("date", "currency_pair"),
-                  sequence: str = "ingestion_time") -> DataFrame:
+                  sequence: str = "ingestion_time",
+                  tiebreak: Sequence[str] = ("source_file",)) -> DataFrame:
     """A current-state table after a set of changed rows: per key, the newer
     of the stored and the changed versions. A change older than the stored
     version loses, so late arrivals of stale versions change nothing."""
     return latest_by_key(current.unionByName(changes.select(*current.columns)), list(keys),
-                         sequence)
+                         sequence, tiebreak)

@@ -70,23 +70,23 @@ def stage_rate_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The staging table: typed bars of every ingested document."""
     wh = _ingested_rates(spark, tables_dir)
     chain.stage_new_documents(spark, wh)
-    return spark.read.parquet(wh.staged_bars).drop(chain.MONTH)
+    return spark.read.parquet(wh.staged_bars)
 
 
 def upsert_rate_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current-state rates table maintained incrementally."""
     wh = _ingested_rates(spark, tables_dir)
     chain.stage_new_documents(spark, wh)
-    chain.upsert_new_rows(spark, wh.staged_bars, chain.STAGED_SCHEMA, wh.current_bars,
+    chain.upsert_new_rows(spark, wh.staged_bars, schemas.BARS, wh.current_bars,
                           wh.checkpoint("upsert_bars"), wh.staging, chain.KEY,
-                          stamp="processed_time")
+                          stamp="processed_time", tiebreak=BAR_TIEBREAK)
     return spark.read.parquet(wh.current_bars).drop(chain.MONTH)
 
 
 def upsert_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current-state positions table maintained incrementally."""
     wh = _ingested_positions(spark, tables_dir)
-    chain.upsert_new_rows(spark, wh.raw_positions, chain.RAW_POSITIONS_SCHEMA,
+    chain.upsert_new_rows(spark, wh.raw_positions, schemas.RAW_POSITIONS,
                           wh.current_positions, wh.checkpoint("upsert_positions"),
                           wh.staging, chain.KEY)
     return spark.read.parquet(wh.current_positions).drop(chain.MONTH)
@@ -187,10 +187,10 @@ def restate_late_corrections(spark: SparkSession, tables_dir: str,
     try:
         before = publish_returns_and_fact(
             version_of(bars, "before", bar_cols), version_of(current, "before", pos_cols),
-            f"{root}/before/returns", f"{root}/before/fact", start)
+            f"{root}/before", start)
         after = publish_returns_and_fact(
             version_of(bars, "now", bar_cols), version_of(current, "now", pos_cols),
-            f"{root}/after/returns", f"{root}/after/fact", start)
+            f"{root}/after", start)
     finally:
         bars.unpersist()
         current.unpersist()

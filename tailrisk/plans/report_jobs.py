@@ -1,4 +1,8 @@
-"""Report datasets, each computed from the published VaR fact."""
+"""Report datasets, each computed from the VaR fact.
+
+Pass a published ``fact`` to report on it as it is; without one, the fact is
+computed from the landed tables first.
+"""
 
 from __future__ import annotations
 
@@ -9,81 +13,100 @@ from tailrisk.plans.chain_sql import CHAIN_CTES
 from tailrisk.plans.risk_jobs import publish_fact
 
 
-def daily_var_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _fact(spark: SparkSession, tables_dir: str, fact: DataFrame | None) -> DataFrame:
+    return publish_fact(spark, tables_dir) if fact is None else fact
+
+
+def daily_var_report(spark: SparkSession, tables_dir: str,
+                     fact: DataFrame | None = None) -> DataFrame:
     """Daily VaR report: the fact without quantiles, with each row's recency (days_ago) in its pair
     and desk series."""
-    return reports.daily_var(publish_fact(spark, tables_dir))
+    return reports.daily_var(_fact(spark, tables_dir, fact))
 
 
-def current_var(spark: SparkSession, tables_dir: str) -> DataFrame:
+def current_var(spark: SparkSession, tables_dir: str,
+                fact: DataFrame | None = None) -> DataFrame:
     """VaR by pair and desk on the fact's latest date, ranked by USD VaR."""
-    return reports.current_var(publish_fact(spark, tables_dir))
+    return reports.current_var(_fact(spark, tables_dir, fact))
 
 
-def current_var_per_pair_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def current_var_per_pair_latest(spark: SparkSession, tables_dir: str,
+                                fact: DataFrame | None = None) -> DataFrame:
     """VaR by pair and desk, each pair at its own latest date, so lagging pairs stay visible."""
-    return reports.current_var_per_pair_latest(publish_fact(spark, tables_dir))
+    return reports.current_var_per_pair_latest(_fact(spark, tables_dir, fact))
 
 
-def var_by_pair_desk_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+def var_by_pair_desk_history(spark: SparkSession, tables_dir: str,
+                             fact: DataFrame | None = None) -> DataFrame:
     """VaR by pair and desk for every fact date, ranked within each date."""
-    return reports.var_by_pair_desk_history(publish_fact(spark, tables_dir))
+    return reports.var_by_pair_desk_history(_fact(spark, tables_dir, fact))
 
 
-def desk_var_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+def desk_var_history(spark: SparkSession, tables_dir: str,
+                     fact: DataFrame | None = None) -> DataFrame:
     """USD and base VaR per desk per day, with the number of positions."""
-    return reports.desk_var_history(publish_fact(spark, tables_dir))
+    return reports.desk_var_history(_fact(spark, tables_dir, fact))
 
 
-def var_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
+def var_delta(spark: SparkSession, tables_dir: str,
+              fact: DataFrame | None = None) -> DataFrame:
     """Portfolio USD VaR per day, its change from the previous day and a display label."""
-    return reports.var_delta(publish_fact(spark, tables_dir))
+    return reports.var_delta(_fact(spark, tables_dir, fact))
 
 
-def latest_var_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+def latest_var_change(spark: SparkSession, tables_dir: str,
+                      fact: DataFrame | None = None) -> DataFrame:
     """The label of the newest day's portfolio VaR change."""
-    return reports.latest_var_change(reports.var_delta(publish_fact(spark, tables_dir)))
+    return reports.latest_var_change(reports.var_delta(_fact(spark, tables_dir, fact)))
 
 
-def latest_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+def latest_snapshot(spark: SparkSession, tables_dir: str,
+                    fact: DataFrame | None = None) -> DataFrame:
     """All fact rows on the table-wide latest date."""
-    return reports.latest_snapshot(publish_fact(spark, tables_dir))
+    return reports.latest_snapshot(_fact(spark, tables_dir, fact))
 
 
-def portfolio_var(spark: SparkSession, tables_dir: str) -> DataFrame:
+def portfolio_var(spark: SparkSession, tables_dir: str,
+                  fact: DataFrame | None = None) -> DataFrame:
     """Total USD VaR on the latest date, a plain sum without diversification."""
-    return reports.portfolio_var(publish_fact(spark, tables_dir))
+    return reports.portfolio_var(_fact(spark, tables_dir, fact))
 
 
-def risk_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+def risk_concentration(spark: SparkSession, tables_dir: str,
+                       fact: DataFrame | None = None) -> DataFrame:
     """Latest USD VaR per pair across desks, largest first."""
-    return reports.risk_concentration(reports.current_var(publish_fact(spark, tables_dir)))
+    return reports.risk_concentration(reports.current_var(_fact(spark, tables_dir, fact)))
 
 
-def stress_scenario(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stress_scenario(spark: SparkSession, tables_dir: str,
+                    fact: DataFrame | None = None) -> DataFrame:
     """Gross USD loss of the latest positions under a 1% adverse rate move."""
-    return reports.stress_scenario(publish_fact(spark, tables_dir))
+    return reports.stress_scenario(_fact(spark, tables_dir, fact))
 
 
-def stress_by_pair(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stress_by_pair(spark: SparkSession, tables_dir: str,
+                   fact: DataFrame | None = None) -> DataFrame:
     """The 1% stress loss of the latest positions per pair."""
-    return reports.stress_by_pair(publish_fact(spark, tables_dir))
+    return reports.stress_by_pair(_fact(spark, tables_dir, fact))
 
 
-def volatility_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+def volatility_trend(spark: SparkSession, tables_dir: str,
+                     fact: DataFrame | None = None) -> DataFrame:
     """Per day, the sum of series volatilities over each series' 30 newest rows."""
-    return reports.volatility_trend(reports.daily_var(publish_fact(spark, tables_dir)))
+    return reports.volatility_trend(reports.daily_var(_fact(spark, tables_dir, fact)))
 
 
-def volatility_trend_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
+def volatility_trend_mean(spark: SparkSession, tables_dir: str,
+                          fact: DataFrame | None = None) -> DataFrame:
     """Per day, the mean of series volatilities over each series' 30 newest rows."""
-    return reports.volatility_trend(reports.daily_var(publish_fact(spark, tables_dir)),
+    return reports.volatility_trend(reports.daily_var(_fact(spark, tables_dir, fact)),
                                     lo=1, hi=reports.TREND_ROWS, mean=True)
 
 
-def var_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+def var_trend(spark: SparkSession, tables_dir: str,
+              fact: DataFrame | None = None) -> DataFrame:
     """Per day, total USD VaR over each series' 30 newest rows."""
-    return reports.var_trend(reports.daily_var(publish_fact(spark, tables_dir)))
+    return reports.var_trend(reports.daily_var(_fact(spark, tables_dir, fact)))
 
 
 # Reference SQL of the report datasets, used as their test oracle.

@@ -22,7 +22,8 @@ from tailrisk.operators import quality, reports, risk, series, upsert
 from tailrisk.plans.chain_sql import CHAIN_CTES, FACT_SELECT
 from tailrisk.session import new_work_dir
 from tailrisk.sources import tables
-from tailrisk.sources.sinks import materialize
+from tailrisk.sources.sinks import (materialize, new_version, publish_version,
+                                    published_table)
 
 
 def _checked_returns(bars: DataFrame) -> DataFrame:
@@ -51,24 +52,30 @@ def publish_returns(bars: DataFrame, returns_path: str) -> DataFrame:
         kept.unpersist()
 
 
-def publish_returns_and_fact(bars: DataFrame, positions: DataFrame, returns_path: str,
-                             fact_path: str, start: str | dt.date = risk.DEFAULT_START,
+def publish_returns_and_fact(bars: DataFrame, positions: DataFrame, warehouse: str,
+                             start: str | dt.date = risk.DEFAULT_START,
                              series_keys: tuple[str, ...] = ("currency_pair",)) -> DataFrame:
-    """Current bars and positions to the published returns and fact.
+    """Current bars and positions to ``returns`` and ``fact``, published
+    together in ``warehouse``.
 
     Raises ``ExpectationFailed`` and writes nothing when a return is
-    implausible. The fact's quantiles are computed from the same persisted
+    implausible. Readers keep the earlier tables until both are complete. The fact's quantiles are computed from the same persisted
     rows that were published as returns; those rows are already partitioned
     by pair and sorted by date, so the quantile window needs no further
     shuffle or sort. Returns the stored fact.
     """
+    warehouse = warehouse.rstrip("/")
+    version = new_version(warehouse)
     kept = _checked_returns(bars)
     try:
-        materialize(series.returns_table(kept), returns_path, schema=schemas.RETURNS)
-        fact = risk.var_fact(positions, kept, start=start, series_keys=series_keys)
-        return materialize(fact.select(*schemas.FACT_COLUMNS), fact_path, schema=schemas.FACT)
+        materialize(series.returns_table(kept), f"{version}/returns", schema=schemas.RETURNS)
+        fact = materialize(
+            risk.var_fact(positions, kept, start=start, series_keys=series_keys)
+            .select(*schemas.FACT_COLUMNS), f"{version}/fact", schema=schemas.FACT)
     finally:
         kept.unpersist()
+    publish_version(bars.sparkSession, warehouse, version)
+    return fact
 
 
 def fact_inputs(landed_rates: DataFrame, landed_positions: DataFrame,
@@ -92,8 +99,7 @@ def publish_fact_from(spark: SparkSession, landed_rates: DataFrame, landed_posit
     """Landed rate and position rows to ``returns`` and ``fact`` below
     ``warehouse``; returns the stored fact."""
     bars, positions, keys = fact_inputs(landed_rates, landed_positions, desk_keyed)
-    return publish_returns_and_fact(bars, positions, f"{warehouse}/returns",
-                                    f"{warehouse}/fact", start, keys)
+    return publish_returns_and_fact(bars, positions, warehouse, start, keys)
 
 
 def publish_fact(spark: SparkSession, tables_dir: str, warehouse: str | None = None,
@@ -123,7 +129,7 @@ def var_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     published 95% VaR, with Kupiec's likelihood-ratio statistic."""
     warehouse = new_work_dir(spark, "backtest")
     fact = publish_fact(spark, tables_dir, warehouse)
-    returns = spark.read.schema(schemas.RETURNS).parquet(f"{warehouse}/returns")
+    returns = published_table(spark, warehouse, "returns", schemas.RETURNS)
     return backtest.var_backtest(fact, returns)
 
 

@@ -3,7 +3,7 @@
 Jobs that publish tables (returns, fact, streaming state) write below one work
 folder. On a cluster that folder is the shared location named by
 ``spark.checkpoint.dir``; it is read from the session and never invented there.
-Only when the setting is absent (a local run or a test) is a fresh local
+Only when the setting is absent in a local run or a test is a fresh local
 folder created and registered as the session's checkpoint folder.
 """
 
@@ -48,8 +48,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and published tables.
 
     Uses ``spark.checkpoint.dir`` (or a folder already set with
-    ``setCheckpointDir``). If neither is set, a new local folder is created
-    and registered, which is only suitable for single-machine runs.
+    ``setCheckpointDir``). If neither is set, a local session gets a new
+    local folder; on a cluster, where executors would not share it, this is
+    an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -58,6 +59,8 @@ def checkpoint_root(spark: SparkSession) -> str:
             # setCheckpointDir adds a random child folder; its parent is the root.
             root = current.rsplit("/", 1)[0]
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="tailrisk-")
         spark.conf.set("spark.checkpoint.dir", root)
     if not spark.sparkContext.getCheckpointDir():

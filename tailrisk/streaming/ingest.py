@@ -20,14 +20,18 @@ Two landing formats are supported:
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
+from threading import Event
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import (DataStreamReader, StreamingQuery,
+                                   StreamingQueryListener)
 
 from tailrisk import schemas
+from tailrisk.functions.json_text import object_fields, object_lists
 from tailrisk.sources.landing import with_file_lineage
 from tailrisk.operators.quality import (position_ingest_rules, rate_ingest_rules,
                                         expect_warn)
@@ -57,7 +61,7 @@ def _drifted_bars(text: Column, parsed_results: Column) -> Column:
     """Drifted fields inside individual bars, as entries ``results[i]`` ->
     JSON text of that bar's drifted fields; an empty map when there are
     none."""
-    raw_bars = F.from_json(text, "struct<results: array<map<string,string>>>")["results"]
+    raw_bars = object_lists(text, "results")
     per_bar = F.zip_with(raw_bars, parsed_results,
                          lambda m, p: _drifted(m, p, schemas.BAR))
     entries = F.transform(per_bar, lambda m, i: F.struct(
@@ -71,13 +75,15 @@ def _rescued(text: Column, parsed: Column, declared: T.StructType,
              nested: Column | None = None) -> Column:
     """JSON text of the top-level fields of ``text`` that are unknown to
     ``declared`` or whose value did not parse to the declared type (plus
-    ``nested`` entries); null when there are none."""
-    raw = F.from_json(text, "map<string,string>")
+    ``nested`` entries); null when there are none. Text that is no JSON
+    object, such as a truncated line, is kept as it came."""
+    raw = object_fields(text)
     extra = _drifted(raw, parsed, declared)
     if nested is not None:
         extra = F.map_concat(F.coalesce(extra, F.create_map().cast("map<string,string>")),
                              nested)
-    return F.when(F.size(extra) > 0, F.to_json(extra))
+    return (F.when(raw.isNull() & (F.trim(text) != ""), text)
+            .when(F.size(extra) > 0, F.to_json(extra)))
 
 
 # File-source options callers may want on large landing folders, for example
@@ -86,8 +92,9 @@ def _rescued(text: Column, parsed: Column, declared: T.StructType,
 SourceOptions = dict[str, str]
 
 
-def _reader(spark: SparkSession, max_files_per_trigger: int | None,
-            options: SourceOptions | None = None):
+def file_stream(spark: SparkSession, max_files_per_trigger: int | None,
+                options: SourceOptions | None = None) -> DataStreamReader:
+    """A stream reader that takes at most so many files per micro-batch."""
     reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -100,7 +107,7 @@ def read_rate_landing(spark: SparkSession, path: str, fmt: str = "json",
                       max_files_per_trigger: int | None = None,
                       options: SourceOptions | None = None) -> DataFrame:
     """Streaming rows of the raw rates table from a landing path or glob."""
-    reader = _reader(spark, max_files_per_trigger, options)
+    reader = file_stream(spark, max_files_per_trigger, options)
     if fmt == "table":
         landed = reader.schema(schemas.LANDED_RATES).parquet(path)
         return landed.select(*RAW_RATE_COLUMNS)
@@ -120,7 +127,7 @@ def read_position_landing(spark: SparkSession, path: str, fmt: str = "json",
                           options: SourceOptions | None = None) -> DataFrame:
     """Streaming rows of the raw positions table from a landing path or glob
     (``generated_at`` dropped)."""
-    reader = _reader(spark, max_files_per_trigger, options)
+    reader = file_stream(spark, max_files_per_trigger, options)
     if fmt == "table":
         landed = reader.schema(schemas.LANDED_POSITIONS).parquet(path)
         return landed.select(*RAW_POSITION_COLUMNS)
@@ -135,15 +142,12 @@ def read_position_landing(spark: SparkSession, path: str, fmt: str = "json",
         _rescued(F.col("value"), F.col("row"), schemas.POSITION_LINE).alias("rescued_data"))
 
 
-def start_append(stream: DataFrame, table_path: str, checkpoint: str,
-                 partition_by: Sequence[str] = ()) -> StreamingQuery:
+def start_append(stream: DataFrame, table_path: str, checkpoint: str) -> StreamingQuery:
     """Starts appending a stream to a Parquet table; the query processes what
     is available now and then stops by itself."""
-    writer = (stream.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint).trigger(availableNow=True))
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    return writer.start(table_path)
+    return (stream.writeStream.format("parquet").outputMode("append")
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True)
+            .start(table_path))
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:
@@ -161,29 +165,43 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
         raise errors[0]
 
 
-def run_append(stream: DataFrame, table_path: str, checkpoint: str,
-               partition_by: Sequence[str] = ()) -> StreamingQuery:
-    """Appends a stream to a Parquet table, processing what is available now,
-    and waits for it to stop."""
-    query = start_append(stream, table_path, checkpoint, partition_by)
-    query.awaitTermination()
-    return query
+class RuleCounts(StreamingQueryListener):
+    """Adds up the warn-rule counts of streams as their batches finish, however
+    many batches a run takes. Streams started inside the context are counted."""
 
+    def __init__(self, spark: SparkSession):
+        self._streams = spark.streams
+        self._totals: dict[str, Counter] = {}
+        self._ended: dict[str, Event] = {}
 
-def observed_counts(query: StreamingQuery, name: str) -> dict[str, int]:
-    """Sums a named observation over the batches of a finished run."""
-    totals: dict[str, int] = {}
-    for progress in query.recentProgress:
-        observed = getattr(progress, "observedMetrics", None)
-        if observed is None:
-            observed = progress.get("observedMetrics") or {}
-        metrics = observed.get(name)
-        if metrics is None:
-            continue
-        items = metrics.asDict() if hasattr(metrics, "asDict") else dict(metrics)
-        for key, value in items.items():
-            totals[key] = totals.get(key, 0) + int(value or 0)
-    return totals
+    def __enter__(self) -> RuleCounts:
+        self._streams.addListener(self)
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self._streams.removeListener(self)
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        total = self._totals.setdefault(str(event.progress.runId), Counter())
+        for metrics in event.progress.observedMetrics.values():
+            total.update({key: int(value or 0) for key, value in metrics.asDict().items()})
+
+    def onQueryTerminated(self, event) -> None:
+        self._ended.setdefault(str(event.runId), Event()).set()
+
+    def of(self, query: StreamingQuery, patience: float = 300) -> dict[str, int]:
+        """The counts of a stream that has stopped. Its last events may still
+        be on their way for up to ``patience`` seconds."""
+        run = str(query.runId)
+        if not self._ended.setdefault(run, Event()).wait(patience):
+            raise TimeoutError(f"no end of stream {run} was reported")
+        return dict(self._totals.get(run, {}))
 
 
 RATE_RULES_NAME = "rate_ingest_rules"
@@ -204,22 +222,21 @@ def start_position_ingest(spark: SparkSession, landing: str, table_path: str,
                           checkpoint: str, fmt: str = "json",
                           max_files_per_trigger: int | None = None,
                           options: SourceOptions | None = None) -> StreamingQuery:
-    """Starts appending new position rows to the raw positions table,
-    partitioned by the month of the position date."""
+    """Starts appending new position rows to the raw positions table."""
     reader = read_position_landing(spark, landing, fmt, max_files_per_trigger, options)
     observed = expect_warn(reader, position_ingest_rules(), POSITION_RULES_NAME)
-    with_month = observed.withColumn("date_month", F.date_format("date", "yyyy-MM"))
-    return start_append(with_month, table_path, checkpoint, partition_by=("date_month",))
+    return start_append(observed, table_path, checkpoint)
 
 
 def ingest_rates(spark: SparkSession, landing: str, table_path: str, checkpoint: str,
                  fmt: str = "json", max_files_per_trigger: int | None = None) -> dict[str, int]:
     """Appends new rate documents to the raw rates table; returns this run's
     warn-rule counts (``valid_ticker``, ``valid_results``, ``total_rows``)."""
-    query = start_rate_ingest(spark, landing, table_path, checkpoint, fmt,
-                              max_files_per_trigger)
-    query.awaitTermination()
-    return observed_counts(query, RATE_RULES_NAME)
+    with RuleCounts(spark) as rules:
+        query = start_rate_ingest(spark, landing, table_path, checkpoint, fmt,
+                                  max_files_per_trigger)
+        query.awaitTermination()
+        return rules.of(query)
 
 
 def ingest_positions(spark: SparkSession, landing: str, table_path: str, checkpoint: str,
@@ -227,7 +244,8 @@ def ingest_positions(spark: SparkSession, landing: str, table_path: str, checkpo
                      ) -> dict[str, int]:
     """Appends new position rows to the raw positions table; returns this
     run's warn-rule counts."""
-    query = start_position_ingest(spark, landing, table_path, checkpoint, fmt,
-                                  max_files_per_trigger)
-    query.awaitTermination()
-    return observed_counts(query, POSITION_RULES_NAME)
+    with RuleCounts(spark) as rules:
+        query = start_position_ingest(spark, landing, table_path, checkpoint, fmt,
+                                      max_files_per_trigger)
+        query.awaitTermination()
+        return rules.of(query)

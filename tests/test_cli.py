@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import pytest
+
 from tailrisk import cli
+from tailrisk.streaming.refresh import published_fact
 
 
 def test_every_named_job_is_listed():
@@ -41,5 +44,18 @@ def test_refresh_command_runs_the_chain(spark, tmp_path, capsys):
                      "--warehouse", warehouse], spark=spark) == 0
     counts = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
     assert counts["rates"]["total_rows"] == 1 and counts["positions"]["total_rows"] == 6
-    fact = spark.read.parquet(f"{warehouse}/fact")
+    fact = published_fact(spark, warehouse)
     assert fact.count() == 6
+
+    # Reports read the published fact, not the landed rows.
+    report = named_report(spark, warehouse)
+    assert {f.rsplit("/", 2)[-2] for f in report.inputFiles()} == {"fact"}
+    output = str(tmp_path / "report")
+    assert cli.main(["report", "current_var", warehouse, "--output", output], spark=spark) == 0
+    assert spark.read.parquet(output).collect() == report.collect()
+    with pytest.raises(SystemExit):
+        cli.main(["report", "stale_pairs", warehouse], spark=spark)
+
+
+def named_report(spark, warehouse):
+    return cli.named_jobs()["current_var"](spark, "", fact=published_fact(spark, warehouse))

@@ -9,6 +9,7 @@ import time
 
 from pyspark.sql import functions as F
 
+from tailrisk.operators.ingest_audit import rescued_fields
 from tailrisk.streaming.ingest import ingest_positions, ingest_rates
 
 
@@ -166,3 +167,22 @@ def test_exported_positions_round_trip_through_json_ingest(spark, tmp_path):
     again = upsert_positions(spark.read.parquet(table).drop("date_month"))
     keep = ["date", "currency_pair", "desk", "direction", "position_size"]
     assert sorted(again.select(keep).collect()) == sorted(current.select(keep).collect())
+
+
+def test_unreadable_text_and_long_numbers_are_kept(spark, tmp_path):
+    """Made-up truncated input, and a number with more digits than a double has."""
+    rates, positions = tmp_path / "cut_rates", tmp_path / "cut_positions"
+    rates.mkdir()
+    positions.mkdir()
+    document, line = '{"ticker": "C:EURUSD", "results": [{"t": 17', '{"date": "2025-01-02", "curr'
+    number = "12345678901234567.123456789"
+    (rates / "EURUSD.json").write_text(document)
+    (positions / "p.json").write_text(f'{line}\n{{"date": "2025-01-02", "limit": {number}}}\n')
+    ingest_rates(spark, str(rates), str(tmp_path / "r"), str(tmp_path / "rc"))
+    ingest_positions(spark, str(positions), str(tmp_path / "p"), str(tmp_path / "pc"))
+    raw_rates, raw_positions = spark.read.parquet(str(tmp_path / "r")), spark.read.parquet(str(tmp_path / "p"))
+    assert [r.rescued_data for r in raw_rates.collect()] == [document]
+    assert {r.rescued_data for r in raw_positions.collect()} == {line, f'{{"limit":"{number}"}}'}
+    fields = rescued_fields(raw_rates, raw_positions.unionByName(
+        raw_positions.limit(1).withColumn("rescued_data", F.lit(f'{{"limit": {number}}}'))))
+    assert [(r.field, r.value) for r in fields.collect()] == [("limit", number)] * 2

@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 
 from tailrisk import schemas
 from tailrisk.operators.quality import ExpectationFailed
+from tailrisk.plans import risk_jobs
 from tailrisk.plans.risk_jobs import publish_fact_from
+from tailrisk.sources.sinks import published_table
 from tailrisk.streaming import refresh as chain
+from tailrisk.streaming.ingest import ingest_positions
 
 START = "2025-01-05"
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
@@ -112,12 +115,12 @@ def test_runs_with_late_corrections_equal_one_batch(spark, landing, tmp_path):
     assert spark.read.parquet(wh.raw_rates).count() == raw_count
 
     # An implausible close fails the run and leaves the published tables intact.
-    before_returns = spark.read.parquet(wh.returns).count()
+    before_returns = published_table(spark, warehouse, "returns").count()
     _rate_file(rates, "EURUSD", [20], t2 + 86_400, bump=0.5)
     with pytest.raises(ExpectationFailed):
         chain.refresh(spark, rates, positions, warehouse, start=START)
     assert _rows(chain.published_fact(spark, warehouse)) == fact_rows
-    assert spark.read.parquet(wh.returns).count() == before_returns
+    assert published_table(spark, warehouse, "returns").count() == before_returns
 
 
 def test_replayed_batch_reuses_its_merge(spark, tmp_path):
@@ -164,3 +167,97 @@ def test_desk_keyed_refresh_equals_batch(spark, landing, tmp_path):
     rows = _rows(fact)
     assert rows == _rows(batch)
     assert {r[2] for r in rows} == {"spot", "options"}
+
+
+def test_two_bars_for_one_date_equal_the_batch(spark, landing, tmp_path):
+    """One made-up document holds two closes for a day; the greater one counts,
+    however the rows arrive."""
+    rates, positions, warehouse = landing
+    t1 = 1_736_000_000
+    for first, last, opened in ((0, 8, 9.0), (8, 14, 0.5)):
+        bars = [{"t": _ms(D0 + dt.timedelta(days=i)), "c": _close("EURUSD", i)} for i in range(first, last)]
+        repeated = {**bars[3], "o": opened, "c": bars[3]["c"] + 0.01}
+        # The first columns of the two bars order them the other way round.
+        bars[3]["o"], bars[3]["h"] = 10.0, 10.0
+        path = os.path.join(rates, f"EURUSD_{first}.json")
+        with open(path, "w") as fh:
+            json.dump({"ticker": "C:EURUSD", "results": [repeated, *bars]}, fh)
+        os.utime(path, (t1 + first, t1 + first))
+        _position_file(positions, f"{first}.json", _positions(range(first, last)), t1 + first)
+        chain.refresh(spark, rates, positions, warehouse, start=START)
+        wh = chain.Warehouse(warehouse)
+        batch = publish_fact_from(spark, spark.read.parquet(wh.raw_rates),
+                                  spark.read.parquet(wh.raw_positions),
+                                  str(tmp_path / f"batch{first}"), start=START)
+        rows = _rows(chain.published_fact(spark, warehouse))
+        assert rows and rows == _rows(batch)
+
+
+def test_failed_fact_write_leaves_both_earlier_tables(spark, tmp_path, monkeypatch):
+    from helpers import positions_df
+
+    t = dt.datetime(2025, 1, 20, 5, 0)
+    warehouse = str(tmp_path / "warehouse")
+
+    def publish(days):
+        bars = spark.createDataFrame(
+            [(D0 + dt.timedelta(days=i), "EURUSD", _close("EURUSD", i), t, "f") for i in range(days)],
+            "date date, currency_pair string, close double, ingestion_time timestamp, source_file string")
+        positions = positions_df(spark, [(D0 + dt.timedelta(days=i), "EURUSD", "spot", "LONG", 1.0, t)
+                                         for i in range(days)])
+        return risk_jobs.publish_returns_and_fact(bars, positions, warehouse, START)
+
+    def tables():
+        return [sorted(map(tuple, published_table(spark, warehouse, name).collect()), key=str)
+                for name in ("returns", "fact")]
+
+    publish(10)
+    before = tables()
+    assert all(before)
+    write = risk_jobs.materialize
+
+    def stops_at_fact(df, path, **options):
+        if path.endswith("/fact"):
+            write(df.limit(1), path, **options)
+            raise OSError("made-up failure part way through the write")
+        return write(df, path, **options)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(risk_jobs, "materialize", stops_at_fact)
+        with pytest.raises(OSError):
+            publish(15)
+    assert tables() == before
+    publish(15)
+    assert [len(rows) for rows in tables()] > [len(rows) for rows in before]
+
+
+def test_file_limit_bounds_every_stage(spark, landing):
+    rates, positions, warehouse = landing
+    t1 = 1_736_000_000
+    for part in range(3):
+        days = list(range(part * 4, part * 4 + 4))
+        _rate_file(rates, "EURUSD", days, t1 + part)
+        _position_file(positions, f"{part}.json", _positions(days), t1 + part)
+    chain.refresh(spark, rates, positions, warehouse, start=START, max_files_per_trigger=1)
+    wh = chain.Warehouse(warehouse)
+    for stage in ("stage_bars", "upsert_bars", "upsert_positions"):
+        batches = [name for name in os.listdir(f"{wh.checkpoint(stage)}/commits") if name.isdigit()]
+        assert len(batches) >= 3, stage
+    for table in (wh.current_bars, wh.current_positions):
+        assert len(spark.read.parquet(table).inputFiles()) == 1  # all rows are of one month
+
+
+def test_rule_counts_cover_all_batches(spark, landing):
+    """More batches than the session keeps progress reports of."""
+    _, positions, warehouse = landing
+    for i in range(6):
+        _position_file(positions, f"{i}.json", [(D0, None if i % 2 else "EURUSD", "spot", "LONG", 1.0)],
+                       1_736_000_000 + i)
+    setting = "spark.sql.streaming.numRecentProgressUpdates"
+    spark.conf.set(setting, "2")
+    try:
+        counts = ingest_positions(spark, positions, f"{warehouse}/raw", f"{warehouse}/checkpoint",
+                                  max_files_per_trigger=1)
+    finally:
+        spark.conf.unset(setting)
+    assert counts["total_rows"] == 6 and counts["currency_pair_not_null"] == 3
