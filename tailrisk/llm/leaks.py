@@ -1,10 +1,10 @@
 """Benchmark items found in training text, also where they were edited.
 
-Short word runs of the items are looked up in every document. Each item keeps
-the rarer half of its runs as seeds, counted over all documents, so common
-phrases start no search. Around each seed the document is aligned with the item
-(Smith-Waterman over words), which scores copies with changed, missing or added
-words.
+Short word runs of the items are looked up in every document. Wherever a
+document shares one with an item, the two are aligned (Smith-Waterman over
+words), which scores copies with changed, missing or added words. Places that
+hold too few of the item's words to reach the wanted score are left out first,
+so common phrases cost little.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tailrisk.llm.common import digest, stored, table, text_of
@@ -22,7 +22,6 @@ from tailrisk.llm.membership import broadcast_members, may_contain
 from tailrisk.llm.words import hash_words, text_batches, window_hashes
 
 SEED_WORDS = 3
-LEAST_SEEDS = 8
 MATCH, MISMATCH, GAP = 2, -1, -1
 
 
@@ -84,14 +83,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, min_score: float = 0.5, text:
     whole = docs.withColumn("_text", digest(text_of(text)))
     hits = stored(whole.select("_text.a", "_text.b", F.col(text).alias("text"))
                   .mapInArrow(document_runs, "a long, b long, place long, seed long"), "leaks")
-    found = hits.groupBy("seed").agg(F.count("*").alias("n"))
-    by_item = Window.partitionBy("item", "text")
-    seeds = (runs.join(found, "seed")
-             .withColumn("rank", F.row_number().over(by_item.orderBy("n", "seed", "item_place")))
-             .withColumn("all", F.count("*").over(by_item))
-             .where(F.col("rank") <= F.greatest(F.lit(LEAST_SEEDS), F.col("all") / 2)))
     # Where the item would begin, in steps of 32 words.
-    places = (hits.join(seeds, "seed")
+    places = (hits.join(runs, "seed")
               .select("a", "b", "item", F.col("text").alias("item_text"),
                       F.floor((F.col("place") - F.col("item_place")) / 32).alias("step")).distinct()
               .groupBy("a", "b").agg(F.collect_list(F.struct("item", "item_text", "step")).alias("_places")))
@@ -104,7 +97,10 @@ def find_leaks(docs: DataFrame, items: DataFrame, min_score: float = 0.5, text:
             for place in wanted:
                 item = hash_words([place["item_text"].encode()])[0]
                 first = max(0, 32 * place["step"] - 16)
-                share, end = align(item, words[first:32 * place["step"] + 64 + len(item) * 5 // 4])
+                part = words[first:32 * place["step"] + 64 + len(item) * 5 // 4]
+                if np.isin(item, part).mean() < min_score:  # no alignment scores more than this share
+                    continue
+                share, end = align(item, part)
                 if share >= max(min_score, best.get(place["item"], (0, 0))[0]):
                     best[place["item"]] = (share, first + end)
             out.append([{"item": k, "score": s, "end_word": e} for k, (s, e) in best.items()])

@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tailrisk.llm import lines, mixture, near_duplicates, pages, passages, sketches, toxicity
+from tailrisk.llm import leaks, lines, mixture, near_duplicates, pages, passages, sketches, toxicity
 from pyspark.sql import functions as F
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_lines string"
@@ -126,3 +126,12 @@ def test_likeness_counts_shared_pieces(spark):
     pairs = rows.select("id", F.array(F.struct(F.lit("p").alias("pair"), sketches.pieces(F.col("one")).alias("left"),
                                                sketches.pieces(F.col("other")).alias("right"))).alias("pairs"))
     assert {r.id: round(r.likeness, 3) for r in sketches.likeness(pairs, "id").collect()} == {1: 0.6, 2: 1.0, 3: 1.0}
+
+
+def test_many_equally_edited_copies_of_an_item_are_found(spark):
+    item = [f"w{i}" for i in range(36)]
+    edited = [f"x{i}" if i % 6 == 3 else word for i, word in enumerate(item)]
+    texts = [" ".join(item)] + [f"own{i} " + " ".join(edited) for i in range(20)] + ["w0 w1 w2 and nothing else"]
+    items = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    found = {r.doc_id: r.score for r in leaks.find_leaks(_docs(spark, texts), items).collect()}
+    assert found == {0: 1.0, **{i: 0.75 for i in range(1, 21)}}
