@@ -23,7 +23,6 @@ from tailrisk.llm.words import PIECE_BYTES, text_batches
 
 ORDER = 4
 DISCOUNT = 0.75
-MOST_GRAMS = 2_000_000   # kept over all languages, the most frequent ones
 CALIBRATION_ROWS = 500   # of each language
 UNKNOWN = "und"
 
@@ -110,7 +109,8 @@ class Languages:
 
 
 def fit(docs: DataFrame, text: str = "text", language: str = "lang") -> Languages:
-    """Models of all languages among the rows with a text and a language."""
+    """Models of all languages among the rows with a text and a language. They
+    keep every run, and must fit into the memory of the driver and each task."""
     known = docs.where(F.col(text).isNotNull() & F.col(language).isNotNull()).select(
         F.col(language).alias("language"), F.col(text).alias("text"))
 
@@ -124,9 +124,7 @@ def fit(docs: DataFrame, text: str = "text", language: str = "lang") -> Language
 
     grams = stored(known.mapInArrow(count, "language string, gram long, n long")
                    .groupBy("language", "gram").agg(F.sum("n").alias("n")), "languages")
-    if grams.count() > MOST_GRAMS:
-        grams = grams.orderBy(F.desc("n"), "language", "gram").limit(MOST_GRAMS)
-    rows = grams.toPandas()
+    rows = grams.toArrow().to_pandas()
     names = sorted(rows["language"].unique())
     models = [CharacterModel.build(own["gram"].to_numpy().view(np.uint64), own["n"].to_numpy())
               for own in (rows[rows["language"] == name] for name in names)]

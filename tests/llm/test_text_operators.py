@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tailrisk.llm import leaks, lines, mixture, near_duplicates, pages, passages, sketches, toxicity
+from tailrisk.llm import languages, leaks, lines, mixture, near_duplicates, pages, passages, sketches, toxicity
 from pyspark.sql import functions as F
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_lines string"
@@ -135,3 +135,12 @@ def test_many_equally_edited_copies_of_an_item_are_found(spark):
     items = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
     found = {r.doc_id: r.score for r in leaks.find_leaks(_docs(spark, texts), items).collect()}
     assert found == {0: 1.0, **{i: 0.75 for i in range(1, 21)}}
+
+
+def test_a_rare_language_keeps_its_runs_beside_a_large_one(spark):
+    letters = np.random.default_rng(1).integers(0x4E00, 0x9FA5, 2_100_000)
+    large = ["".join(map(chr, part)) for part in np.split(letters, 20)]
+    docs = spark.createDataFrame([("aa", t) for t in large] + [("zz", "quick brown fox")], "lang string, text string")
+    found = languages.fit(docs)
+    assert found.names == ["aa", "zz"]
+    assert sum(len(model.levels[0][0]) for model in found.models) > 2_000_000
