@@ -23,7 +23,6 @@ from tailrisk.llm.words import PIECE_BYTES, text_batches
 
 ORDER = 4
 DISCOUNT = 0.75
-CALIBRATION_ROWS = 500   # of each language
 UNKNOWN = "und"
 
 
@@ -108,9 +107,12 @@ class Languages:
         return bits, count
 
 
-def fit(docs: DataFrame, text: str = "text", language: str = "lang") -> Languages:
+def fit(docs: DataFrame, text: str = "text", language: str = "lang", deviations: float = 4.0) -> Languages:
     """Models of all languages among the rows with a text and a language. They
-    keep every run, and must fit into the memory of the driver and each task."""
+    keep every run, and must fit into the memory of the driver and each task.
+
+    A language's limit for rejection lies ``deviations`` standard deviations
+    above the mean bits per character of all its labelled texts."""
     known = docs.where(F.col(text).isNotNull() & F.col(language).isNotNull()).select(
         F.col(language).alias("language"), F.col(text).alias("text"))
 
@@ -129,11 +131,22 @@ def fit(docs: DataFrame, text: str = "text", language: str = "lang") -> Language
     models = [CharacterModel.build(own["gram"].to_numpy().view(np.uint64), own["n"].to_numpy())
               for own in (rows[rows["language"] == name] for name in names)]
     found = Languages(names, models, np.full(len(names), np.inf))
-    for number, name in enumerate(names):
-        sample = [row[0].encode() for row in known.where(F.col("language") == name).select("text")
-                  .limit(CALIBRATION_ROWS).collect()]
-        bits = found.entropies(sample)[0][:, number]
-        found.limits[number] = bits.mean() + 4 * bits.std() + 0.1
+    shared = docs.sparkSession.sparkContext.broadcast(found)
+
+    def own_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, texts in text_batches(batches, "text", 4 * PIECE_BYTES):
+            labels = np.array(batch.column(0).to_pylist())
+            for number, name in enumerate(shared.value.names):
+                own = [texts[i] for i in np.flatnonzero(labels == name)]
+                if own:
+                    bits, count = Languages([name], [shared.value.models[number]], np.zeros(1)).entropies(own)
+                    bits = bits[count > 0, 0]
+                    yield pa.RecordBatch.from_arrays([pa.array([name] * len(bits), pa.string()), pa.array(bits)],
+                                                     ["language", "bits"])
+
+    for name, mean, spread in (known.mapInArrow(own_bits, "language string, bits double").groupBy("language")
+                               .agg(F.avg("bits"), F.stddev_pop("bits")).collect()):
+        found.limits[names.index(name)] = mean + deviations * spread + 0.1
     return found
 
 

@@ -144,3 +144,11 @@ def test_a_rare_language_keeps_its_runs_beside_a_large_one(spark):
     found = languages.fit(docs)
     assert found.names == ["aa", "zz"]
     assert sum(len(model.levels[0][0]) for model in found.models) > 2_000_000
+
+
+def test_rejection_limits_count_all_labelled_texts(spark):
+    plain, other = "the cat sat on the mat", "quick zebras jump over dwarves"
+    docs = spark.createDataFrame([("en", plain)] * 600 + [("en", other)] * 60, "lang string, text string").coalesce(1)
+    found = languages.fit(docs, deviations=2)
+    bits = found.entropies([plain.encode()] * 600 + [other.encode()] * 60)[0][:, 0]
+    assert found.limits[0] == pytest.approx(bits.mean() + 2 * bits.std() + 0.1)
