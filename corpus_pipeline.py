@@ -21,9 +21,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Removes lines that ten or more documents share. A document of nothing
-    else is removed; one that had no text before stays."""
-    found = lines.drop_common_lines(docs)
+    """Removes lines that ten or more documents share, where near duplicates
+    count as one: the next stage keeps one of them, with its lines. A document
+    of nothing else is removed; one that had no text before stays."""
+    found = lines.drop_common_lines(docs, copies_once=True)
     return (found.where("n_dropped < n_lines")
             .withColumn("text", F.when(F.col("n_dropped") > 0, F.col("kept")).otherwise(F.col("text")))
             .withColumn("n_chars", F.when(F.col("n_dropped") > 0, F.length("kept").cast("long"))

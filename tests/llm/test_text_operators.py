@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+import corpus_pipeline
 from tailrisk.llm import languages, leaks, lines, mixture, near_duplicates, pages, passages, sketches, toxicity
 from pyspark.sql import functions as F
 
@@ -146,6 +147,17 @@ def test_a_rare_language_keeps_its_runs_beside_a_large_one(spark):
     assert sum(len(model.levels[0][0]) for model in found.models) > 2_000_000
 
 
+def test_copies_of_one_document_keep_their_lines(spark):
+    body = [" ".join(f"w{line}x{i}" for i in range(20)) for line in range(5)]
+    exact = ["\n".join(body).upper()] * 12
+    edited = ["\n".join([f"copy {i}", *(line.replace("w", "v") for line in body)]) for i in range(12)]
+    others = [f"own text {'abcdefghijkl'[i] * 9} of page {i}\nall rights reserved" for i in range(12)]
+    docs = _docs(spark, exact + edited + others).withColumn("n_chars", F.length("text").cast("long"))
+    kept = {r.doc_id: r.text for r in corpus_pipeline.drop_common_lines(spark, docs, "").collect()}
+    assert [kept.get(i) for i in range(24)] == exact + edited
+    assert [kept[i] for i in range(24, 36)] == [text.split("\n")[0] for text in others]
+
+
 def test_rejection_limits_count_all_labelled_texts(spark):
     plain, other = "the cat sat on the mat", "quick zebras jump over dwarves"
     docs = spark.createDataFrame([("en", plain)] * 600 + [("en", other)] * 60, "lang string, text string").coalesce(1)
