@@ -18,7 +18,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tailrisk.plans import audit_jobs, ingest_jobs, report_jobs, risk_jobs
+from tailrisk.plans import audit_jobs, file_jobs, ingest_jobs, report_jobs, risk_jobs
 from tailrisk.streaming.refresh import published_fact, refresh
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -39,7 +39,7 @@ def _is_job(fn: object) -> bool:
 def named_jobs() -> dict[str, Job]:
     """Every job of the form ``job(spark, tables_dir) -> DataFrame``."""
     jobs: dict[str, Job] = {}
-    for module in (audit_jobs, report_jobs, risk_jobs, ingest_jobs):
+    for module in (audit_jobs, report_jobs, risk_jobs, ingest_jobs, file_jobs):
         for name in dir(module):
             fn = getattr(module, name)
             if (not name.startswith("_") and inspect.isfunction(fn)

@@ -203,3 +203,33 @@ def fetch_ranges_per_pair(instruments: DataFrame, bars: DataFrame,
     return instruments.join(own, "currency_pair", "left").select(
         "currency_pair", F.coalesce("_latest", "listed_on").alias("from_date"),
         today.cast("date").alias("to_date"))
+
+
+SATURDAY = 7
+
+
+def backfill_ranges(instruments: DataFrame, bar_dates: DataFrame) -> DataFrame:
+    """Per configured pair, the runs of expected dates without a bar.
+
+    Dates are expected from the pair's listing through the latest bar date of the
+    whole table, on the weekdays on which the pair ever has a bar (for a pair
+    without any, on every day but Saturday). Only a held date ends a run, so one
+    range spans a weekend.
+    """
+    last = bar_dates.select(F.max("date")).scalar()
+    held = bar_dates.select(*KEY).distinct()
+    weekdays = held.groupBy("currency_pair").agg(
+        F.collect_set(F.dayofweek("date")).alias("_weekdays"))
+    calendar = (instruments.where(F.col("listed_on") <= last)
+                .join(weekdays, "currency_pair", "left")
+                .select("currency_pair", "_weekdays",
+                        F.explode(F.sequence("listed_on", last)).alias("date")))
+    weekday = F.dayofweek("date")
+    expected = calendar.where(F.coalesce(F.array_contains("_weekdays", weekday),
+                                         weekday != SATURDAY))
+    marked = expected.join(held.withColumn("_held", F.lit(1)), KEY, "left")
+    so_far = Window.partitionBy("currency_pair").orderBy("date")
+    runs = marked.withColumn("_run", F.count("_held").over(so_far)).where(F.col("_held").isNull())
+    return runs.groupBy("currency_pair", "_run").agg(
+        F.min("date").alias("from_date"), F.max("date").alias("to_date"),
+        F.count(F.lit(1)).alias("missing_days")).drop("_run")

@@ -65,3 +65,12 @@ def stage_closes(raw: DataFrame) -> DataFrame:
         ticker_to_pair(F.col("ticker")).alias("currency_pair"),
         F.col("bar.c").cast(schemas.PRICE).alias("close"),
         "source_file", "ingestion_time")
+
+
+def bar_dates(raw: DataFrame) -> DataFrame:
+    """Date and pair of every delivered bar that the current-state table can hold.
+    Reads no bar field but the time; repeated deliveries repeat a row."""
+    dates = raw.select(ticker_to_pair(F.col("ticker")).alias("currency_pair"),
+                       F.explode("results.t").alias("t"))
+    return dates.select(epoch_ms_to_date("t").alias("date"), "currency_pair").where(
+        F.col("date").isNotNull() & F.col("currency_pair").isNotNull())

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tailrisk.functions.dates import to_day
 from tailrisk.functions.risk import change_label, stress_term
+from tailrisk.schemas import MONTH
 
 STRESS_SHOCK = 0.01
 TREND_ROWS = 30
@@ -26,7 +27,10 @@ def latest_date(fact: DataFrame) -> Column:
 
 
 def latest_snapshot(fact: DataFrame) -> DataFrame:
-    """Fact rows on the table-wide latest date; a lagging pair is absent."""
+    """Fact rows on the table-wide latest date; a lagging pair is absent. Of a
+    fact stored by month, only the latest month is read."""
+    if MONTH in fact.columns:
+        fact = fact.where(F.col(MONTH) == fact.select(F.max(MONTH)).scalar())
     return fact.where(F.col("date") == latest_date(fact))
 
 

@@ -33,7 +33,8 @@ def series_window(keys: Sequence[str] = ("currency_pair",), order: str = "date")
     return Window.partitionBy(*keys).orderBy(order)
 
 
-def return_candidates(bars: DataFrame) -> DataFrame:
+def return_candidates(bars: DataFrame,
+                      keys: Sequence[str] = ("currency_pair",)) -> DataFrame:
     """Every current bar with its previous close and simple return.
 
     ``prev_close_rate`` is the close of the pair's previous bar however many
@@ -41,10 +42,11 @@ def return_candidates(bars: DataFrame) -> DataFrame:
     close / previous - 1 as decimal(18,16), null when either close is null or
     the previous is 0. ``return_ratio`` keeps the unrounded value for the
     rules; from 100 on it does not fit ``daily_return``, which is null then.
+    ``keys`` tell several series of a pair apart.
     """
-    w = series_window()
+    w = series_window(keys)
     cand = bars.select(
-        "date", "currency_pair",
+        "date", *keys,
         F.col("close").cast(schemas.PRICE).alias("close_rate"),
         F.lag("close").over(w).cast(schemas.PRICE).alias("prev_close_rate"),
     )

@@ -10,10 +10,16 @@ from tailrisk.plans.chain_sql import CHAIN_CTES
 from tailrisk.sources import tables
 
 
+def _positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current positions with the fields that the audits look at."""
+    return current_state.upsert_positions(spark, tables_dir,
+                                          columns=["desk", "direction", "position_size"])
+
+
 def unmatched_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Positions from the start date that get no fact row, and why (no bar, or no kept return)."""
-    return audits.unmatched_positions(current_state.upsert_positions(spark, tables_dir),
-                                      current_state.upsert_rate_bars(spark, tables_dir))
+    return audits.unmatched_positions(_positions(spark, tables_dir),
+                                      current_state.current_closes(spark, tables_dir))
 
 
 def desk_key_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -24,12 +30,12 @@ def desk_key_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cross_pair_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current positions whose pair neither starts nor ends with USD (their dollar VaR is mis-
     valued)."""
-    return audits.cross_pair_positions(current_state.upsert_positions(spark, tables_dir))
+    return audits.cross_pair_positions(_positions(spark, tables_dir))
 
 
 def stale_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs whose latest bar lags the table-wide latest date, and by how many days."""
-    return audits.stale_pairs(current_state.upsert_rate_bars(spark, tables_dir))
+    return audits.stale_pairs(current_state.bar_dates(spark, tables_dir))
 
 
 def rate_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -50,23 +56,23 @@ def duplicate_position_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def instruments_without_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Configured pairs with no stored bar."""
     return audits.instruments_without_bars(tables.instruments(spark, tables_dir),
-                                           current_state.upsert_rate_bars(spark, tables_dir))
+                                           current_state.bar_dates(spark, tables_dir))
 
 
 def invalid_directions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current positions whose direction is not exactly LONG, SHORT or FLAT (they get zero VaR)."""
-    return audits.invalid_directions(current_state.upsert_positions(spark, tables_dir))
+    return audits.invalid_directions(_positions(spark, tables_dir))
 
 
 def suspect_position_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current positions with a negative, non-zero flat, or missing size."""
-    return audits.suspect_position_sizes(current_state.upsert_positions(spark, tables_dir))
+    return audits.suspect_position_sizes(_positions(spark, tables_dir))
 
 
 def oversized_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current positions more than 100 times their pair's configured base
     size, likely units errors that would inflate VaR a hundredfold."""
-    return audits.oversized_positions(current_state.upsert_positions(spark, tables_dir),
+    return audits.oversized_positions(_positions(spark, tables_dir),
                                       tables.instruments(spark, tables_dir))
 
 
@@ -83,24 +89,30 @@ def offgrid_bar_times(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pair_bar_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per pair: span, bar count, Sunday bars, null closes and largest gap of current bars."""
-    return audits.pair_bar_coverage(current_state.upsert_rate_bars(spark, tables_dir))
+    return audits.pair_bar_coverage(current_state.current_closes(spark, tables_dir))
 
 
 def rate_high_water_mark(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The latest bar date in the current rates table."""
-    return audits.high_water_mark(current_state.upsert_rate_bars(spark, tables_dir))
+    return audits.high_water_mark(current_state.bar_dates(spark, tables_dir))
 
 
 def fetch_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per configured pair, the dates to fetch: table-wide high-water mark through today."""
     return audits.fetch_ranges(tables.instruments(spark, tables_dir),
-                               current_state.upsert_rate_bars(spark, tables_dir))
+                               current_state.bar_dates(spark, tables_dir))
 
 
 def fetch_ranges_per_pair(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per configured pair, the dates to fetch from its own high-water mark (or listing date)."""
     return audits.fetch_ranges_per_pair(tables.instruments(spark, tables_dir),
-                                        current_state.upsert_rate_bars(spark, tables_dir))
+                                        current_state.bar_dates(spark, tables_dir))
+
+
+def backfill_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The holes in each configured pair's rate history, as date ranges to download again."""
+    return audits.backfill_ranges(tables.instruments(spark, tables_dir),
+                                  current_state.bar_dates(spark, tables_dir))
 
 
 def ingest_quality_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -247,6 +259,24 @@ FROM instruments i
 LEFT JOIN (SELECT currency_pair, max(date) AS d FROM cur_bars GROUP BY currency_pair) m
   ON m.currency_pair = i.currency_pair"""
 
+BACKFILL_RANGES_SQL = CHAIN_CTES + """,
+held AS (SELECT currency_pair, date, dayofweek(date) AS weekday FROM cur_bars),
+expected AS (
+  SELECT i.currency_pair, CAST(c.day AS DATE) AS day
+  FROM instruments i,
+       generate_series(i.listed_on, (SELECT max(date) FROM held), INTERVAL 1 DAY) AS c(day)
+  WHERE dayofweek(c.day) IN (SELECT h.weekday FROM held h WHERE h.currency_pair = i.currency_pair)
+     OR (dayofweek(c.day) <> 6
+         AND i.currency_pair NOT IN (SELECT h.currency_pair FROM held h))
+),
+marked AS (
+  SELECT e.*, h.date IS NULL AS missing,
+         count(h.date) OVER (PARTITION BY e.currency_pair ORDER BY e.day) AS bars_so_far
+  FROM expected e LEFT JOIN held h ON h.currency_pair = e.currency_pair AND h.date = e.day
+)
+SELECT currency_pair, min(day) AS from_date, max(day) AS to_date, count(*) AS missing_days
+FROM marked WHERE missing GROUP BY currency_pair, bars_so_far"""
+
 INGEST_QUALITY_COUNTS_SQL = """
 SELECT 'rate_responses' AS table_name, 'valid_ticker' AS rule,
        count(*) FILTER (WHERE ticker IS NULL) AS violations, count(*) AS total_rows

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tailrisk import schemas
-from tailrisk.operators import risk
+from tailrisk.operators import cleaning, risk
 from tailrisk.operators.bars import stage_closes
 from tailrisk.operators.upsert import BAR_TIEBREAK, latest_now_and_before, version_of
 from tailrisk.plans import current_state
@@ -24,7 +24,8 @@ from tailrisk.plans.chain_sql import chain_ctes
 from tailrisk.plans.risk_jobs import publish_returns_and_fact
 from tailrisk.session import new_work_dir
 from tailrisk.sources import tables
-from tailrisk.sources.sinks import export_daily_json
+from tailrisk.sources.sinks import (export_daily_json, materialize, new_version,
+                                    publish_version)
 from tailrisk.streaming import refresh as chain
 from tailrisk.streaming.ingest import ingest_positions, ingest_rates
 
@@ -123,6 +124,19 @@ def export_daily_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_positions_json(spark, path)
 
 
+def clean_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repaired, validated current positions. Rows that can't be repaired go to a
+    quarantine table, with the reason, which is published together with them."""
+    rows = tables.position_rows(spark, tables_dir)
+    instruments = tables.instruments(spark, tables_dir)
+    warehouse = new_work_dir(spark, "clean")
+    version = new_version(warehouse)
+    clean = materialize(cleaning.clean_positions(rows, instruments), f"{version}/positions")
+    materialize(cleaning.quarantined_positions(rows, instruments), f"{version}/quarantine")
+    publish_version(spark, warehouse, version)
+    return clean
+
+
 def default_cutoff(landed_rates: DataFrame, days: int = 30) -> dt.datetime | None:
     """Cutoff instant ``days`` before the newest landed rate document."""
     row = landed_rates.select(
@@ -203,6 +217,24 @@ def _close_sql(col: str) -> str:
             f"abs({b} - {a}) <= 1e-9 * greatest(abs({b}), abs({a}))))")
 
 
+CLEAN_POSITIONS_SQL = r"""
+WITH repaired AS (
+  SELECT date, upper(regexp_replace(currency_pair, '[\s/]', '', 'g')) AS currency_pair, desk,
+         upper(trim(direction)) AS direction,
+         coalesce(position_size, TRY_CAST(replace(
+           json_extract_string(rescued_data, '$.position_size'), ',', '') AS DOUBLE)) AS position_size,
+         source_file, ingestion_time
+  FROM position_rows
+)
+SELECT date, currency_pair, desk, direction, position_size, source_file, ingestion_time
+FROM repaired
+WHERE date IS NOT NULL AND currency_pair IN (SELECT currency_pair FROM instruments)
+  AND direction IN ('LONG', 'SHORT', 'FLAT') AND position_size >= 0
+QUALIFY row_number() OVER (
+  PARTITION BY date, currency_pair
+  ORDER BY ingestion_time DESC, source_file DESC, desk DESC NULLS LAST, direction DESC,
+           position_size DESC) = 1"""
+
 # Reference SQL of the restatement report, used as its test oracle: the
 # chain over rows landed before the default cutoff, the chain over all rows,
 # and their key-by-key comparison.

@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tailrisk import schemas
-from tailrisk.operators import backtest
+from tailrisk.operators import as_published, backtest
 from tailrisk.operators import bars as bar_ops
-from tailrisk.operators import quality, reports, risk, series, upsert
+from tailrisk.operators import portfolio, quality, reports, risk, series, upsert
 from tailrisk.plans.chain_sql import CHAIN_CTES, FACT_SELECT
 from tailrisk.session import new_work_dir
 from tailrisk.sources import tables
@@ -54,24 +54,32 @@ def publish_returns(bars: DataFrame, returns_path: str) -> DataFrame:
 
 def publish_returns_and_fact(bars: DataFrame, positions: DataFrame, warehouse: str,
                              start: str | dt.date = risk.DEFAULT_START,
-                             series_keys: tuple[str, ...] = ("currency_pair",)) -> DataFrame:
+                             series_keys: tuple[str, ...] = ("currency_pair",),
+                             by_month: bool = False) -> DataFrame:
     """Current bars and positions to ``returns`` and ``fact``, published
     together in ``warehouse``.
 
     Raises ``ExpectationFailed`` and writes nothing when a return is
-    implausible. Readers keep the earlier tables until both are complete. The fact's quantiles are computed from the same persisted
-    rows that were published as returns; those rows are already partitioned
-    by pair and sorted by date, so the quantile window needs no further
-    shuffle or sort. Returns the stored fact.
+    implausible. Readers keep the earlier tables until both are complete. The
+    fact's quantiles are computed from the same persisted rows that were
+    published as returns; those rows are already partitioned by pair and sorted
+    by date, so the quantile window needs no further shuffle or sort. Returns the
+    stored fact. ``by_month`` stores it with one partition per month, so that
+    reports on the latest date read one month only.
     """
     warehouse = warehouse.rstrip("/")
     version = new_version(warehouse)
     kept = _checked_returns(bars)
     try:
         materialize(series.returns_table(kept), f"{version}/returns", schema=schemas.RETURNS)
-        fact = materialize(
-            risk.var_fact(positions, kept, start=start, series_keys=series_keys)
-            .select(*schemas.FACT_COLUMNS), f"{version}/fact", schema=schemas.FACT)
+        rows = risk.var_fact(positions, kept, start=start, series_keys=series_keys).select(
+            *schemas.FACT_COLUMNS)
+        if by_month:
+            # A month's rows meet in one task, or in a few if they are many.
+            rows = rows.withColumn(schemas.MONTH, F.date_format("date", "yyyy-MM")).hint(
+                "rebalance", schemas.MONTH)
+        fact = materialize(rows, f"{version}/fact", [schemas.MONTH] if by_month else [],
+                           schema=schemas.FACT)
     finally:
         kept.unpersist()
     publish_version(bars.sparkSession, warehouse, version)
@@ -95,22 +103,22 @@ def fact_inputs(landed_rates: DataFrame, landed_positions: DataFrame,
 
 def publish_fact_from(spark: SparkSession, landed_rates: DataFrame, landed_positions: DataFrame,
                       warehouse: str, start: str | dt.date = risk.DEFAULT_START,
-                      desk_keyed: bool = False) -> DataFrame:
+                      desk_keyed: bool = False, by_month: bool = False) -> DataFrame:
     """Landed rate and position rows to ``returns`` and ``fact`` below
     ``warehouse``; returns the stored fact."""
     bars, positions, keys = fact_inputs(landed_rates, landed_positions, desk_keyed)
-    return publish_returns_and_fact(bars, positions, warehouse, start, keys)
+    return publish_returns_and_fact(bars, positions, warehouse, start, keys, by_month)
 
 
 def publish_fact(spark: SparkSession, tables_dir: str, warehouse: str | None = None,
                  start: str | dt.date = risk.DEFAULT_START,
-                 desk_keyed: bool = False) -> DataFrame:
+                 desk_keyed: bool = False, by_month: bool = False) -> DataFrame:
     """The landed tables of ``tables_dir`` to the published fact table (in a
     fresh folder below the checkpoint root unless ``warehouse`` is given)."""
     warehouse = warehouse or new_work_dir(spark, "fact")
     return publish_fact_from(spark, tables.rate_responses(spark, tables_dir),
                              tables.position_rows(spark, tables_dir), warehouse, start,
-                             desk_keyed)
+                             desk_keyed, by_month)
 
 
 def var_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -124,6 +132,31 @@ def var_fact_desk_keyed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publish_fact(spark, tables_dir, desk_keyed=True)
 
 
+def var_fact_by_month_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The VaR fact, stored with one partition per month. Each publication is a
+    version of its own and replaces the earlier fact as a whole."""
+    return publish_fact(spark, tables_dir, by_month=True).select(*schemas.FACT_COLUMNS)
+
+
+def diversified_var(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Portfolio VaR per day with netting and diversification, beside the plain sum
+    of the positions' VaRs."""
+    warehouse = new_work_dir(spark, "diversified")
+    fact = publish_fact(spark, tables_dir, warehouse)
+    return portfolio.diversified_var(
+        fact, published_table(spark, warehouse, "returns", schemas.RETURNS))
+
+
+def var_as_published(spark: SparkSession, tables_dir: str,
+                     start: str | dt.date = risk.DEFAULT_START) -> DataFrame:
+    """Each day's VaR as first published next to today's figure, to show what later
+    corrections changed."""
+    closes = bar_ops.stage_closes(tables.rate_responses(spark, tables_dir))
+    published = as_published.var_as_published(closes, tables.position_rows(spark, tables_dir),
+                                              start)
+    return as_published.restatements(published, publish_fact(spark, tables_dir, start=start))
+
+
 def var_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per pair, how often the next day's realised loss exceeded the
     published 95% VaR, with Kupiec's likelihood-ratio statistic."""
@@ -287,6 +320,32 @@ SELECT t.date, t.currency_pair, t.desks, f.desk AS kept_desk,
        t.desk_keyed_var_95_usd - f.var_95_usd AS var_95_usd_gap
 FROM totals t JOIN fact f ON f.date = t.date AND f.currency_pair = t.currency_pair"""
 
+VAR_FACT_BY_MONTH_PARTITION_SQL = VAR_FACT_SQL
+
+DIVERSIFIED_VAR_SQL = CHAIN_CTES + """,
+days AS (SELECT DISTINCT date FROM rets),
+scenarios AS (
+  SELECT report, scenario FROM (
+    SELECT f.date AS report, d.date AS scenario,
+           row_number() OVER (PARTITION BY f.date ORDER BY d.date DESC) AS n
+    FROM (SELECT DISTINCT date FROM fact) f JOIN days d ON d.date BETWEEN f.date - 35 AND f.date)
+  WHERE n <= 30
+),
+profits AS (
+  SELECT s.report, s.scenario, sum(coalesce(
+    CASE f.direction WHEN 'LONG' THEN 1 WHEN 'SHORT' THEN -1 ELSE 0 END * f.position_size
+    * CAST(r.daily_return AS DOUBLE)
+    * CASE WHEN starts_with(f.currency_pair, 'USD') THEN 1 ELSE CAST(f.current_rate AS DOUBLE) END,
+    0)) AS profit
+  FROM scenarios s JOIN fact f ON f.date = s.report
+  LEFT JOIN rets r ON r.date = s.scenario AND r.currency_pair = f.currency_pair
+  GROUP BY s.report, s.scenario
+),
+summed AS (SELECT date, sum(var_95_usd) AS summed_var_95_usd FROM fact GROUP BY date)
+SELECT p.report AS date, abs(quantile_cont(p.profit, 0.05)) AS diversified_var_95_usd,
+       any_value(s.summed_var_95_usd) AS summed_var_95_usd, CAST(count(*) AS INTEGER) AS scenarios
+FROM profits p JOIN summed s ON s.date = p.report GROUP BY p.report"""
+
 VAR_BACKTEST_SQL = CHAIN_CTES + """,
 nxt AS (
   SELECT date, currency_pair,

@@ -69,6 +69,35 @@ LANDED_POSITIONS = T.StructType([
     T.StructField("rescued_data", T.StringType()),
 ])
 
+# Landed files as whole texts.
+LANDED_FILES = T.StructType([
+    T.StructField("source_file", T.StringType()),
+    T.StructField("content", T.StringType()),
+    T.StructField("ingestion_time", T.TimestampType()),
+])
+
+# Rate documents and position lines loaded from whole texts.
+LOADED_RATES = T.StructType([
+    T.StructField("source_file", T.StringType()),
+    T.StructField("ingestion_time", T.TimestampType()),
+    T.StructField("ticker", T.StringType()),
+    T.StructField("results", T.ArrayType(BAR)),
+    T.StructField("unreadable_text", T.StringType()),
+])
+
+LOADED_POSITIONS = T.StructType([
+    T.StructField("source_file", T.StringType()),
+    T.StructField("line_number", T.IntegerType()),
+    T.StructField("ingestion_time", T.TimestampType()),
+    T.StructField("date", T.DateType()),
+    T.StructField("currency_pair", T.StringType()),
+    T.StructField("desk", T.StringType()),
+    T.StructField("direction", T.StringType()),
+    T.StructField("position_size", T.DoubleType()),
+    T.StructField("rescued_data", T.StringType()),
+    T.StructField("unreadable_text", T.StringType()),
+])
+
 # Raw and current-state positions (generated_at is dropped on ingest).
 RAW_POSITIONS = T.StructType([
     T.StructField("date", T.DateType()),
@@ -125,6 +154,9 @@ RETURNS = T.StructType([
     T.StructField("processed_time", T.TimestampType(), nullable=False),
 ])
 
+# Folder name of a month's rows (yyyy-MM) in tables partitioned by month.
+MONTH = "date_month"
+
 FACT_COLUMNS = [
     "date", "currency_pair", "desk", "position_size", "direction", "p05", "p95",
     "var_95_base_currency", "var_95_usd", "volatility_30d", "current_rate",

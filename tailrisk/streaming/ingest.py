@@ -21,7 +21,7 @@ Two landing formats are supported:
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from threading import Event
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -150,6 +150,16 @@ def start_append(stream: DataFrame, table_path: str, checkpoint: str) -> Streami
             .start(table_path))
 
 
+def start_file_load(spark: SparkSession, landing: str, table_path: str, checkpoint: str,
+                    parse: Callable[[DataFrame], DataFrame],
+                    max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Starts appending the parsed rows of whole files, landed as a table of
+    texts, to a raw table. ``parse`` turns the texts into the table's rows."""
+    landed = (file_stream(spark, max_files_per_trigger).schema(schemas.LANDED_FILES)
+              .parquet(landing))
+    return start_append(parse(landed), table_path, checkpoint)
+
+
 def await_all(queries: Sequence[StreamingQuery]) -> None:
     """Waits until every query has stopped, then raises the first failure.
 

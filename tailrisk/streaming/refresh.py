@@ -47,7 +47,7 @@ from tailrisk.sources.sinks import is_missing, published_table
 from tailrisk.streaming.ingest import (RuleCounts, await_all, file_stream, start_append,
                                       start_position_ingest, start_rate_ingest)
 
-MONTH = "date_month"
+MONTH = schemas.MONTH
 KEY = ("date", "currency_pair")
 DESK_KEY = ("date", "currency_pair", "desk")
 
