@@ -78,8 +78,8 @@ def publish_returns_and_fact(bars: DataFrame, positions: DataFrame, warehouse: s
             # A month's rows meet in one task, or in a few if they are many.
             rows = rows.withColumn(schemas.MONTH, F.date_format("date", "yyyy-MM")).hint(
                 "rebalance", schemas.MONTH)
-        fact = materialize(rows, f"{version}/fact", [schemas.MONTH] if by_month else [],
-                           schema=schemas.FACT)
+        fact = materialize(rows, f"{version}/fact", schema=schemas.FACT,
+                           partition_by=[schemas.MONTH] if by_month else [])
     finally:
         kept.unpersist()
     publish_version(bars.sparkSession, warehouse, version)
