@@ -11,6 +11,7 @@ feed's changes can be judged and stored unaltered. Kinds are ``string``,
 from __future__ import annotations
 
 import json
+from collections import Counter
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -83,6 +84,35 @@ def _fields(value: object, without: str | None = None) -> list | None:
     }) for name, v in value.items()]
 
 
+SHAPES = "array<struct<path:string,kind:string,values:bigint>>"
+_ARROW_SHAPES = pa.list_(pa.struct([("path", pa.string()), ("kind", pa.string()), ("values", pa.int64())]))
+
+
+def _shapes(value: dict | None) -> list | None:
+    if value is None:
+        return None
+    counts, waiting = Counter(), [("", value)]
+    while waiting:
+        path, outer = waiting.pop()
+        inside = (((f"{path}.{name}" if path else name), v) for name, v in outer.items()) if isinstance(
+            outer, dict) else ((f"{path}[]", v) for v in outer)
+        for inner_path, inner in inside:
+            counts[_storable(inner_path), kind_of(inner)] += 1
+            if isinstance(inner, (dict, list)):
+                waiting.append((inner_path, inner))
+    return [{"path": path, "kind": kind, "values": n} for (path, kind), n in counts.items()]
+
+
+def json_shapes(text: Column) -> Column:
+    """Where in a JSON object values of which kind stand, and how many: field names
+    joined by dots, with ``[]`` for the elements of an array. Null if the text is no
+    JSON object."""
+    @F.arrow_udf(returnType=SHAPES)
+    def read(texts: pa.Array) -> pa.Array:
+        return pa.array([_shapes(parse_object(t)) for t in texts.to_pylist()], _ARROW_SHAPES)
+    return read(text)
+
+
 def json_fields(text: Column) -> Column:
     """The fields of a JSON object: a map from name to kind and text (strings
     unquoted with escapes resolved, other values as JSON). Null if the text,

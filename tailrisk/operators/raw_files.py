@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tailrisk import schemas
 from tailrisk.functions.json_text import (drifted_fields, fields_as_json, json_document,
-                                          json_fields, typed, typed_struct)
+                                          json_fields, json_shapes, typed, typed_struct)
 
 
 def _parsed_rate_files(files: DataFrame) -> DataFrame:
@@ -33,14 +33,18 @@ def rate_documents(files: DataFrame) -> DataFrame:
         F.when(F.col("doc").isNull(), F.col("content")).alias("unreadable_text"))
 
 
+def _lines(files: DataFrame) -> DataFrame:
+    """Every line that holds more than white space, with its place from 0."""
+    lines = files.select("source_file", "ingestion_time",
+                         F.posexplode(F.split("content", "\n")).alias("_place", "line"))
+    return lines.where(F.col("line").rlike(r"\S"))
+
+
 def position_lines(files: DataFrame) -> DataFrame:
     """One row per line that holds more than white space, with its number in the
     file (from 1, blank lines counted). Unknown fields and values of the wrong
     type are kept in ``rescued_data`` as they were delivered."""
-    lines = files.select("source_file", "ingestion_time",
-                         F.posexplode(F.split("content", "\n")).alias("_place", "line"))
-    parsed = lines.where(F.col("line").rlike(r"\S")).select(
-        "*", json_fields(F.col("line")).alias("fields"))
+    parsed = _lines(files).select("*", json_fields(F.col("line")).alias("fields"))
     fields = F.col("fields")
     declared = [f for f in schemas.POSITION_LINE.fields if f.name != "generated_at"]
     return parsed.select(
@@ -60,3 +64,22 @@ def bar_drift(files: DataFrame) -> DataFrame:
         typed(F.col("bar")["t"], schemas.BAR["t"].dataType).alias("bar_time"),
         F.explode(drifted_fields(F.col("bar"), schemas.BAR)).alias("field", "value"),
     ).select("source_file", "bar_index", "bar_time", "field", F.col("value.text").alias("raw_text"))
+
+
+def schema_history(rate_files: DataFrame, position_files: DataFrame) -> DataFrame:
+    """Every path and kind of value in both feeds, with the number of values and the
+    times of the first and last file that had it. Histories of different files can be
+    joined by ``merged_history``."""
+    texts = rate_files.select(F.lit("rate_files").alias("table_name"), "content", "ingestion_time").union(
+        _lines(position_files).select(F.lit("position_files"), "line", "ingestion_time"))
+    shapes = texts.select("table_name", "ingestion_time",
+                          F.inline(json_shapes(F.col("content"))).alias("path", "json_type", "value_count"))
+    return merged_history(shapes.withColumns({"first_seen": F.col("ingestion_time"),
+                                              "last_seen": F.col("ingestion_time")}))
+
+
+def merged_history(parts: DataFrame) -> DataFrame:
+    """One row per table, path and kind from partial histories put together."""
+    return parts.groupBy("table_name", "path", "json_type").agg(
+        F.sum("value_count").alias("value_count"), F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"))

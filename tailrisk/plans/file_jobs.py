@@ -19,7 +19,8 @@ from tailrisk.plans.ingest_jobs import landed_glob
 from tailrisk.plans.risk_jobs import publish_fact_from, publish_returns
 from tailrisk.session import new_work_dir
 from tailrisk.sources import tables
-from tailrisk.sources.sinks import materialize
+from tailrisk.sources.sinks import (is_published, materialize, new_version, publish_version,
+                                    published_table)
 from tailrisk.streaming.ingest import start_file_load
 
 
@@ -50,6 +51,28 @@ def rate_bar_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return raw_files.bar_drift(tables.rate_files(spark, tables_dir))
 
 
+def update_schema_history(spark: SparkSession, warehouse: str, rate_files: DataFrame,
+                          position_files: DataFrame) -> DataFrame:
+    """Adds new files to the stored history of the feeds' fields, so that each file is
+    read once. Returns the history as it is now."""
+    history = raw_files.schema_history(rate_files, position_files)
+    if is_published(spark, warehouse):
+        history = raw_files.merged_history(
+            published_table(spark, warehouse, "schema_history").unionByName(history))
+    version = new_version(warehouse)
+    stored = materialize(history, f"{version}/schema_history")
+    publish_version(spark, warehouse, version)
+    return stored
+
+
+def feed_schema_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fields and types found in both raw feeds, with the time each was first and
+    last seen, so that changes of a feed get noticed."""
+    return update_schema_history(spark, new_work_dir(spark, "schema"),
+                                 tables.rate_files(spark, tables_dir),
+                                 tables.position_files(spark, tables_dir))
+
+
 def daily_update_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which daily updates published returns and which ones the plausibility rule
     held back. The returns that the last publishing update left are checked and

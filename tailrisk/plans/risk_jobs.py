@@ -147,6 +147,25 @@ def diversified_var(spark: SparkSession, tables_dir: str) -> DataFrame:
         fact, published_table(spark, warehouse, "returns", schemas.RETURNS))
 
 
+def incremental_var(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The portfolio VaR that each pair adds, or saves as a hedge, for every day."""
+    warehouse = new_work_dir(spark, "incremental")
+    fact = publish_fact(spark, tables_dir, warehouse)
+    return portfolio.incremental_var(
+        fact, published_table(spark, warehouse, "returns", schemas.RETURNS))
+
+
+def currency_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Net open position per currency and day over all desks and pairs."""
+    return portfolio.currency_exposure(publish_fact(spark, tables_dir, desk_keyed=True),
+                                       _closes(spark, tables_dir))
+
+
+def var_change_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Why VaR rose or fell from day to day, by pair and desk."""
+    return portfolio.var_change_drivers(publish_fact(spark, tables_dir, desk_keyed=True))
+
+
 def var_as_published(spark: SparkSession, tables_dir: str,
                      start: str | dt.date = risk.DEFAULT_START) -> DataFrame:
     """Each day's VaR as first published next to today's figure, to show what later
@@ -346,6 +365,27 @@ SELECT p.report AS date, abs(quantile_cont(p.profit, 0.05)) AS diversified_var_9
        any_value(s.summed_var_95_usd) AS summed_var_95_usd, CAST(count(*) AS INTEGER) AS scenarios
 FROM profits p JOIN summed s ON s.date = p.report GROUP BY p.report"""
 
+CURRENCY_EXPOSURE_SQL = DESK_FACT_CTES + """,
+counted AS (
+  SELECT date, currency_pair, CASE direction WHEN 'LONG' THEN 1 ELSE -1 END * position_size AS size,
+         CAST(current_rate AS DOUBLE) AS rate
+  FROM desk_fact
+  WHERE length(currency_pair) = 6 AND direction IN ('LONG', 'SHORT')
+    AND position_size IS NOT NULL AND current_rate IS NOT NULL
+),
+net AS (
+  SELECT date, currency, sum(amount) AS net_exposure FROM (
+    SELECT date, currency_pair[1:3] AS currency, size AS amount FROM counted
+    UNION ALL SELECT date, currency_pair[4:6], -size * rate FROM counted)
+  GROUP BY date, currency
+)
+SELECT n.date, n.currency, n.net_exposure, n.net_exposure * CASE WHEN n.currency = 'USD' THEN 1
+         ELSE coalesce(nullif(CAST(d.close AS DOUBLE), 0),
+                       1 / nullif(CAST(i.close AS DOUBLE), 0)) END AS net_exposure_usd
+FROM net n
+LEFT JOIN cur_bars d ON d.date = n.date AND d.currency_pair = n.currency || 'USD'
+LEFT JOIN cur_bars i ON i.date = n.date AND i.currency_pair = 'USD' || n.currency"""
+
 VAR_BACKTEST_SQL = CHAIN_CTES + """,
 nxt AS (
   SELECT date, currency_pair,

@@ -50,6 +50,11 @@ def _latest_version(spark: SparkSession, warehouse: str) -> tuple[int, str | Non
     return (0, None) if latest is None else tuple(latest)
 
 
+def is_published(spark: SparkSession, warehouse: str) -> bool:
+    """Whether readers can see any version yet."""
+    return _latest_version(spark, warehouse.rstrip("/"))[1] is not None
+
+
 def new_version(warehouse: str) -> str:
     """A folder name for tables that readers do not see yet."""
     return f"{warehouse}/versions/{uuid.uuid4().hex}"

@@ -138,3 +138,47 @@ def test_latest_date_report_reads_one_month(spark, tmp_path):
     scan = [part for part in out.getvalue().split("\n\n") if "Scan parquet" in part
             and "var_95_usd" in part]
     assert scan and f"PartitionFilters: [isnotnull({schemas.MONTH}" in scan[0]
+
+
+def _position(n, pair, direction, size, p=0.1, rate=1, desk="spot"):
+    return {"date": day(n), "currency_pair": pair, "desk": desk, "direction": direction,
+            "position_size": size, "p05": -p, "p95": p, "current_rate": Decimal(rate),
+            "var_95_usd": 1.0}
+
+
+def test_a_hedge_saves_var(spark):
+    fact = fact_df(spark, [_position(0, "USDJPY", "LONG", 100.0), _position(0, "USDCHF", "SHORT", 60.0),
+                           _position(0, "USDSEK", "FLAT", 5.0), _position(1, "USDJPY", "LONG", 10.0)])
+    returns = returns_df(spark, [(day(n), p, "-0.1") for n in (0, 1) for p in ("USDJPY", "USDCHF", "USDSEK")])
+    found = {(r.date, r.currency_pair): (round(r.var_without_pair_usd, 9), round(r.incremental_var_usd, 9))
+             for r in portfolio.incremental_var(fact, returns).collect()}
+    # One scenario: -10 for the first pair and +6 for the hedge.
+    assert found == {(day(0), "USDJPY"): (6.0, -2.0), (day(0), "USDCHF"): (10.0, -6.0),
+                     (day(0), "USDSEK"): (4.0, 0.0), (day(1), "USDJPY"): (0.0, 1.0)}
+
+
+def test_exposure_nets_currencies_across_pairs(spark):
+    fact = fact_df(spark, [
+        _position(0, "EURUSD", "LONG", 100.0, rate=2), _position(0, "EURGBP", "SHORT", 30.0, rate="0.5"),
+        _position(0, "USDJPY", "LONG", 10.0, rate=150), _position(0, "EURUSD", "FLAT", 9.0),
+        _position(0, "EURXYZ", "LONG", 1.0, rate=3), _position(0, "EUR/USD", "LONG", 9.0)])
+    bars = bars_df(spark, [(day(0), "EURUSD", 2), (day(0), "USDJPY", 150), (day(0), "GBPUSD", 0),
+                           (day(0), "USDGBP", "0.25"), (day(1), "XYZUSD", 1)])
+    found = {r.currency: (r.net_exposure, r.net_exposure_usd)
+             for r in portfolio.currency_exposure(fact, bars).collect()}
+    assert found == {"EUR": (71.0, 142.0), "USD": (-190.0, -190.0), "GBP": (15.0, 60.0),
+                     "JPY": (-1500.0, -10.0), "XYZ": (-3.0, None)}
+
+
+def test_change_of_var_is_split_by_its_causes(spark):
+    fact = fact_df(spark, [
+        _position(0, "USDJPY", "LONG", 100.0), _position(0, "USDCHF", "LONG", 50.0),
+        _position(3, "USDJPY", "SHORT", 200.0, p=0.3), _position(3, "EURUSD", "LONG", 10.0, rate=2),
+        _position(4, "USDJPY", "SHORT", None)])
+    found = {(r.date, r.currency_pair): tuple(round(v, 9) for v in r[3:])
+             for r in portfolio.var_change_drivers(fact).collect()}
+    # change, coverage, position, market
+    assert found == {
+        (day(3), "USDJPY"): (50.0, 0.0, 10.0, 40.0), (day(3), "USDCHF"): (-5.0, -5.0, 0.0, 0.0),
+        (day(3), "EURUSD"): (2.0, 2.0, 0.0, 0.0), (day(4), "EURUSD"): (-2.0, -2.0, 0.0, 0.0),
+        (day(4), "USDJPY"): (-60.0, 0.0, -60.0, 0.0)}

@@ -12,6 +12,7 @@ from tailrisk import schemas
 from tailrisk.functions.json_text import parse_object
 from tailrisk.operators import raw_files
 from tailrisk.operators.ingest_audit import rescued_fields
+from tailrisk.plans import file_jobs
 from tailrisk.streaming.ingest import start_file_load
 
 T0 = dt.datetime(2025, 1, 3, 3, 0)
@@ -99,3 +100,21 @@ def test_each_file_is_loaded_once_across_runs(spark, tmp_path):
     assert run('{"ticker":"C:EURUSD"}', "cut off") == 2
     assert run() == 2
     assert run("{}") == 3
+
+
+def test_schema_history_grows_file_by_file(spark, tmp_path):
+    def rates(content, hours):
+        return spark.createDataFrame([("f", content, T0 + dt.timedelta(hours=hours))], schemas.LANDED_FILES)
+
+    lines = _files(spark, '{"a":1}\n\ncut off {\n{"a":"x"}')
+    file_jobs.update_schema_history(
+        spark, str(tmp_path), rates('{"r":[{"c":1.5},{"c":12},[null]],"a.b":{"B":true}}', 1), lines)
+    history = file_jobs.update_schema_history(
+        spark, str(tmp_path), rates('{"r":[{"c":1e2}]}', 2), lines.limit(0))
+    t = {h: T0 + dt.timedelta(hours=h) for h in range(3)}
+    assert {tuple(r) for r in history.collect()} == {
+        ("rate_files", "r", "array", 2, t[1], t[2]), ("rate_files", "r[]", "object", 3, t[1], t[2]),
+        ("rate_files", "r[].c", "number", 2, t[1], t[2]), ("rate_files", "r[].c", "integer", 1, t[1], t[1]),
+        ("rate_files", "r[]", "array", 1, t[1], t[1]), ("rate_files", "r[][]", "null", 1, t[1], t[1]),
+        ("rate_files", "a.b", "object", 1, t[1], t[1]), ("rate_files", "a.b.B", "boolean", 1, t[1], t[1]),
+        ("position_files", "a", "integer", 1, t[0], t[0]), ("position_files", "a", "string", 1, t[0], t[0])}
