@@ -65,3 +65,19 @@ def test_audits_and_reports_have_no_cartesian(spark, sf001):
         plan = _plan(job(spark, sf001))
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, \
             job.__name__
+
+
+@pytest.mark.parametrize("job", [
+    audit_jobs.rate_high_water_mark, audit_jobs.fetch_ranges, audit_jobs.fetch_ranges_per_pair,
+    audit_jobs.stale_pairs, audit_jobs.instruments_without_bars, audit_jobs.backfill_ranges],
+    ids=lambda job: job.__name__)
+def test_jobs_on_bar_dates_read_no_other_bar_field(spark, sf001, job):
+    read = re.findall(r"ReadSchema: (struct<.*results.*>)", _plan(job(spark, sf001)))
+    assert read and set(read) == {"struct<ticker:string,results:array<struct<t:bigint>>>"}
+
+
+@pytest.mark.parametrize("job", [
+    audit_jobs.cross_pair_positions, audit_jobs.invalid_directions, audit_jobs.suspect_position_sizes,
+    audit_jobs.oversized_positions, audit_jobs.unmatched_positions], ids=lambda job: job.__name__)
+def test_position_audits_leave_rescued_texts_unread(spark, sf001, job):
+    assert "rescued_data" not in _plan(job(spark, sf001))
