@@ -15,6 +15,9 @@ two sets differ; pairs already tied together are skipped, and only spanning ties
 leave a task. Small bitmaps say little of large sets, so the clusters that result
 are split once more by bitmaps as long as each set. What is left is compared set by
 set. Both comparisons take blocks of bounded size, each block pair in one task.
+A cluster of many blocks is mostly one group of copies: its sets are first compared
+within their block and with a few representatives, and only those that this leaves
+outside the largest group have to meet all others.
 """
 
 from __future__ import annotations
@@ -39,6 +42,7 @@ BLOCK_BITMAPS = 2_000_000  # shingles whose long bitmaps one task compares
 LIST_ROWS = 2_000      # documents of one key that one task compares
 TASK_ROWS = 50_000
 BITMAP_WORDS = 8
+REPRESENTATIVES = 4    # sets of a large cluster that all others are compared with
 
 
 def shingle_sets(texts: list[bytes], words: int) -> Iterator[np.ndarray]:
@@ -218,6 +222,39 @@ def _block_pairs(members: DataFrame) -> GroupedData:
             .groupBy("root", F.least(block, "other").alias("low"), F.greatest(block, "other").alias("high")))
 
 
+def _with_representatives(sets: DataFrame) -> DataFrame:
+    """The sets by ``root`` and ``block``, with a few of each cluster in all its blocks."""
+    picked = sets.where("blocks > 1").groupBy("root").agg(F.array(*[
+        F.min_by("node", F.xxhash64("node", F.lit(i))) for i in range(REPRESENTATIVES)]).alias("picked"))
+    own = F.pmod(F.xxhash64("node"), F.col("blocks"))
+    everywhere = F.coalesce(F.array_contains("picked", F.col("node")), F.lit(False))
+    return sets.join(picked, "root", "left").select(
+        "root", "node", "shingles", F.explode(F.when(everywhere, F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+                                              .otherwise(F.array(own))).alias("block"))
+
+
+def _unsettled_pairs(sets: DataFrame, groups: DataFrame) -> DataFrame:
+    """The sets of large clusters by ``root``, ``some`` and ``block``, so that each one
+    outside its cluster's largest group so far meets every other."""
+    placed = sets.drop("shingles").where("blocks > 1").join(
+        groups.select("node", F.col("root").alias("group")), "node", "left").withColumn(
+        "group", F.coalesce("group", "node"))
+    sizes = placed.groupBy("root", "group").agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
+    largest = sizes.groupBy("root").agg(F.max_by("group", F.struct("rows", "group")).alias("largest"),
+                                        (F.sum("size") - F.max_by("size", F.struct("rows", "group"))).alias("outside"))
+    parts = F.greatest(F.lit(1), F.ceil(F.col("outside") / BLOCK_SHINGLES))
+    open_ = placed.join(largest.where("outside > 0"), "root").select(
+        "node", (F.col("group") != F.col("largest")).alias("is_outside"), parts.alias("parts"))
+    every = lambda count: F.sequence(F.lit(0).cast("long"), F.col(count) - 1)
+    part, block = (F.pmod(F.xxhash64("node"), F.col(count)) for count in ("parts", "blocks"))
+    # An outsider stands in one part, with every block, and in one block, with every part.
+    across = F.transform(every("parts"), lambda p: F.struct(p.alias("some"), block.alias("block")))
+    along = F.transform(every("blocks"), lambda b: F.struct(part.alias("some"), b.alias("block")))
+    return sets.join(open_, "node").select("root", "node", "shingles", F.explode(
+        F.when(F.col("is_outside"), F.array_union(across, along)).otherwise(across)).alias("_at")).select(
+        "root", "node", "shingles", "_at.*")
+
+
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80,
                           text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` for every row: the
@@ -241,21 +278,21 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80,
                  pa.array([long_bitmap(s).tobytes() if len(s) else None for s in sets], pa.binary())],
                 ["id", "place", "size", "node", "bits"])
 
-    below, top = counted_below(percent), np.uint64(0xFFFFFFFF00000000)
+    below, top = counted_below(percent), np.uint64(0xFFFFFFFFFFFF0000)
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, texts in text_batches(batches, "text"):
             found = np.concatenate([s[:np.searchsorted(s, below)] for s in shingle_sets(texts, words)])
-            # Half of the hash is enough to count by, and half as much to move.
-            found, counts = np.unique(found >> np.uint64(32), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.uint32).view(np.int32)),
-                                              pa.array(counts.astype(np.int32))], ["token", "n"])
+            # 48 bits tell a hundred billion tokens apart, and are less to move than all.
+            found, counts = np.unique(found >> np.uint64(16), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64)), pa.array(counts.astype(np.int32))],
+                                             ["token", "n"])
 
     id_type = source.schema["id"].dataType.simpleString()
     sized = stored(source.mapInArrow(sizes, f"id {id_type}, place long, size long, node long, bits binary"), "near-duplicates")
-    counts = stored(source.select("text").mapInArrow(tokens, "token int, n int")
+    counts = stored(source.select("text").mapInArrow(tokens, "token long, n int")
                     .groupBy("token").agg(F.sum("n").alias("n")).where("n > 1")
-                    .select(F.shiftleft(F.col("token").cast("long"), 32).alias("token"), "n"), "near-duplicates")
+                    .select(F.shiftleft("token", 16).alias("token"), "n"), "near-duplicates")
     shared = broadcast_members(counts.select("token"))
     frequent = broadcast_members(counts.where(F.col("n") >= FREQUENT).select("token"))
 
@@ -274,7 +311,8 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80,
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate(found).view(np.int64)), *map(pa.array, np.concatenate(named).T.copy())], columns)
 
-    indexed = source.select("text").mapInArrow(keys, ", ".join(f"{c} long" for c in columns)).distinct()
+    indexed = stored(source.select("text").mapInArrow(keys, ", ".join(f"{c} long" for c in columns)).distinct(),
+                     "near-duplicates")
     lists = stored(indexed.groupBy("key").agg(F.count("*").alias("rows")).where("rows > 1"), "near-duplicates")
     tasks = 1 + (lists.agg(F.sum("rows")).first()[0] or 0) // TASK_ROWS
     part = F.pmod(F.xxhash64("node"), F.col("parts"))
@@ -296,8 +334,8 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80,
     def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_batches(batches, "text"):
             sets = list(shingle_sets(texts, words))
-            found = pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array([s.tobytes() for s in sets], pa.binary())],
-                                               ["node", "root", "blocks", "shingles"])
+            found = pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array([s.tobytes() for s in sets], pa.binary())],
+                                               ["node", "root", "blocks", "size", "shingles"])
             # Rows that share an id share a place too.
             yield found.filter(pa.array([_node(s) == node for s, node in zip(sets, batch.column(0).to_pylist())], pa.bool_()))
 
@@ -312,11 +350,12 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80,
         node = group["node"].to_numpy()
         return pd.DataFrame({"a": node, "b": node[label]})[label != np.arange(len(sets))]
 
-    found = _block_pairs(
-        source.join(members, "place").select("node", "root", "blocks", "text")
-        .mapInArrow(with_sets, "node long, root long, blocks long, shingles binary")
-    ).applyInPandas(lambda _, group: links(group), "a long, b long")
-    groups = connected_components(found)
+    sets = stored(source.join(members, "place").select("node", "root", "blocks", "size", "text").mapInArrow(
+        with_sets, "node long, root long, blocks long, size long, shingles binary"), "near-duplicates")
+    tied = lambda grouped: grouped.applyInPandas(lambda _, group: links(group), "a long, b long")
+    near = stored(tied(_with_representatives(sets).groupBy("root", "block")), "near-duplicates")
+    rest = tied(_unsettled_pairs(sets, connected_components(near)).groupBy("root", "some", "block"))
+    groups = connected_components(near.union(rest))
     named = (nodes.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node")))
     smallest = named.groupBy("root").agg(F.min("first").alias("component_id"))
     return (sized.join(named.join(smallest, "root").select("node", "component_id"), "node", "left")
