@@ -250,7 +250,7 @@ def _unsettled_pairs(sets: DataFrame, groups: DataFrame) -> DataFrame:
     # An outsider stands in one part, with every block, and in one block, with every part.
     across = F.transform(every("parts"), lambda p: F.struct(p.alias("some"), block.alias("block")))
     along = F.transform(every("blocks"), lambda b: F.struct(part.alias("some"), b.alias("block")))
-    return sets.join(open_, "node").select("root", "node", "shingles", F.explode(
+    return sets.where("blocks > 1").join(open_, "node").select("root", "node", "shingles", F.explode(
         F.when(F.col("is_outside"), F.array_union(across, along)).otherwise(across)).alias("_at")).select(
         "root", "node", "shingles", "_at.*")
 
