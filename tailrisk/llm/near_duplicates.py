@@ -331,13 +331,16 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80,
         .applyInPandas(lambda _, rows: tie_by_long_bitmaps(rows, percent), "a long, b long"))
     members = _blocks(_whole(clusters), nodes.select("node", "place", "size"), BLOCK_SHINGLES)
 
+    wanted = broadcast_members(members.select("place"))
+
     def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in text_batches(batches, "text"):
+        # Few documents are in a cluster: the others' texts stay where they are.
+        few = (batch.filter(pa.array(may_contain(wanted.value, np.array(batch.column(0))))) for batch in batches)
+        for batch, texts in text_batches((batch for batch in few if len(batch)), "text"):
             sets = list(shingle_sets(texts, words))
-            found = pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array([s.tobytes() for s in sets], pa.binary())],
-                                               ["node", "root", "blocks", "size", "shingles"])
-            # Rows that share an id share a place too.
-            yield found.filter(pa.array([_node(s) == node for s, node in zip(sets, batch.column(0).to_pylist())], pa.bool_()))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array([_node(s) if len(s) else None for s in sets], pa.int64()),
+                 pa.array([s.tobytes() for s in sets], pa.binary())], ["place", "node", "shingles"])
 
     def links(group: pd.DataFrame) -> pd.DataFrame:
         group = group.drop_duplicates("node")
@@ -350,8 +353,9 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80,
         node = group["node"].to_numpy()
         return pd.DataFrame({"a": node, "b": node[label]})[label != np.arange(len(sets))]
 
-    sets = stored(source.join(members, "place").select("node", "root", "blocks", "size", "text").mapInArrow(
-        with_sets, "node long, root long, blocks long, size long, shingles binary"), "near-duplicates")
+    # Rows that share an id share a place too, but not the node.
+    sets = stored(source.select("place", "text").mapInArrow(with_sets, "place long, node long, shingles binary")
+                  .join(members, ["place", "node"]).select("node", "root", "blocks", "size", "shingles"), "near-duplicates")
     tied = lambda grouped: grouped.applyInPandas(lambda _, group: links(group), "a long, b long")
     near = stored(tied(_with_representatives(sets).groupBy("root", "block")), "near-duplicates")
     rest = tied(_unsettled_pairs(sets, connected_components(near)).groupBy("root", "some", "block"))
