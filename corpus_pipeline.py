@@ -11,24 +11,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tailrisk.llm import leaks, lines, mixture, near_duplicates, toxicity
-from tailrisk.llm.common import stored, table
+from tailrisk.llm.common import put_back, set_aside, stored, table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Removes the documents that the classifier calls toxic."""
     model = toxicity.fit(docs, table(spark, tables_dir, "labels"))
-    return toxicity.score_toxicity(docs, model).where("predicted = 0").select(*docs.columns)
+    clean = toxicity.score_toxicity(set_aside(docs, "text"), model).where("predicted = 0")
+    return put_back(clean.drop("score", "predicted"), docs)
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Removes lines that ten or more documents share, where near duplicates
     count as one: the next stage keeps one of them, with its lines. A document
     of nothing else is removed; one that had no text before stays."""
-    found = lines.drop_common_lines(docs, copies_once=True)
-    return (found.where("n_dropped < n_lines")
-            .withColumn("text", F.when(F.col("n_dropped") > 0, F.col("kept")).otherwise(F.col("text")))
-            .withColumn("n_chars", F.when(F.col("n_dropped") > 0, F.length("kept").cast("long"))
-                        .otherwise(F.col("n_chars"))).select(*docs.columns))
+    found = lines.drop_common_lines(set_aside(docs, "text", "n_chars"), copies_once=True)
+    cut = (found.where("n_dropped < n_lines")
+           .withColumn("text", F.when(F.col("n_dropped") > 0, F.col("kept")).otherwise(F.col("text")))
+           .withColumn("n_chars", F.when(F.col("n_dropped") > 0, F.length("kept").cast("long"))
+                       .otherwise(F.col("n_chars"))))
+    return put_back(cut.drop("n_lines", "n_dropped", "kept"), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -43,6 +43,20 @@ def without(df: DataFrame, *names: str) -> DataFrame:
     return df.select([F.col(f"`{c}`") for c in df.columns if c.lower() not in taken])
 
 
+def set_aside(df: DataFrame, *used: str) -> DataFrame:
+    """``df`` with new names for all columns but the used ones, so that none
+    clashes with a column that an operator adds for itself."""
+    return df.select([F.col(f"`{c}`") if c in used else F.col(f"`{c}`").alias(f"_column{i}")
+                      for i, c in enumerate(df.columns)])
+
+
+def put_back(found: DataFrame, df: DataFrame) -> DataFrame:
+    """``found`` with the names that the columns had in ``df`` before
+    ``set_aside``."""
+    names = {f"_column{i}": c for i, c in enumerate(df.columns)}
+    return found.toDF(*(names.get(c, c) for c in found.columns))
+
+
 def with_fields(df: DataFrame, ddl: str) -> StructType:
     """The schema of ``df`` with more fields behind it."""
     return StructType([*df.schema.fields, *StructType.fromDDL(ddl).fields])

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tailrisk.llm.common import digest, stored, table, text_of
+from tailrisk.llm.common import digest, put_back, set_aside, stored, table, text_of, without
 from tailrisk.llm.membership import broadcast_members, may_contain
 from tailrisk.llm.words import hash_words, text_batches, window_hashes
 
@@ -58,7 +58,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, min_score: float = 0.5, text:
     Items of fewer than three words, null texts and empty texts are never
     found. Repeated rows are reported each.
     """
-    kept = [c for c in docs.columns if c.lower() not in (text.lower(), "item_id", "score", "end_word")]
+    given = docs.select(F.col(text), *(F.col(f"`{c}`") for c in without(docs, text, "item_id", "score", "end_word").columns))
+    docs = set_aside(given, text)
+    kept = docs.columns[1:]
     known = items.select(F.col(item_id).alias("item"), F.col(item_text).alias("text")).where("text is not null").distinct()
 
     def item_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,16 +108,17 @@ def find_leaks(docs: DataFrame, items: DataFrame, min_score: float = 0.5, text:
             out.append([{"item": k, "score": s, "end_word": e} for k, (s, e) in best.items()])
         return pd.Series(out)
 
-    return (whole.join(places.select(F.struct("a", "b").alias("_text"), "_places"), "_text")
-            .select(*kept, F.explode(score(text_of(text), "_places")).alias("_leak"))
-            .select(*kept, F.col("_leak.item").alias("item_id"), "_leak.score", "_leak.end_word"))
+    found = (whole.join(places.select(F.struct("a", "b").alias("_text"), "_places"), "_text")
+             .select(*kept, F.explode(score(text_of(text), "_places")).alias("_leak"))
+             .select(*kept, F.col("_leak.item").alias("item_id"), "_leak.score", "_leak.end_word"))
+    return put_back(found, given)
 
 
 def drop_leaks(docs: DataFrame, items: DataFrame, text: str = "text", **options) -> DataFrame:
     """The rows of ``docs`` in which no item is found."""
-    keyed = docs.withColumn("_key", digest(text_of(text)))
+    keyed = set_aside(docs, text).withColumn("_key", digest(text_of(text)))
     leaked = find_leaks(keyed.select("_key", text), items, text=text, **options).select("_key").distinct()
-    return keyed.join(leaked, "_key", "left_anti").select(*docs.columns)
+    return put_back(keyed.join(leaked, "_key", "left_anti").drop("_key"), docs)
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tailrisk.llm.common import SPACES, digest, stored, table, text_of, without
+from tailrisk.llm.common import SPACES, digest, put_back, set_aside, stored, table, text_of, without
 from tailrisk.llm.near_duplicates import near_duplicate_groups
 
 
@@ -41,7 +41,8 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 10, min_chars: int =
     Only line hashes are exploded and counted. The decisions return as one
     array of flags per distinct text, in line order.
     """
-    docs = without(docs, "n_lines", "n_dropped", "kept")
+    given = without(docs, "n_lines", "n_dropped", "kept")
+    docs = set_aside(given, text)
     lines = F.split(text_of(text), "\n", -1)
     hashes = stored(docs.select(
         digest(text_of(text)).alias("_text"),
@@ -57,10 +58,11 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 10, min_chars: int =
              .groupBy("_text").agg(F.array_sort(F.collect_set(
                  F.struct("_at", F.coalesce("_common", F.lit(False)).alias("drop")))).alias("_flags")))
     kept = F.array_join(F.zip_with(lines, "_flags", lambda line, flag: F.when(~flag["drop"], line)), "\n")
-    return (docs.withColumn("_text", digest(text_of(text))).join(flags, "_text")
-            .withColumn("n_lines", F.size("_flags").cast("long"))
-            .withColumn("n_dropped", F.size(F.filter("_flags", lambda flag: flag["drop"])).cast("long"))
-            .withColumn("kept", kept).drop("_text", "_flags"))
+    found = (docs.withColumn("_text", digest(text_of(text))).join(flags, "_text")
+             .withColumn("n_lines", F.size("_flags").cast("long"))
+             .withColumn("n_dropped", F.size(F.filter("_flags", lambda flag: flag["drop"])).cast("long"))
+             .withColumn("kept", kept).drop("_text", "_flags"))
+    return put_back(found, given)
 
 
 def line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:

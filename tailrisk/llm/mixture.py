@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tailrisk.llm.common import WORD, table, text_of, without
+from tailrisk.llm.common import WORD, put_back, set_aside, table, text_of, without
 
 BLOCK_WORDS = 1_000_000
 SHARD_BLOCKS = 16
@@ -75,7 +75,8 @@ def draw_documents(docs: DataFrame, weights: dict[str | None, float] | None = No
 
     The driver holds one row per source, as many as the weights themselves.
     """
-    docs = without(docs, "size", "source_size", "target", "draws")
+    original = without(docs, "size", "source_size", "target", "draws")
+    docs = set_aside(original, source, text, doc_id)
     sized = docs.withColumn("size", F.regexp_count(text_of(text), F.lit(WORD)).cast("long"))
     totals = {row[0]: row[1] for row in sized.groupBy(F.col(source)).agg(F.sum("size")).collect()}
     names = sorted(totals, key=lambda name: (name is None, name or ""))
@@ -126,23 +127,26 @@ def draw_documents(docs: DataFrame, weights: dict[str | None, float] | None = No
     draws = F.filter(F.transform(F.coalesce("_taken", F.array().cast("array<struct<_pass:int,_shard:bigint>>")),
                                  lambda draw: F.struct(draw["_shard"].alias("shard"), words(draw).alias("words"))),
                      lambda draw: draw["words"] > 0)
-    return (placed.withColumn("_before", F.sum("size").over(
-                before.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size"))
-            .join(drawn, ["_source", "_block"], "left").withColumn("draws", draws)
-            .select(*docs.columns, "size", "source_size", "target", "draws"))
+    found = (placed.withColumn("_before", F.sum("size").over(
+                 before.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size"))
+             .join(drawn, ["_source", "_block"], "left").withColumn("draws", draws)
+             .select(*docs.columns, "size", "source_size", "target", "draws"))
+    return put_back(found, original)
 
 
-def training_shards(docs: DataFrame, seed: int = 7, text: str = "text", doc_id: str = "doc_id",
-                    **options) -> DataFrame:
+def training_shards(docs: DataFrame, seed: int = 7, source: str = "source", text: str = "text",
+                    doc_id: str = "doc_id", **options) -> DataFrame:
     """The mix itself: a row for each draw, with its ``shard``; each shard's
     rows lie together in random order. A cut document keeps its first words."""
-    rows = (draw_documents(docs, seed=seed, text=text, doc_id=doc_id, **options)
+    given = without(docs, "shard")
+    rows = (draw_documents(set_aside(given, source, text, doc_id), seed=seed, source=source, text=text, doc_id=doc_id, **options)
             .select("*", F.posexplode("draws").alias("_pass", "draw")))
     cut = F.array_join(F.slice(F.split(F.trim(text_of(text)), r"[\x20\x09-\x0D]+"), 1, F.col("draw.words").cast("int")), " ")
-    return (rows.withColumn(text, F.when(F.col("draw.words") < F.col("size"), cut).otherwise(F.col(text)))
-            .withColumn("shard", F.col("draw.shard")).drop("draws", "draw", "source_size", "target", "size")
-            .repartition("shard").withColumn("_order", F.xxhash64(F.lit(seed + 2), F.col(doc_id), F.col("_pass")))
-            .sortWithinPartitions("shard", "_order").drop("_order", "_pass"))
+    mix = (rows.withColumn(text, F.when(F.col("draw.words") < F.col("size"), cut).otherwise(F.col(text)))
+           .withColumn("shard", F.col("draw.shard")).drop("draws", "draw", "source_size", "target", "size")
+           .repartition("shard").withColumn("_order", F.xxhash64(F.lit(seed + 2), F.col(doc_id), F.col("_pass")))
+           .sortWithinPartitions("shard", "_order").drop("_order", "_pass"))
+    return put_back(mix, given)
 
 
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from tailrisk.llm.common import stored, table, without
+from tailrisk.llm.common import put_back, set_aside, stored, table, without
 from tailrisk.llm.components import connected_components
 from tailrisk.llm.membership import broadcast_members, may_contain
 from tailrisk.llm.words import hash_words, mix, text_batches, window_hashes
@@ -379,4 +379,4 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
     share an id stay or go together; rows without an id stay."""
     groups = near_duplicate_groups(docs, words, percent, text, doc_id)
     later = groups.where(F.col("component_id") < F.col(doc_id)).select(F.col(doc_id).alias("_later")).distinct()
-    return docs.join(later, F.col(doc_id) == F.col("_later"), "left_anti")
+    return put_back(set_aside(docs, doc_id).join(later, F.col(doc_id) == F.col("_later"), "left_anti"), docs)

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tailrisk.llm.common import stored, table, text_of, with_fields, without
+from tailrisk.llm.common import put_back, set_aside, stored, table, text_of, with_fields, without
 from tailrisk.llm.membership import broadcast_members, may_contain
 from tailrisk.llm.words import PIECE_BYTES, hash_words, mix, text_batches, window_hashes
 
@@ -87,7 +87,8 @@ def drop_repeated_passages(docs: DataFrame, words: int = 20, text: str = "text",
     that share an id come at the same time: a passage that starts in them for the
     first time stays in each.
     """
-    docs = without(docs, "n_words", "n_removed", "kept")
+    given = without(docs, "n_words", "n_removed", "kept")
+    docs = set_aside(given, text, doc_id)
     last = F.lit(1 << 62) + F.shiftrightunsigned(F.xxhash64(text_of(text)), 2)
     known = F.coalesce(F.col(doc_id).cast("long"), last)
     source = docs.select(known.alias("id"), F.col(text).alias("text"))
@@ -156,9 +157,9 @@ def drop_repeated_passages(docs: DataFrame, words: int = 20, text: str = "text",
                 [*batch.columns[:-2], pa.array(np.diff(bounds)), pa.array(gone[bounds[1:]] - gone[bounds[:-1]]), pa.array(kept, pa.string())],
                 [*batch.schema.names[:-2], "n_words", "n_removed", "kept"])
 
-    return (docs.withColumn("_id", known).join(firsts, "_id", "left")
-            .select(*docs.columns, "_id", "_firsts")
-            .mapInArrow(remove, with_fields(docs, "n_words long, n_removed long, kept string")))
+    return put_back(docs.withColumn("_id", known).join(firsts, "_id", "left")
+                    .select(*docs.columns, "_id", "_firsts")
+                    .mapInArrow(remove, with_fields(docs, "n_words long, n_removed long, kept string")), given)
 
 
 def substring_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
