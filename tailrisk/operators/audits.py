@@ -95,9 +95,15 @@ def unlisted_position_pairs(position_rows: DataFrame, instruments: DataFrame) ->
 
 
 def duplicate_position_rows(position_rows: DataFrame) -> DataFrame:
-    """Raw rows delivered more than once, identical in every column."""
+    """Raw rows delivered more than once, identical in every column.
+
+    Nearly all rows differ, so counting them before they are dealt out would
+    only hold a whole input split in memory. They are dealt first.
+    """
     cols = position_rows.columns
-    return (position_rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    # Grouping normalises doubles; dealt by those too, rows would be dealt twice.
+    dealt = position_rows.repartition(*(c for c, kind in position_rows.dtypes if kind != "double"))
+    return (dealt.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") >= 2))
 
 

@@ -81,3 +81,8 @@ def test_jobs_on_bar_dates_read_no_other_bar_field(spark, sf001, job):
     audit_jobs.oversized_positions, audit_jobs.unmatched_positions], ids=lambda job: job.__name__)
 def test_position_audits_leave_rescued_texts_unread(spark, sf001, job):
     assert "rescued_data" not in _plan(job(spark, sf001))
+
+
+def test_duplicate_rows_are_dealt_once_and_before_they_are_counted(spark, sf001):
+    tree = _plan(audit_jobs.duplicate_position_rows(spark, sf001)).split("\n\n")[0]
+    assert re.findall(r"(HashAggregate|SortAggregate|Exchange) \(", tree) == ["HashAggregate", "HashAggregate", "Exchange"]
