@@ -129,6 +129,18 @@ def test_likeness_counts_shared_pieces(spark):
     assert {r.id: round(r.likeness, 3) for r in sketches.likeness(pairs, "id").collect()} == {1: 0.6, 2: 1.0, 3: 1.0}
 
 
+def test_likeness_of_short_and_long_texts_needs_no_exchange(spark):
+    digests = lambda first, last: F.transform(F.sequence(first, last), lambda i: F.hash(i))
+    n = F.col("id") * F.col("id") + 1
+    pairs = spark.range(30).select("id", F.array(F.struct(
+        F.lit("p").alias("pair"), digests(F.lit(1).cast("long"), 2 * n).alias("left"), digests(n + 1, 3 * n).alias("right"))).alias("pairs"))
+    found = sketches.likeness(pairs, "id")
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    assert [round(row.likeness, 9) for row in found.collect()] == [round(1 / 3, 9)] * 30
+    recovered = pairs.select(sketches.differences(F.col("pairs")[0]["left"], F.col("pairs")[0]["right"]).alias("apart"), (2 * n).alias("all"))
+    assert recovered.where("apart = all").count() >= 20 and recovered.where("apart <> all").count() == 0
+
+
 def test_many_equally_edited_copies_of_an_item_are_found(spark):
     item = [f"w{i}" for i in range(36)]
     edited = [f"x{i}" if i % 6 == 3 else word for i, word in enumerate(item)]
