@@ -2,13 +2,14 @@
 
 A page is read as blocks of text with the elements they stand in. Scripts,
 forms, menus, adverts, notices, comments and the like go by their element or
-class name. Where a page marks its article, the rest of the page goes too.
-Where it does not, the page is compared with the one whose URL path is nearest
+class name. Then each page is compared with the one whose URL path is nearest
 on the same host: their lines are aligned by a longest common subsequence, and
-what both share is taken for the site's frame and goes.
+what both share is taken for the site's frame and goes. What is the page's own
+stays, also a title or lead that stands outside the marked article.
 
 An explicitly marked article is never cut by that comparison, as articles may
-share passages, or be published under several URLs.
+share passages. A page alone on its host, or only next to copies of itself, has
+nothing to compare with: a marked article is its text, or else all that is left.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tailrisk.llm.common import digest, put_back, set_aside, table, text_of, with_fields, with_next, without
+from tailrisk.llm.common import digest, put_back, set_aside, stored, table, text_of, with_fields, with_next, without
 
 BLOCKS = set("""address article aside blockquote body caption center dd details dialog div dl dt fieldset
 figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol option p pre section
@@ -121,14 +122,20 @@ class _Blocks(HTMLParser):
             self.text.append(data)
 
 
-def blocks(html: str) -> tuple[list[str], bool]:
-    """The page's text blocks, and whether they are a marked article."""
+def all_blocks(html: str) -> list[tuple[str, bool]]:
+    """The page's text blocks, each with whether it is in a marked article."""
     page = _Blocks()
     page.feed(html)
     page.close()
     page.end_block()
-    marked = [text for text, article in page.blocks if article]
-    return (marked, True) if marked else ([text for text, _ in page.blocks], False)
+    return page.blocks
+
+
+def blocks(html: str) -> tuple[list[str], bool]:
+    """The text blocks of a page seen alone, and whether they are a marked article."""
+    found = all_blocks(html)
+    marked = [text for text, article in found if article]
+    return (marked, True) if marked else ([text for text, _ in found], False)
 
 
 def shared_lines(one: list[int], other: list[int]) -> np.ndarray:
@@ -171,12 +178,20 @@ def _names(lines: list[str]) -> list[int]:
     return [int.from_bytes(blake2b(line.encode(), digest_size=8).digest(), "little", signed=True) for line in lines]
 
 
+def own_blocks(html: str, other: list[int]) -> list[str]:
+    """The page's text blocks without those that it shares with the ``other``
+    page, but with all of a marked article."""
+    found = all_blocks(html)
+    shared = shared_lines(_names([text for text, _ in found]), other)
+    return [text for (text, article), common in zip(found, shared) if article or not common]
+
+
 def extract_text(pages: DataFrame, html: str = "html", url: str = "url") -> DataFrame:
     """Adds ``text``, the main text with one line for each block, and
     ``n_chars``, its code points. A null or empty page has an empty text.
 
-    Only pages without a marked article are compared; pages of the same URL
-    are neighbours too. A page alone on its host has nothing to compare with.
+    Every page with text is compared with the nearer of its two neighbours by
+    URL that differ from it; pages of the same URL are neighbours too.
     """
     given = without(pages, "text", "n_chars")
     pages = set_aside(given, html, url)
@@ -186,38 +201,39 @@ def extract_text(pages: DataFrame, html: str = "html", url: str = "url") -> Data
 
     def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [blocks(page or "") for page in batch.column(4).to_pylist()]
-            open_ = pa.array([not marked and bool(lines) for lines, marked in found])
-            lines = pa.array([[] if marked else _names(lines) for lines, marked in found], pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:4], lines], ["host", "path", "a", "b", "lines"]).filter(open_)
+            lines = [_names([text for text, _ in all_blocks(page or "")]) for page in batch.column(4).to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:4], pa.array(lines, pa.list_(pa.int64()))],
+                ["host", "path", "a", "b", "lines"]).filter(pa.array([bool(names) for names in lines], pa.bool_()))
 
     order = ["host", "path", "a", "b"]
-    outlines = (pages.select(where.alias("host"), path.alias("path"), key.alias("_page"), F.col(html).alias("html"))
-                .select("host", "path", "_page.a", "_page.b", "html")
-                .mapInArrow(outline, "host string, path string, a long, b long, lines array<long>").distinct())
-    pairs = with_next(outlines, order).where("next.host = host")
+    outlines = stored(pages.select(where.alias("host"), path.alias("path"), key.alias("_page"), F.col(html).alias("html"))
+                      .select("host", "path", "_page.a", "_page.b", "html")
+                      .mapInArrow(outline, "host string, path string, a long, b long, lines array<long>"), "outlines")
+    # Neighbours are found without their lines, which then move once. A copy
+    # of the page is none, as it does not tell frame from text.
+    places = outlines.select(*order, F.xxhash64("lines").alias("content")).distinct()
+    pairs = with_next(places, order).where("next.host = host and next.content <> content")
     common = lambda one, other: F.length(F.regexp_extract(F.concat(one, F.lit("\n"), other), r"^(.*/).*\n\1", 1))
-    near = common(F.col("path"), F.col("next.path"))
+    near = common(F.col("path"), F.col("next.path")).alias("near")
+    one, other = F.struct("a", "b"), F.struct("next.a", "next.b")
     sides = pairs.select(F.explode(F.array(
-        F.struct("a", "b", near.alias("near"), F.lit(1).alias("side"), F.col("next.lines").alias("lines")),
-        F.struct("next.a", "next.b", near.alias("near"), F.lit(0).alias("side"), F.col("lines")))).alias("x")).select("x.*")
-    nearest = (sides.groupBy("a", "b").agg(F.max_by("lines", F.struct("near", "side")).alias("_other"))
-               .select(F.struct("a", "b").alias("_page"), "_other"))
+        F.struct(one.alias("_page"), near, F.lit(1).alias("side"), other.alias("neighbour")),
+        F.struct(other.alias("_page"), near, F.lit(0).alias("side"), one.alias("neighbour")))).alias("x")).select("x.*")
+    nearest = sides.groupBy("_page").agg(F.max_by("neighbour", F.struct("near", "side")).alias("neighbour"))
+    lines = outlines.groupBy(one.alias("neighbour")).agg(F.first("lines").alias("_other"))
+    compared = nearest.join(lines, "neighbour").select("_page", "_other")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = []
-            for page, other in zip(batch.column(batch.schema.get_field_index(html)).to_pylist(),
-                                   batch.column(batch.num_columns - 1).to_pylist()):
-                lines, marked = blocks(page or "")
-                if other and not marked:
-                    lines = [line for line, shared in zip(lines, shared_lines(_names(lines), other)) if not shared]
-                texts.append("\n".join(lines))
+            texts = ["\n".join(blocks(page or "")[0] if other is None else own_blocks(page or "", other))
+                     for page, other in zip(batch.column(batch.schema.get_field_index(html)).to_pylist(),
+                                            batch.column(batch.num_columns - 1).to_pylist())]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:-1], pa.array(texts, pa.string()), pa.array([len(t) for t in texts], pa.int64())],
                 [*batch.schema.names[:-1], "text", "n_chars"])
 
-    return put_back(pages.withColumn("_page", key).join(nearest, "_page", "left").select(*pages.columns, "_other")
+    return put_back(pages.withColumn("_page", key).join(compared, "_page", "left").select(*pages.columns, "_other")
                     .mapInArrow(extract, with_fields(pages, "text string, n_chars long")), given)
 
 

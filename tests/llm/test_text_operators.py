@@ -115,6 +115,23 @@ def test_unmarked_pages_lose_the_lines_they_share(spark):
     assert {r.page_id: r.text for r in found} == {1: "one text", 2: "two", 3: ""}
 
 
+def test_marked_pages_are_compared_but_keep_their_article(spark):
+    page = ("<div>Site name</div><h1>Title {0}</h1><article><p>text {0}</p><p>Passage of both</p></article>"
+            "<div>Imprint</div>")
+    rows = [(1, "http://a.org/x/1", page.format(1)), (2, "http://a.org/x/2", page.format(2)),
+            (3, "http://b.org/alone", page.format(3)), (4, "http://a.org/x/1", "<script>no text</script>")]
+    found = pages.extract_text(spark.createDataFrame(rows + rows[:1], "page_id long, url string, html string")).collect()
+    assert sorted((r.page_id, r.text) for r in found) == [
+        (1, "Title 1\ntext 1\nPassage of both"), (1, "Title 1\ntext 1\nPassage of both"),
+        (2, "Title 2\ntext 2\nPassage of both"), (3, "text 3\nPassage of both"), (4, "")]
+
+
+def test_a_page_under_two_urls_keeps_its_text(spark):
+    rows = [(1, "http://a.org/x", "<p>one</p>"), (2, "http://a.org/x?print=1", "<p>one</p>")]
+    found = pages.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert [r.text for r in found] == ["one", "one"]
+
+
 @pytest.mark.parametrize("toxic", [np.zeros(4, np.int64), np.ones(4, np.int64)])
 def test_one_label_alone_gives_low_scores(toxic):
     model = toxicity.train([b"a b"] * 4, toxic, np.array(["en"] * 4))
